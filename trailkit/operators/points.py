@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkit.functions.labels import LABEL_ORDER
+from trailkit.functions.timefmt import ntz_to_seconds
 from trailkit.operators.quality import summary_from_frequencies
 from trailkit.operators.ranking import number_within_groups, top_k
 
@@ -117,7 +118,9 @@ def taxi_track(points: DataFrame, taxi: int | None = None) -> DataFrame:
     if taxi is not None:
         points = points.filter(F.col("taxi") == taxi)
     cols = ["taxi", "time", "lat", "lon", "label_name", "file_path", "line_no"]
-    numbered = number_within_groups(points.select(*cols), ["taxi"], ["time", "file_path", "line_no"], out="seq")
+    # Hour slices keep every window partition to one taxi-hour of points.
+    hour = F.floor(ntz_to_seconds(F.col("time")) / 3600)
+    numbered = number_within_groups(points.select(*cols), ["taxi"], ["time", "file_path", "line_no"], hour, out="seq")
     return numbered.select("taxi", F.col("seq").cast("long"), "time", "lat", "lon", "label_name", "file_path", "line_no")
 
 

@@ -4,10 +4,11 @@
 holding a third of the data would run on one core. These helpers split the
 work instead:
 
-* :func:`rank_within_groups` numbers rows inside each group by a unique
-  integer order column. Rows are windowed per ``(group, order div chunk)``
-  slice, which holds at most ``chunk`` rows, and each slice then adds the
-  sizes of the earlier slices of its group (one small row per slice).
+* :func:`number_within_groups` numbers rows inside each group. Rows are
+  windowed per ``(group, slice)``, where the slice is a value that grows
+  with the order (an hour of time, ``order div chunk`` for an integer
+  order), and each slice then adds the sizes of the earlier slices of its
+  group (one small row per slice).
 * :func:`global_row_number` numbers all rows of a frame in a total order:
   range partitioning sorts the data across tasks, each task numbers its own
   rows, and a table of per-partition sizes (one row per partition, so its
@@ -21,27 +22,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailkit.session import work_dir
+
 DEFAULT_CHUNK = 1 << 20
 
 
-def rank_within_groups(
+def number_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_col: str,
-    out: str = "rank0",
-    chunk: int = DEFAULT_CHUNK,
+    order_cols: Sequence[Column | str],
+    chunk: Column,
+    out: str = "seq",
+    base: int = 1,
 ) -> DataFrame:
-    """Add ``out`` = 0-based position of each row within its group, ordered by ``order_col``.
+    """Add ``out`` = position (from ``base``) of each row within its group in the order ``order_cols``.
 
-    ``order_col`` must be a unique, non-null integer (such as a file-order
-    column). Exact for any group size.
+    ``chunk`` must be a value that never decreases along ``order_cols``
+    (for example the hour of the first order column). Rows are numbered
+    inside each ``(group, chunk)`` slice, and each slice adds the sizes of
+    the earlier slices of its group, taken from a table with one row per
+    slice. The order must be free of ties; the result is deterministic.
     """
     slice_col = "_slice"
-    local_col = "_local"
     keys = [*group_cols, slice_col]
-    sliced = df.withColumn(slice_col, F.floor(F.col(order_col) / F.lit(chunk)))
+    sliced = df.withColumn(slice_col, chunk)
     local = sliced.withColumn(
-        local_col, F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)) - 1
+        "_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols)) - 1
     )
     sizes = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group_cols).orderBy(slice_col).rowsBetween(
@@ -55,7 +61,25 @@ def rank_within_groups(
     joined = local.join(offsets, cond, "inner")
     return joined.select(
         *df.columns,
-        (F.col("_offset") + F.col(local_col)).alias(out),
+        (F.col("_offset") + F.col("_local") + F.lit(base)).alias(out),
+    )
+
+
+def rank_within_groups(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    out: str = "rank0",
+    chunk: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``out`` = 0-based position of each row within its group, ordered by ``order_col``.
+
+    ``order_col`` must be a unique, non-null integer (such as a file-order
+    column); slices of ``chunk`` consecutive order values hold at most
+    ``chunk`` rows, so no window partition grows with the group.
+    """
+    return number_within_groups(
+        df, group_cols, [order_col], F.floor(F.col(order_col) / F.lit(chunk)), out=out, base=0
     )
 
 
@@ -71,12 +95,17 @@ def global_row_number(
     row per range partition, so broadcasting it is bounded by ``partitions``.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200")
+    work_dir(df.sparkSession)
+    # Positions depend on the range bounds, which are sampled from the input;
+    # the checkpoint fixes them once so the sizes and the rows agree, and it
+    # survives lost executors.
     ranged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint()
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -105,43 +134,3 @@ def top_k(df: DataFrame, order_cols: Sequence[Column | str], k: int, out: str =
 def _null_safe(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
-
-def number_within_groups(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    out: str = "seq",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``out`` = 1-based position of each row within its group in the order ``order_cols``.
-
-    Works for any sortable, tie-free order. Range partitioning on
-    ``group + order`` spreads a large group over several tasks; each task
-    numbers its rows, and a table with one row per (group, partition) slice
-    supplies the count of earlier rows of the group.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200")
-    sort_cols = [*group_cols, *order_cols]
-    ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    )
-    slices = ranged.groupBy(*group_cols, "_part").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size")
-    )
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    keys = [*group_cols, "_part"]
-    offsets = slices.select(
-        *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(keys)],
-        "_first",
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"_o_{i}")) for i, c in enumerate(keys)]
-    joined = ranged.join(offsets, cond, "inner")
-    return joined.select(
-        *df.columns,
-        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias(out),
-    )
