@@ -32,13 +32,15 @@ MAX_POINTS = 480
 # JSON texts that are false in a boolean test: empty array, empty object,
 # null, false, the empty string literal and zero.
 _EMPTY_JSON = r'^\s*(\[\s*\]|\{\s*\}|null|false|""|-?0(\.0+)?([eE][+-]?[0-9]+)?)\s*$'
-# Words a strict JSON number reader accepts besides digits.
-_NUMBER_WORDS = r"NaN|Infinity|null"
-# Characters left in a numeric array once those words are removed.
-_NUMERIC_CHARS = r"^[\s\[\],.0-9eE+-]*$"
+# Characters of numbers and separators; removing them from a numeric array
+# leaves only its brackets and the words NaN, Infinity and null.
+_NUMBER_CHARS = "0123456789.,eE+- \t\n\r"
+# What may remain of the words once brackets are removed too.
+_ONLY_WORDS = r"^(NaN|Infinity|null)*$"
 # A plus sign is only allowed in an exponent.
 _LOOSE_PLUS = r"(^|[^eE])\+"
-_CLOSES = r"\]\s*$"
+# The text, reversed, must start with optional white space and a closing bracket.
+_CLOSES_REVERSED = r"^\s*\]"
 
 
 def is_empty_text(text: Column) -> Column:
@@ -59,22 +61,27 @@ def is_well_formed(text: Column, parsed: Column) -> Column:
     has exactly ``n + 1`` opening and ``n + 1`` closing brackets.
     """
     n = F.size(parsed)
-    opens = F.length(text) - F.length(F.replace(text, F.lit("["), F.lit("")))
-    closes = F.length(text) - F.length(F.replace(text, F.lit("]"), F.lit("")))
+    # One pass over the text strips numbers and separators; the remaining
+    # brackets and words are short and cheap to test.
+    rest = F.translate(text, _NUMBER_CHARS, "")
+    opens = F.length(rest) - F.length(F.translate(rest, "[", ""))
+    closes = F.length(rest) - F.length(F.translate(rest, "]", ""))
+    words = F.translate(rest, "[]", "")
     width = F.size(F.get(parsed, 0))
     same_width = F.forall(
         parsed, lambda f: F.coalesce(f.isNotNull() & (F.size(f) == width), F.lit(False))
     )
+    loose_plus = F.when(text.contains("+"), text.rlike(_LOOSE_PLUS)).otherwise(F.lit(False))
     return F.coalesce(
         parsed.isNotNull()
         & (n >= 1)
         & (width >= 2)
-        & same_width
         & (opens == n + 1)
         & (closes == n + 1)
-        & text.rlike(_CLOSES)
-        & F.regexp_replace(text, _NUMBER_WORDS, "").rlike(_NUMERIC_CHARS)
-        & ~text.rlike(_LOOSE_PLUS),
+        & words.rlike(_ONLY_WORDS)
+        & ~loose_plus
+        & F.reverse(text).rlike(_CLOSES_REVERSED)
+        & same_width,
         F.lit(False),
     )
 

@@ -14,7 +14,7 @@ from trailkit.sources.tables import read_trips
 
 def trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table as a lazy plan over the raw trips."""
-    return cleaning.trip_table(cleaning.clean_trips(read_trips(spark, data_dir)))
+    return cleaning.trip_table(cleaning.clean_trips(read_trips(spark, data_dir)), verified=True)
 
 
 def build_trip_table(spark: SparkSession, data_dir: str, name: str = TRIP_TABLE) -> DataFrame:

@@ -154,6 +154,11 @@ def explode_points(trips: DataFrame, tz: str = "UTC") -> DataFrame:
     points, told apart by ``src_order``.
     """
     parsed = parse_polylines(trips.select("src_order", "TRIP_ID", "TAXI_ID", "TIMESTAMP", "POLYLINE"))
+    return points_of_tracks(parsed, tz)
+
+
+def points_of_tracks(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Points of already parsed trips (``src_order, TRIP_ID, TAXI_ID, TIMESTAMP, track``)."""
     exploded = parsed.select(
         "src_order", "TRIP_ID", "TAXI_ID", "TIMESTAMP", F.posexplode("track").alias("seq", "fix")
     )
@@ -178,8 +183,13 @@ def trip_label_intervals(trips: DataFrame, tz: str = "UTC") -> DataFrame:
     ``src_order`` so that later trips win on overlap.
     """
     call_type = F.col("CALL_TYPE") if "CALL_TYPE" in trips.columns else F.lit(None).cast("string")
-    parsed = parse_polylines(trips.select("src_order", "TAXI_ID", "TIMESTAMP", "POLYLINE", call_type.alias("_ct")))
-    mode = mode_of_call_type(F.col("_ct"))
+    parsed = parse_polylines(trips.select("src_order", "TAXI_ID", "TIMESTAMP", "POLYLINE", call_type.alias("CALL_TYPE")))
+    return intervals_of_tracks(parsed, tz)
+
+
+def intervals_of_tracks(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Label intervals of already parsed trips (``src_order, TAXI_ID, TIMESTAMP, CALL_TYPE, num_points``)."""
+    mode = mode_of_call_type(F.col("CALL_TYPE"))
     return parsed.filter(F.col("num_points") >= 1).select(
         F.col("src_order").alias("label_order"),
         "TAXI_ID",

@@ -68,11 +68,17 @@ def clean_trips(
     )
 
 
-def trip_table(clean: DataFrame) -> DataFrame:
+def trip_table(clean: DataFrame, verified: bool = False) -> DataFrame:
     """Queryable trip table: clean trips plus ``num_points`` and durations in s, min and h.
 
     The track is parsed strictly: text that is not an array of fixes raises.
+    With ``verified=True`` the input comes straight from :func:`clean_trips`,
+    whose validation already parsed every track, and the point count is read
+    from ``TRIP_DURATION`` instead of parsing the text a second time.
     """
+    if verified:
+        counted = clean.withColumn("num_points", (F.col("TRIP_DURATION") / SAMPLE_PERIOD_S).cast("int"))
+        return trip_durations(counted, points_col="num_points")
     parsed = parse_polylines(clean, strict=True).drop("track")
     return trip_durations(parsed, points_col="num_points")
 

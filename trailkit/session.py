@@ -26,6 +26,9 @@ def local_session(cores: int = 8, app: str = "trailkit", **conf: str) -> SparkSe
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Rows here are CPU-heavy (track text up to tens of KB): keep small
+        # shuffles spread over the cores instead of merging them into 1 MB.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
