@@ -148,8 +148,10 @@ def sample_points(points: DataFrame, n: int = 100_000, seed: int = 0, key_cols:
         return points
     # Scores are uniform over the signed 64-bit range; keep a fraction with a
     # wide margin above n so the threshold almost never falls short.
-    want = min(1.0, (n + 10 * n**0.5 + 100) / total)
-    cut = int(-(2**63) + want * (2**64 - 1))
+    want = (n + 10 * n**0.5 + 100) / total
+    if want >= 1.0:
+        return scored.orderBy(*order).limit(n).select(*points.columns)
+    cut = min(2**63 - 1, -(2**63) + int(want * 2**64))
     candidates = scored.filter(F.col("_score") <= F.lit(cut))
     source = candidates if candidates.count() >= n else scored
     return source.orderBy(*order).limit(n).select(*points.columns)

@@ -262,7 +262,9 @@ def length_kde(lengths: DataFrame, grid: int = 100) -> DataFrame:
     per_value = freq.crossJoin(stats).select("*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("j"))
     terms = per_value.withColumn("x", F.col("lo") + F.col("j") * step).select(
         "j", "x", "n", "h",
-        (F.col("c") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2)).alias("_k"),
+        F.when(
+            F.col("h") > 0, F.col("c") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2)
+        ).alias("_k"),
     )
     norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
     return terms.groupBy("j", "x", "n", "h").agg(F.sum("_k").alias("_s")).select(

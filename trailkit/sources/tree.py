@@ -139,30 +139,29 @@ def encode_labels(modes: DataFrame, mode_col: str = "mode") -> DataFrame:
 def tree_tables_from_folder(spark: SparkSession, root: str) -> TreeTables:
     """List and read a trajectory tree on a shared file system into its three tables.
 
-    Files are listed with sizes (zero-byte files included) through the
-    ``binaryFile`` source without reading content; point and label files are
-    read whole and split into numbered lines on the executors.
+    Files are listed with sizes through the ``binaryFile`` source without
+    reading content; zero-byte files, which scans skip, come from the file
+    index and get size 0 (their time is unknown and left null). Point and
+    label files are read whole and split into numbered lines on the executors.
     """
     base = root.rstrip("/") + "/"
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(base)
-        .select("path", "length", "modificationTime")
-    )
-    rel = _relative(F.col("path"), base)
-    tree_files = listing.select(
-        rel.alias("file_path"),
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    # The scan skips zero-byte files, but the file index still names them.
+    every = spark.createDataFrame([(p,) for p in source.inputFiles()], "path string")
+    listed = source.select(
+        _relative(F.col("path"), base).alias("file_path"),
         F.col("length").cast("long").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
+    tree_files = every.select(_relative(F.col("path"), base).alias("file_path")).join(listed, "file_path", "left").select(
+        "file_path", F.coalesce(F.col("size_bytes"), F.lit(0)).cast("long").alias("size_bytes"), "modified_at"
+    )
 
     def lines_of(glob: str) -> DataFrame:
         text = (
-            spark.read.option("wholetext", "true")
-            .option("recursiveFileLookup", "true")
+            spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", glob)
-            .text(base)
+            .text(base, wholetext=True)
             .select(_relative(F.col("_metadata.file_path"), base).alias("file_path"), "value")
         )
         body = F.regexp_replace(F.col("value"), r"\n$", "")
