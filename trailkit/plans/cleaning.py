@@ -50,17 +50,30 @@ def clean_trips(
         .filter(F.col("valid"))
         .select(*keys, ORDER, "point_count")
     )
-    first = valid.groupBy(*keys).agg(F.min(F.struct(ORDER, "point_count")).alias("_first"))
-    survivors = first.select(*keys, F.col("_first." + ORDER).alias(ORDER), F.col("_first.point_count").alias("_n"))
+    wide_cols = [c for c in raw.columns if c not in keys and c != ORDER]
+    return clean_valid_rows(valid, raw.select(ORDER, *wide_cols), raw.columns, rekey)
+
+
+def clean_valid_rows(valid: DataFrame, wide: DataFrame, columns: list[str], rekey: bool = True) -> DataFrame:
+    """De-duplicate and re-key rows already known to be valid, then attach the wide columns.
+
+    ``valid`` holds the comparison columns, ``src_order`` and
+    ``point_count``; ``wide`` holds ``src_order`` and the columns left out of
+    the comparison (the track and the arrival time); ``columns`` is the raw
+    column order.
+    """
+    keys = [c for c in valid.columns if c not in (ORDER, "point_count")]
+    first = valid.groupBy(*keys).agg(
+        F.min(ORDER).alias(ORDER), F.min_by("point_count", F.col(ORDER)).alias("_n")
+    )
+    survivors = first
     if rekey:
         survivors = rank_within_groups(survivors, ["TRIP_ID"], ORDER, out="_k").withColumn(
             "TRIP_ID", F.col("TRIP_ID") + F.col("_k") * F.lit(REKEY_OFFSET)
         )
-    wide_cols = [c for c in raw.columns if c not in keys and c != ORDER]
-    wide = raw.select(ORDER, *wide_cols)
     joined = survivors.join(wide, ORDER)
     dur = F.col("_n").cast("long") * SAMPLE_PERIOD_S
-    out_cols = [c for c in raw.columns if c != "MISSING_DATA"]
+    out_cols = [c for c in columns if c != "MISSING_DATA"]
     return joined.select(
         *out_cols,
         dur.alias("TRIP_DURATION"),
