@@ -55,6 +55,13 @@ SELECT {TRIP_COLUMNS}, reason = 'valid' AS valid, reason,
 FROM trip_verdicts
 """
 
+PARSED_TRIPS_SQL = f"""
+WITH {TRIP_VERDICTS_CTE}
+SELECT {TRIP_COLUMNS}, CASE WHEN is_empty OR NOT well_formed THEN CAST([] AS DOUBLE[][]) ELSE arr END AS track,
+  CAST(n AS INTEGER) AS num_points
+FROM trip_verdicts
+"""
+
 NON_EMPTY_TRIPS_SQL = f"SELECT {TRIP_COLUMNS} FROM taxi_trips WHERE POLYLINE IS NOT NULL AND POLYLINE <> '[]'"
 
 GEOFENCED_TRIPS_SQL = f"""

@@ -61,7 +61,7 @@ def prepare_intervals(
     """
     usable = intervals.filter(F.col("start_time") <= F.col("end_time"))
     best = usable.groupBy(taxi_col, "start_time", "end_time").agg(
-        F.max_by(F.struct("label_order", "label"), F.col("label_order")).alias("_w")
+        F.max("label_order").alias("_order"), F.max_by("label", "label_order").alias("_label")
     )
     s = ntz_to_seconds(F.col("start_time"))
     e = ntz_to_seconds(F.col("end_time"))
@@ -69,8 +69,8 @@ def prepare_intervals(
         F.col(taxi_col).alias("_taxi"),
         s.alias("_s"),
         e.alias("_e"),
-        F.col("_w.label_order").alias("_order"),
-        F.col("_w.label").alias("_label"),
+        "_order",
+        "_label",
     )
     return out.withColumn("_level", _level_of(F.col("_s"), F.col("_e"), bucket_s, fanout, max_blocks))
 
@@ -116,13 +116,12 @@ def label_points(
         )
         joined = pts.join(blocks, cond, "left")
         # The join output is hash-partitioned by (taxi, block), which also
-        # clusters each point: this aggregate needs no further shuffle.
-        group = [pts[taxi_col], pts["_block"], *[pts[c] for c in key_cols]]
+        # clusters each point: this aggregate needs no further shuffle. The
+        # point's other columns ride along as grouping keys (one value per
+        # point), which keeps the aggregate hash-based.
         others = [c for c in cols if c not in key_cols and c != taxi_col]
-        best = joined.groupBy(*group).agg(
-            *[F.any_value(pts[c]).alias(c) for c in others],
-            F.max_by(blocks["_label"], blocks["_order"]).alias("_label"),
-        )
+        group = [pts[taxi_col], pts["_block"], *[pts[c] for c in key_cols], *[pts[c] for c in others]]
+        best = joined.groupBy(*group).agg(F.max_by(blocks["_label"], blocks["_order"]).alias("_label"))
     else:
         candidates = None
         for level in levels:

@@ -108,11 +108,14 @@ def read_label_files(tree_files: DataFrame, label_lines: DataFrame) -> DataFrame
     (zero padding optional) and token 5 names the mode. Extra tokens are
     ignored. A taxi without a labels file simply has no intervals.
     """
-    files = tree_files.filter(F.col("file_path").rlike(_LABELS)).select(
-        "file_path", taxi_of_path(F.col("file_path")).alias("taxi")
-    )
+    files = tree_files.filter(F.col("file_path").rlike(_LABELS)).select("file_path")
     tokens = F.split(F.trim(F.col("line"), F.lit(" \t\r\n\f\u000b")), " ", -1)
-    t = label_lines.join(files, "file_path").select("taxi", "file_path", "line_no", tokens.alias("_t"))
+    # A semi-join keeps the (possibly very long) labels file of one taxi
+    # spread over the line table's own partitions.
+    listed = label_lines.filter(F.col("file_path").rlike(_LABELS)).join(files, "file_path", "left_semi")
+    t = listed.select(
+        taxi_of_path(F.col("file_path")).alias("taxi"), "file_path", "line_no", tokens.alias("_t")
+    )
     start = parse_wallclock(F.get("_t", 0), F.get("_t", 1), _LABEL_DATE, _LABEL_TIME)
     end = parse_wallclock(F.get("_t", 2), F.get("_t", 3), _LABEL_DATE, _LABEL_TIME)
     mode = F.get("_t", 4)
