@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TRIP_TABLE = "porto_trips"
+TRIP_TABLE = "trip_table"
 
 FLEET_STATEMENTS = [
     f"SELECT COUNT(DISTINCT TAXI_ID) AS Taxis, COUNT(DISTINCT TRIP_ID) AS Trips FROM {TRIP_TABLE}",
