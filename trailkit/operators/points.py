@@ -135,23 +135,18 @@ def union_tracks(tree_points: DataFrame, trip_points: DataFrame) -> DataFrame:
 def sample_points(points: DataFrame, n: int = 100_000, seed: int = 0, key_cols: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, each equally likely, the same rows for the same seed.
 
-    Each row gets a seeded hash score; the ``n`` smallest scores win. A
-    count and a score threshold keep only about ``n`` candidate rows before
-    the final ordered take, with a full ordered take as the exact fallback
-    when too few rows pass the threshold.
+    Each row gets a seeded 64-bit hash score and the ``n`` smallest scores
+    win. One aggregate counts the rows under 64 halving score thresholds;
+    the tightest threshold that still holds ``n`` rows cuts the table to
+    about ``2n`` candidates before the final ordered take, so only two
+    passes run and no task sorts more than the candidates.
     """
-    score = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-    scored = points.withColumn("_score", score)
+    scored = points.withColumn("_score", F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]))
     order = [F.col("_score"), *[F.col(c) for c in key_cols]]
-    total = points.count()
-    if total <= n:
+    cuts = [min(2**63 - 1, -(2**63) + (2**64 >> k)) for k in range(64)]
+    counts = scored.agg(*[F.count_if(F.col("_score") <= F.lit(c)).alias(f"c{k}") for k, c in enumerate(cuts)]).first()
+    enough = [k for k in range(64) if counts[k] >= n]
+    if not enough:
         return points
-    # Scores are uniform over the signed 64-bit range; keep a fraction with a
-    # wide margin above n so the threshold almost never falls short.
-    want = (n + 10 * n**0.5 + 100) / total
-    if want >= 1.0:
-        return scored.orderBy(*order).limit(n).select(*points.columns)
-    cut = min(2**63 - 1, -(2**63) + int(want * 2**64))
-    candidates = scored.filter(F.col("_score") <= F.lit(cut))
-    source = candidates if candidates.count() >= n else scored
-    return source.orderBy(*order).limit(n).select(*points.columns)
+    cut = cuts[max(enough)]
+    return scored.filter(F.col("_score") <= F.lit(cut)).orderBy(*order).limit(n).select(*points.columns)

@@ -67,12 +67,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows cost real CPU per row (track text, point lines); small
+# scans of these are spread over all cores.
+HEAVY_TABLES = {"taxi_trips", "track_lines"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named table of a data folder with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return spread(reader.parquet(table_path(data_dir, name)))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread(df) if name in HEAVY_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def tree_lines(trips: DataFrame, tz: str = "UTC") -> DataFrame:
         (F.col("seq") + len(PLT_HEADER) + 1).cast("int").alias("line_no"),
         F.concat_ws(
             ",",
-            F.get("fix", 1).cast("string"),
-            F.get("fix", 0).cast("string"),
+            F.coalesce(F.get("fix", 1).cast("string"), F.lit("")),
+            F.coalesce(F.get("fix", 0).cast("string"), F.lit("")),
             F.lit("0"),
             F.lit("0"),
             day_number(secs).cast("string"),
