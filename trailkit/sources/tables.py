@@ -67,9 +67,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows cost real CPU per row (track text, point lines); small
-# scans of these are spread over all cores.
-HEAVY_TABLES = {"taxi_trips", "track_lines"}
+# Tables whose rows cost real CPU per row (track text, point lines), with the
+# columns that identify a row; small scans of these are spread over all cores.
+HEAVY_TABLES = {"taxi_trips": ["src_order"], "track_lines": ["file_path", "line_no"]}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,19 +78,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(data_dir, name))
-    return spread(df) if name in HEAVY_TABLES else df
+    return spread(df, HEAVY_TABLES[name]) if name in HEAVY_TABLES else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key_cols: list[str]) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has cores.
 
     Parquet splits only at row-group boundaries, so a small table in one
-    file may scan as one or two tasks. Such a scan is spread round-robin;
-    a large table already has more splits than cores and is left as it is.
+    file may scan as one or two tasks. Such a scan is hash-partitioned on the
+    columns that identify a row (deterministic on retry, and no sort as a
+    round-robin repartition would need); a large table already has more
+    splits than cores and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *key_cols)
     return df
 
 
