@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailkit.operators.interval_join import label_points
 from trailkit.operators.tracks import intervals_of_tracks, parse_polylines, points_of_tracks
 from trailkit.session import work_path
-from trailkit.sources.tree import TreeTables, read_label_files, read_plt_tree
+from trailkit.sources.tree import TreeTables, read_label_files, read_plt_tree, taxi_of_path
 
 POINT_COLUMNS = ["taxi", "time", "lat", "lon", "alt", "label", "label_name", "file_path", "line_no"]
 
@@ -30,8 +30,6 @@ def load_trajectories(tree: TreeTables) -> DataFrame:
 
 def taxi_load_report(tree: TreeTables, points: DataFrame) -> DataFrame:
     """Taxi folders found in the tree and taxis with at least one loaded point."""
-    from trailkit.sources.tree import taxi_of_path
-
     found = tree.tree_files.select(taxi_of_path(F.col("file_path")).alias("taxi")).filter(
         F.col("taxi").isNotNull()
     ).agg(F.count_distinct("taxi").alias("taxis_found"))

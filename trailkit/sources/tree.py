@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailkit.functions.labels import label_of_mode, name_of_label
@@ -196,8 +196,6 @@ def track_file_audit(tree_files: DataFrame, track_lines: DataFrame, max_files: i
     Zero-byte files, which a point read skips, are listed here. A taxi with no
     such file gives one row with null file fields.
     """
-    from pyspark.sql import Window
-
     files = tree_files.select(
         "file_path", "size_bytes", taxi_of_path(F.col("file_path")).alias("taxi")
     ).filter(F.col("taxi").isNotNull())
