@@ -39,8 +39,8 @@ _NUMBER_CHARS = "0123456789.,eE+- \t\n\r"
 _ONLY_WORDS = r"^(NaN|Infinity|null)*$"
 # A plus sign is only allowed in an exponent.
 _LOOSE_PLUS = r"(^|[^eE])\+"
-# The text, reversed, must start with optional white space and a closing bracket.
-_CLOSES_REVERSED = r"^\s*\]"
+# White space allowed after the closing bracket.
+_WHITE_SPACE = " \t\n\r"
 
 
 def is_empty_text(text: Column) -> Column:
@@ -53,17 +53,26 @@ def parse_track(text: Column) -> Column:
     return F.from_json(text, TRACK_SCHEMA)
 
 
-def is_well_formed(text: Column, parsed: Column) -> Column:
+def strip_numbers(text: Column) -> Column:
+    """The text without number characters, separators and white space.
+
+    What is left of a numeric array is its brackets and the words ``NaN``,
+    ``Infinity`` and ``null``: a short string, cheap for every later test.
+    """
+    return F.translate(text, _NUMBER_CHARS, "")
+
+
+def is_well_formed(text: Column, parsed: Column, stripped: Column | None = None) -> Column:
     """True when the text is one array of equally wide (>= 2) numeric fixes.
 
-    ``parsed`` must be ``parse_track(text)``. The bracket count rules out any
-    trailing value after the first array: a well-formed track of ``n`` fixes
-    has exactly ``n + 1`` opening and ``n + 1`` closing brackets.
+    ``parsed`` must be ``parse_track(text)`` and ``stripped``, when given,
+    ``strip_numbers(text)``; pass both as columns computed once per row, so
+    the long text is scanned once here. The bracket count rules out any
+    trailing value after the first array: a well-formed track of ``n``
+    fixes has exactly ``n + 1`` opening and ``n + 1`` closing brackets.
     """
     n = F.size(parsed)
-    # One pass over the text strips numbers and separators; the remaining
-    # brackets and words are short and cheap to test.
-    rest = F.translate(text, _NUMBER_CHARS, "")
+    rest = strip_numbers(text) if stripped is None else stripped
     opens = F.length(rest) - F.length(F.translate(rest, "[", ""))
     closes = F.length(rest) - F.length(F.translate(rest, "]", ""))
     words = F.translate(rest, "[]", "")
@@ -75,29 +84,40 @@ def is_well_formed(text: Column, parsed: Column) -> Column:
     return F.coalesce(
         parsed.isNotNull()
         & (n >= 1)
-        & (width >= 2)
         & (opens == n + 1)
         & (closes == n + 1)
         & words.rlike(_ONLY_WORDS)
         & ~loose_plus
-        & F.reverse(text).rlike(_CLOSES_REVERSED)
+        & F.rtrim(text, F.lit(_WHITE_SPACE)).endswith("]")
+        & (width >= 2)
         & same_width,
         F.lit(False),
     )
 
 
+def well_formed_fix_count(text: Column) -> Column:
+    """Number of fixes of text already known to be well formed, without parsing it.
+
+    A well-formed track of ``n`` fixes has exactly ``n + 1`` opening
+    brackets (see :func:`is_well_formed`), so one ``translate`` pass counts
+    its fixes.
+    """
+    return (F.length(text) - F.length(F.translate(text, "[", "")) - F.lit(1)).cast("int")
+
+
 def verdict_reason(
     text: Column,
     parsed: Column,
     min_points: int = MIN_POINTS,
     max_points: int = MAX_POINTS,
     box: Box = DEFAULT_BOX,
+    stripped: Column | None = None,
 ) -> Column:
     """The first failed rule, or ``valid``: empty, malformed, too_short, too_long, out_of_bounds."""
     n = F.size(parsed)
     return (
         F.when(is_empty_text(text), F.lit(EMPTY))
-        .when(~is_well_formed(text, parsed), F.lit(MALFORMED))
+        .when(~is_well_formed(text, parsed, stripped), F.lit(MALFORMED))
         .when(n < min_points, F.lit(TOO_SHORT))
         .when(n > max_points, F.lit(TOO_LONG))
         .when(~F.forall(parsed, lambda f: fix_in_box(f, box)), F.lit(OUT_OF_BOUNDS))
@@ -114,7 +134,7 @@ def verdict_point_count(reason: Column, parsed: Column) -> Column:
     )
 
 
-def usable_track(text: Column, parsed: Column) -> Column:
+def usable_track(text: Column, parsed: Column, stripped: Column | None = None) -> Column:
     """Lenient track: the parsed fixes, or an empty array for empty or malformed text."""
-    good = ~is_empty_text(text) & is_well_formed(text, parsed)
+    good = ~is_empty_text(text) & is_well_formed(text, parsed, stripped)
     return F.when(good, parsed).otherwise(F.array().cast(TRACK_SCHEMA))

@@ -1,9 +1,9 @@
 """Per-trip track operators: parse, classify, filter, durations and point expansion.
 
 All of them are narrow (no shuffle). The track text is parsed once per row:
-``_with_parsed`` puts ``from_json`` behind a one-row ``explode``, which keeps
-Catalyst from copying the parse into every pushed-down filter that uses the
-verdict.
+``_with_parsed`` puts ``from_json`` (and the one pass that strips numbers
+from the text) behind a one-row ``explode``, which keeps Catalyst from
+copying them into every pushed-down filter that uses the verdict.
 """
 
 from __future__ import annotations
@@ -15,13 +15,19 @@ from trailkit.functions import polyline as pl
 from trailkit.functions.geo import DEFAULT_BOX, Box, fix_in_box
 from trailkit.functions.labels import label_of_mode, mode_of_call_type
 from trailkit.functions.timefmt import SAMPLE_PERIOD_S, day_number, seconds_to_ntz
+from trailkit.operators.once import with_once
 
 _PARSED = "_parsed"
+_STRIPPED = "_stripped"
 
 
 def _with_parsed(df: DataFrame, text_col: str = "POLYLINE") -> DataFrame:
-    """Add the raw parse of the track text as ``_parsed`` (evaluated once per row)."""
-    return df.select("*", F.explode(F.array(pl.parse_track(F.col(text_col)))).alias(_PARSED))
+    """Add the raw parse of the track text as ``_parsed`` and its stripped form as ``_stripped``.
+
+    Both are evaluated once per row.
+    """
+    text = F.col(text_col)
+    return with_once(df, **{_PARSED: pl.parse_track(text), _STRIPPED: pl.strip_numbers(text)})
 
 
 def classify_trips(
@@ -38,7 +44,7 @@ def classify_trips(
     """
     text = F.col(text_col)
     parsed = _with_parsed(trips, text_col)
-    reason = pl.verdict_reason(text, F.col(_PARSED), min_points, max_points, box)
+    reason = pl.verdict_reason(text, F.col(_PARSED), min_points, max_points, box, F.col(_STRIPPED))
     out = parsed.withColumn("reason", reason)
     return out.select(
         *trips.columns,
@@ -56,9 +62,10 @@ def parse_polylines(trips: DataFrame, strict: bool = False, text_col: str = "POL
     """
     text = F.col(text_col)
     parsed = F.col(_PARSED)
-    track = pl.usable_track(text, parsed)
+    stripped = F.col(_STRIPPED)
+    track = pl.usable_track(text, parsed, stripped)
     if strict:
-        bad = ~pl.is_empty_text(text) & ~pl.is_well_formed(text, parsed)
+        bad = ~pl.is_empty_text(text) & ~pl.is_well_formed(text, parsed, stripped)
         track = F.when(
             bad, F.raise_error(F.concat(F.lit("malformed track: "), F.substring(text, 1, 80)))
         ).otherwise(track)
@@ -76,7 +83,7 @@ def drop_empty_trips(trips: DataFrame, text_col: str = "POLYLINE") -> DataFrame:
 def geofence_trips(trips: DataFrame, box: Box = DEFAULT_BOX, text_col: str = "POLYLINE") -> DataFrame:
     """Keep trips with at least one fix whose every fix lies in the closed box."""
     text = F.col(text_col)
-    track = pl.usable_track(text, F.col(_PARSED))
+    track = pl.usable_track(text, F.col(_PARSED), F.col(_STRIPPED))
     keep = (F.size(track) >= 1) & F.forall(track, lambda f: fix_in_box(f, box))
     return _with_parsed(trips, text_col).filter(keep).select(*trips.columns)
 
@@ -120,7 +127,7 @@ def trip_durations(trips: DataFrame, points_col: str | None = None) -> DataFrame
 def trip_end_times(trips: DataFrame, points_col: str | None = None) -> DataFrame:
     """Add ``TRIP_DURATION`` (15 s per fix) and ``END_TIME``, both whole seconds."""
     if points_col is None:
-        n = F.size(pl.usable_track(F.col("POLYLINE"), F.col(_PARSED)))
+        n = F.size(pl.usable_track(F.col("POLYLINE"), F.col(_PARSED), F.col(_STRIPPED)))
         base = _with_parsed(trips)
     else:
         n = F.col(points_col)

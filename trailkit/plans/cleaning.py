@@ -48,7 +48,7 @@ def clean_trips(
     valid = (
         classify_trips(raw, min_points, max_points)
         .filter(F.col("valid"))
-        .select(*keys, ORDER, "point_count")
+        .select(*keys, ORDER)
     )
     wide_cols = [c for c in raw.columns if c not in keys and c != ORDER]
     return clean_valid_rows(valid, raw.select(ORDER, *wide_cols), raw.columns, rekey)
@@ -57,22 +57,26 @@ def clean_trips(
 def clean_valid_rows(valid: DataFrame, wide: DataFrame, columns: list[str], rekey: bool = True) -> DataFrame:
     """De-duplicate and re-key rows already known to be valid, then attach the wide columns.
 
-    ``valid`` holds the comparison columns, ``src_order`` and
-    ``point_count``; ``wide`` holds ``src_order`` and the columns left out of
-    the comparison (the track and the arrival time); ``columns`` is the raw
-    column order.
+    ``valid`` holds the comparison columns and ``src_order`` (a
+    ``point_count`` column, if present, is ignored); ``wide`` holds
+    ``src_order`` and the columns left out of the comparison (the track and
+    the arrival time); ``columns`` is the raw column order.
+
+    The survivors' point counts come from their track text after the join
+    (a bracket count, valid because every track here is well formed), not
+    from the aggregate: an aggregate with only grouping keys and the minimum
+    order is the same in every branch of the re-keying plan, so Spark reuses
+    its shuffle and the tracks are validated once.
     """
     keys = [c for c in valid.columns if c not in (ORDER, "point_count")]
-    first = valid.groupBy(*keys).agg(
-        F.min(ORDER).alias(ORDER), F.min_by("point_count", F.col(ORDER)).alias("_n")
-    )
+    first = valid.groupBy(*keys).agg(F.min(ORDER).alias(ORDER))
     survivors = first
     if rekey:
         survivors = rank_within_groups(survivors, ["TRIP_ID"], ORDER, out="_k").withColumn(
             "TRIP_ID", F.col("TRIP_ID") + F.col("_k") * F.lit(REKEY_OFFSET)
         )
     joined = survivors.join(wide, ORDER)
-    dur = F.col("_n").cast("long") * SAMPLE_PERIOD_S
+    dur = pl.well_formed_fix_count(F.col("POLYLINE")).cast("long") * SAMPLE_PERIOD_S
     out_cols = [c for c in columns if c != "MISSING_DATA"]
     return joined.select(
         *out_cols,

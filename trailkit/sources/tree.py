@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trailkit.functions.labels import label_of_mode, name_of_label
 from trailkit.functions.timefmt import parse_wallclock
+from trailkit.operators.once import with_once
 
 HEADER_LINES = 6
 
@@ -77,11 +78,14 @@ def read_plt_tree(tree_files: DataFrame, track_lines: DataFrame) -> DataFrame:
     files = point_files(tree_files)
     lines = track_lines.filter(F.col("line_no") > HEADER_LINES)
     fields = F.split(F.trim(F.col("line"), F.lit(" \t\r\n\f\u000b")), ",", -1)
-    parsed = lines.join(files, "file_path").select(
-        "taxi", "file_path", "line_no", fields.alias("_f")
+    # The line is split once and its time parsed once; the filter and the
+    # output columns read those values instead of re-deriving them.
+    split = with_once(lines.join(files, "file_path").select("taxi", "file_path", "line_no", "line"), _f=fields)
+    parsed = with_once(
+        split.drop("line"), _time=parse_wallclock(F.get("_f", 5), F.get("_f", 6), _PLT_DATE, _PLT_TIME)
     )
     lat, lon, alt = (F.get("_f", i) for i in (0, 1, 3))
-    time = parse_wallclock(F.get("_f", 5), F.get("_f", 6), _PLT_DATE, _PLT_TIME)
+    time = F.col("_time")
     ok = (
         (F.size("_f") == 7)
         & lat.rlike(_DECIMAL)
@@ -113,11 +117,16 @@ def read_label_files(tree_files: DataFrame, label_lines: DataFrame) -> DataFrame
     # A semi-join keeps the (possibly very long) labels file of one taxi
     # spread over the line table's own partitions.
     listed = label_lines.filter(F.col("file_path").rlike(_LABELS)).join(files, "file_path", "left_semi")
-    t = listed.select(
-        taxi_of_path(F.col("file_path")).alias("taxi"), "file_path", "line_no", tokens.alias("_t")
+    split = with_once(
+        listed.select(taxi_of_path(F.col("file_path")).alias("taxi"), "file_path", "line_no", "line"), _t=tokens
     )
-    start = parse_wallclock(F.get("_t", 0), F.get("_t", 1), _LABEL_DATE, _LABEL_TIME)
-    end = parse_wallclock(F.get("_t", 2), F.get("_t", 3), _LABEL_DATE, _LABEL_TIME)
+    t = with_once(
+        split.drop("line"),
+        _start=parse_wallclock(F.get("_t", 0), F.get("_t", 1), _LABEL_DATE, _LABEL_TIME),
+        _end=parse_wallclock(F.get("_t", 2), F.get("_t", 3), _LABEL_DATE, _LABEL_TIME),
+    )
+    start = F.col("_start")
+    end = F.col("_end")
     mode = F.get("_t", 4)
     label = label_of_mode(mode)
     return t.filter((F.size("_t") >= 5) & start.isNotNull() & end.isNotNull()).select(
