@@ -41,26 +41,39 @@ def number_within_groups(
     (for example the hour of the first order column). Rows are numbered
     inside each ``(group, chunk)`` slice, and each slice adds the sizes of
     the earlier slices of its group, taken from a table with one row per
-    slice. The order must be free of ties; the result is deterministic.
+    slice. The order (ascending, nulls first) must be free of ties and every
+    column orderable; the result is deterministic.
+
+    The slice window orders by one struct of the order values followed by
+    all other columns. Both the rows and the slice sizes come out of that
+    window, and both need the whole struct, so Spark shuffles the input
+    once and computes whatever produced ``df`` once, not once per branch.
     """
     slice_col = "_slice"
+    row = "_row"
     keys = [*group_cols, slice_col]
-    sliced = df.withColumn(slice_col, chunk)
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols)) - 1
+    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    rest = [c for c in df.columns if c not in group_cols]
+    packed = df.select(
+        *group_cols,
+        chunk.alias(slice_col),
+        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(orders)], *rest).alias(row),
     )
-    sizes = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    slice_window = Window.partitionBy(*keys)
+    local = packed.withColumn(
+        "_local", F.row_number().over(slice_window.orderBy(row)) - 1
+    ).withColumn("_size", F.count(F.lit(1)).over(slice_window))
     before = Window.partitionBy(*group_cols).orderBy(slice_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = sizes.select(
-        *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(keys)],
+    offsets = local.filter(F.col("_local") == 0).select(
+        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)],
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
     )
-    cond = [_null_safe(F.col(c), F.col(f"_o_{i}")) for i, c in enumerate(keys)]
+    cond = [_null_safe(F.col(c), F.col(f"_k{i}")) for i, c in enumerate(keys)]
     joined = local.join(offsets, cond, "inner")
     return joined.select(
-        *df.columns,
+        *[F.col(c) if c in group_cols else F.col(f"{row}.{c}").alias(c) for c in df.columns],
         (F.col("_offset") + F.col("_local") + F.lit(base)).alias(out),
     )
 
