@@ -70,6 +70,8 @@ points AS (
 
 PLT_TREE_POINTS_SQL = f"WITH {TREE_POINTS_CTE} SELECT * FROM tree_points"
 LABEL_FILE_INTERVALS_SQL = f"WITH {TREE_POINTS_CTE} SELECT * FROM tree_labels"
+TAXI_LOAD_REPORT_SQL = f"""WITH {TREE_POINTS_CTE}
+SELECT (SELECT count(DISTINCT taxi) FROM tf) AS taxis_found, (SELECT count(DISTINCT taxi) FROM tree_points) AS taxis_loaded"""
 ENCODED_LABELS_SQL = f"WITH {TREE_POINTS_CTE} SELECT DISTINCT mode, label, label_name FROM tree_labels"
 LABELLED_TREE_POINTS_SQL = f"WITH {TREE_POINTS_CTE} SELECT * FROM points"
 

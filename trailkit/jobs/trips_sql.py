@@ -63,6 +63,10 @@ FROM trip_verdicts
 """
 
 NON_EMPTY_TRIPS_SQL = f"SELECT {TRIP_COLUMNS} FROM taxi_trips WHERE POLYLINE IS NOT NULL AND POLYLINE <> '[]'"
+NON_EMPTY_TRIPS_REPORT_SQL = (
+    "SELECT count(*) AS trips, count(DISTINCT TAXI_ID) AS taxis FROM taxi_trips "
+    "WHERE POLYLINE IS NOT NULL AND POLYLINE <> '[]'"
+)
 
 GEOFENCED_TRIPS_SQL = f"""
 WITH {TRIP_VERDICTS_CTE}
@@ -189,6 +193,13 @@ SELECT (SELECT count(*) FROM taxi_trips) AS rows_in, (SELECT count(*) FROM clean
   100.0 * (SELECT count(*) FROM clean_trips) / nullif((SELECT count(*) FROM taxi_trips), 0) AS pct_kept
 """
 
+CLEAN_TRIPS_REPORT_SQL = f"""
+WITH {CLEAN_TRIPS_CTE}
+SELECT (SELECT count(*) FROM taxi_trips) AS rows_in, (SELECT count(*) FROM clean_trips) AS rows_kept,
+  100.0 * (SELECT count(*) FROM clean_trips) / nullif((SELECT count(*) FROM taxi_trips), 0) AS pct_kept,
+  (SELECT count(*) FROM (SELECT TRIP_ID FROM clean_trips GROUP BY TRIP_ID HAVING count(*) > 1)) AS id_clashes
+"""
+
 # Points of every trip: one row per usable fix, at 15 s steps from the start.
 TRIP_POINTS_CTE = f"""
 {TRIP_VERDICTS_CTE},
