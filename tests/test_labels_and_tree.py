@@ -201,3 +201,30 @@ def test_number_within_groups_over_many_slices(spark):
     ranked = global_row_number(df, [F.col("g").desc(), F.col("v")], out="r", partitions=5)
     want = df.withColumn("r", F.row_number().over(Window.orderBy(F.col("g").desc(), "v")))
     assert sorted(ranked.collect()) == sorted(want.collect())
+
+
+def test_number_within_groups_computes_its_input_once(spark):
+    from pyspark.sql import Window
+
+    from trailkit.operators.ranking import number_within_groups
+
+    # An aggregate upstream: the slice rows and the slice sizes must share its output.
+    base = spark.range(0, 3000).select((F.col("id") % 7).alias("g"), (F.col("id") % 1500).alias("v"))
+    df = base.groupBy("g", "v").agg(F.count(F.lit(1)).alias("copies"))
+    ours = number_within_groups(df, ["g"], ["v"], F.floor(F.col("v") / 100), out="seq")
+    plain = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("v")))
+    assert sorted(ours.collect()) == sorted(plain.collect())
+    final = ours._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
+
+
+def test_number_within_groups_with_null_keys_and_orders(spark):
+    from pyspark.sql import Window
+
+    from trailkit.operators.ranking import number_within_groups
+
+    rows = [(None, None), (None, 3), (1, None), (1, 1), (1, 2), (2, 5), (None, 1)]
+    df = spark.createDataFrame(rows, "g int, v int")
+    ours = number_within_groups(df, ["g"], ["v"], F.coalesce(F.col("v"), F.lit(-1)), out="seq")
+    plain = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("v")))
+    assert sorted(ours.collect(), key=str) == sorted(plain.collect(), key=str)
