@@ -47,21 +47,26 @@ def day_number(seconds: Column) -> Column:
     return (F.floor(seconds / 86400) + F.lit(EXCEL_DAY_ZERO_OFFSET)).cast("int")
 
 
-def parse_wallclock(date_text: Column, time_text: Column, date_re: str, time_re: str) -> Column:
+def parse_wallclock(
+    date_text: Column,
+    time_text: Column,
+    date_re: str,
+    time_re: str,
+    date_sep: str = "-",
+    time_sep: str = ":",
+) -> Column:
     """Strictly parse a date and a time of day into ``timestamp_ntz``; null when invalid.
 
-    ``date_re`` must capture year, month and day, ``time_re`` hour, minute and
-    second. Impossible dates (month 13, 30 February) and seconds above 59
-    give null rather than rolling over.
+    ``date_re`` must match year, month and day separated by ``date_sep``,
+    ``time_re`` hour, minute and second separated by ``time_sep``. Impossible
+    dates (month 13, 30 February) and seconds above 59 give null rather than
+    rolling over. Each text meets one regular expression; once it matched,
+    a plain split on the separator yields the numbers.
     """
-    y = F.regexp_extract(date_text, date_re, 1)
-    mo = F.regexp_extract(date_text, date_re, 2)
-    d = F.regexp_extract(date_text, date_re, 3)
-    h = F.regexp_extract(time_text, time_re, 1)
-    mi = F.regexp_extract(time_text, time_re, 2)
-    s = F.regexp_extract(time_text, time_re, 3)
-    ok = date_text.rlike(date_re) & time_text.rlike(time_re) & (s.cast("int") < 60)
-    ts = F.try_make_timestamp_ntz(
-        y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), s.cast("int")
-    )
+    d = F.split(date_text, date_sep, 3)
+    t = F.split(time_text, time_sep, 3)
+    y, mo, dd = (F.get(d, i).try_cast("int") for i in range(3))
+    h, mi, sec = (F.get(t, i).try_cast("int") for i in range(3))
+    ok = date_text.rlike(date_re) & time_text.rlike(time_re) & (sec < 60)
+    ts = F.try_make_timestamp_ntz(y, mo, dd, h, mi, sec)
     return F.when(ok, ts)

@@ -122,8 +122,8 @@ def read_label_files(tree_files: DataFrame, label_lines: DataFrame) -> DataFrame
     )
     t = with_once(
         split.drop("line"),
-        _start=parse_wallclock(F.get("_t", 0), F.get("_t", 1), _LABEL_DATE, _LABEL_TIME),
-        _end=parse_wallclock(F.get("_t", 2), F.get("_t", 3), _LABEL_DATE, _LABEL_TIME),
+        _start=parse_wallclock(F.get("_t", 0), F.get("_t", 1), _LABEL_DATE, _LABEL_TIME, "/"),
+        _end=parse_wallclock(F.get("_t", 2), F.get("_t", 3), _LABEL_DATE, _LABEL_TIME, "/"),
     )
     start = F.col("_start")
     end = F.col("_end")
