@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkit.operators.ranking import rank_within_groups
@@ -60,5 +60,12 @@ def rekey_trip_ids(
 
 
 def flag_id_clashes(df: DataFrame, id_col: str = "new_trip_id", out: str = "clash") -> DataFrame:
-    """Add ``out`` = true when another row carries the same id."""
-    return df.withColumn(out, F.count(F.lit(1)).over(Window.partitionBy(id_col)) > 1)
+    """Add ``out`` = true when another row carries the same id.
+
+    Rows per id are counted by a hash aggregate (combined map-side) and
+    joined back, so an id carried by a huge number of rows is never
+    buffered whole in one window task; AQE splits such a key in the join.
+    """
+    counts = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_rows")).withColumnRenamed(id_col, "_cid")
+    joined = df.join(counts, df[id_col].eqNullSafe(counts["_cid"]))
+    return joined.select(*[df[c] for c in df.columns], (F.col("_rows") > 1).alias(out))
