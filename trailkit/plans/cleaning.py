@@ -24,9 +24,22 @@ from trailkit.operators.tracks import classify_trips, parse_polylines, trip_dura
 ORDER = "src_order"
 
 
+# Largest ``n`` whose list of first order values (8 bytes each) is broadcast.
+BROADCAST_FIRST_N_MAX = 2_000_000
+
+
 def first_n_trips(trips: DataFrame, n: int = 100_000) -> DataFrame:
-    """The ``n`` rows with the smallest ``src_order``, before any validation."""
-    return trips.orderBy(ORDER).limit(n)
+    """The ``n`` rows with the smallest ``src_order``, before any validation.
+
+    The top-``n`` search runs on the order column alone: each task keeps its
+    ``n`` smallest values and one task merges those numbers, never the wide
+    track text. The rows then come through a semi-join on the chosen values,
+    broadcast when ``n`` bounds them to a few MB.
+    """
+    firsts = trips.select(ORDER).orderBy(ORDER).limit(n)
+    if n <= BROADCAST_FIRST_N_MAX:
+        firsts = F.broadcast(firsts)
+    return trips.join(firsts, ORDER, "left_semi").select(*trips.columns)
 
 
 def clean_trips(
