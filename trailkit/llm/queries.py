@@ -10,12 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailkit.llm.block_naming import exact_copies
 from trailkit.llm.common import new_folder
 from trailkit.llm.packing import pack_documents
 from trailkit.llm.token_counts import count_tokens
 from trailkit.llm.token_store import read_token_store, write_token_store
+from trailkit.llm.url_rules import judge_urls
 
 TOKEN_LIMIT = 4096
+URL_RULES = [
+    ("net/", "block"),
+    ("example.net/en/", "allow"),
+    ("example.com/de/", "block"),
+    ("org/fr/", "allow"),
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,3 +51,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens; one row per piece."""
     pieces = pack_documents(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return pieces.drop("ids", "id_bytes")
+
+
+def exact_text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of texts that are equal but for the case of A-Z."""
+    return exact_copies(documents(spark, data_dir))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block or allow every page by the URL rules above."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    return judge_urls(pages, spark.createDataFrame(URL_RULES, "rule string, verdict string")).drop("url")
