@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkit.llm.block_naming import exact_copies
 from trailkit.llm.common import new_folder
 from trailkit.llm.packing import pack_documents
+from trailkit.llm.personal_data import KINDS, find_personal_data, written_spans
+from trailkit.llm.quality_classifier import score_quality
 from trailkit.llm.token_counts import count_tokens
 from trailkit.llm.token_store import read_token_store, write_token_store
 from trailkit.llm.url_rules import judge_urls
@@ -62,3 +64,32 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block or allow every page by the URL rules above."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
     return judge_urls(pages, spark.createDataFrame(URL_RULES, "rule string, verdict string")).drop("url")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality; labels of held-out documents are never learned from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scores = score_quality(documents(spark, data_dir), labels)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of emails, IP addresses, card and phone numbers in every document.
+
+    The counts and ``base_sha256`` cover the spans of checked shape; ``spans``
+    also has those found by learned patterns.
+    """
+    found = find_personal_data(documents(spark, data_dir))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count(k.name) for k in KINDS),
+        F.sha2(written_spans(F.col("base")), 256).alias("base_sha256"),
+        written_spans(F.col("spans")).alias("spans"),
+    )
