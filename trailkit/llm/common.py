@@ -29,3 +29,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character kept."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+#: Rows of a few numbers or short words each; about 100 MB at most once broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored narrow table, marked for broadcast if it has at most ``most`` rows.
+
+    A larger one is joined by a shuffle. Without the mark, Spark would shuffle the
+    texts on the other side before it learns that this side is small.
+    """
+    return F.broadcast(table) if table.count() <= most else table

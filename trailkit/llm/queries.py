@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trailkit.llm.block_naming import exact_copies
 from trailkit.llm.common import new_folder
+from trailkit.llm.near_duplicates import near_duplicates
 from trailkit.llm.packing import pack_documents
 from trailkit.llm.personal_data import KINDS, find_personal_data, written_spans
 from trailkit.llm.quality_classifier import score_quality
@@ -93,3 +94,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written_spans(F.col("base")), 256).alias("base_sha256"),
         written_spans(F.col("spans")).alias("spans"),
     )
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents that share 85 % of their three-word shingles; one row per document."""
+    return near_duplicates(documents(spark, data_dir), shingle=3, percent=85)
