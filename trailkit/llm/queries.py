@@ -15,6 +15,7 @@ from trailkit.llm.common import new_folder
 from trailkit.llm.near_duplicates import near_duplicates
 from trailkit.llm.packing import pack_documents
 from trailkit.llm.personal_data import KINDS, find_personal_data, written_spans
+from trailkit.llm.phrase_index import contamination
 from trailkit.llm.quality_classifier import score_quality
 from trailkit.llm.token_counts import count_tokens
 from trailkit.llm.token_store import read_token_store, write_token_store
@@ -99,3 +100,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link documents that share 85 % of their three-word shingles; one row per document."""
     return near_duplicates(documents(spark, data_dir), shingle=3, percent=85)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document consists of passages of the benchmark."""
+    tests = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return contamination(documents(spark, data_dir), tests).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
