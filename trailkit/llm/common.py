@@ -35,10 +35,12 @@ def ascii_lower(text: Column) -> Column:
 BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """A stored narrow table, marked for broadcast if it has at most ``most`` rows.
+def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
+    """A stored narrow table, marked for broadcast if it has at most ``BROADCAST_ROWS`` rows.
 
-    A larger one is joined by a shuffle. Without the mark, Spark would shuffle the
-    texts on the other side before it learns that this side is small.
+    ``size`` is its size where rows hold arrays: their entries in all. A larger
+    table is joined by a shuffle. Without the mark, Spark would shuffle the texts
+    on the other side before it learns that this side is small.
     """
-    return F.broadcast(table) if table.count() <= most else table
+    size = table.count() if size is None else size
+    return F.broadcast(table) if size <= BROADCAST_ROWS else table

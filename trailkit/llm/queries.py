@@ -17,6 +17,7 @@ from trailkit.llm.packing import pack_documents
 from trailkit.llm.personal_data import KINDS, find_personal_data, written_spans
 from trailkit.llm.phrase_index import contamination
 from trailkit.llm.quality_classifier import score_quality
+from trailkit.llm.repeated_passages import remove_repeats
 from trailkit.llm.token_counts import count_tokens
 from trailkit.llm.token_store import read_token_store, write_token_store
 from trailkit.llm.url_rules import judge_urls
@@ -113,3 +114,16 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every string of 400 bytes that also starts elsewhere out of all documents."""
+    rows = remove_repeats(documents(spark, data_dir), length=400, keep_first=False)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.to - s["from"])
+    return rows.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
