@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailkit.llm.common import ascii_lower, stored
+from trailkit.llm.common import ascii_lower, stored, text_keys
 
 BLOCK_BYTES = 8192
 #: Names of each level start at a multiple of this, so that no two levels share a name.
@@ -39,7 +39,7 @@ def name_texts(
     block_bytes: int = BLOCK_BYTES,
     keys=_keys,
 ) -> DataFrame:
-    """``row, id_col, text_sha256, name`` of every row; equal names mean equal texts.
+    """``row, id_col, text_sha256, text_a, text_b, name`` of every row; equal names mean equal texts.
 
     Texts are compared after lower-casing A-Z; null counts as empty. ``row`` is
     a new unique number, so repeated and null ids keep their own rows.
@@ -49,8 +49,9 @@ def name_texts(
     """
     text = F.encode(F.coalesce(ascii_lower(F.col(text_col)), F.lit("")), "utf-8")
     starts = F.sequence(F.lit(0), F.greatest(F.octet_length("text") - 1, F.lit(0)), F.lit(block_bytes))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
-        "id", "text", F.transform(starts, lambda i: F.substring("text", i + 1, F.lit(block_bytes))).alias("blocks")
+    own_keys = text_keys(F.col(text_col))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), *(c.alias(n) for n, c in own_keys.items())).select(
+        "id", "text", *own_keys, F.transform(starts, lambda i: F.substring("text", i + 1, F.lit(block_bytes))).alias("blocks")
     )
 
     seed = 0
@@ -67,6 +68,7 @@ def name_texts(
             F.monotonically_increasing_id().alias("row"),
             "id",
             F.sha2("text", 256).alias("text_sha256"),
+            *own_keys,
             F.transform("blocks", lambda b: keys(b, seed)).alias("keys"),
         ),
         "block-keys",
@@ -92,13 +94,13 @@ def name_texts(
         parts = stored(pairs.join(names, ["left", "right"]).select("row", "n", "pos", "name"), "named-pairs")
         finished = finished.unionByName(parts.where("n = 1").select("row", "name"))
         longest = -(-longest // 2)
-    return rows.select("row", F.col("id").alias(id_col), "text_sha256").join(finished, "row")
+    return rows.select("row", F.col("id").alias(id_col), "text_sha256", *own_keys).join(finished, "row")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Every row with the group of equal texts it belongs to.
 
-    Returns ``id_col, keep_id, group_size, kept, text_sha256``. One row of each
+    Returns ``id_col, keep_id, group_size, kept, text_sha256, text_a, text_b``. One row of each
     group is kept: that with the largest id, null being the smallest; of rows
     that repeat this id, one.
     """
@@ -112,4 +114,6 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"),
         "text_sha256",
+        "text_a",
+        "text_b",
     )

@@ -44,3 +44,30 @@ def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
     """
     size = table.count() if size is None else size
     return F.broadcast(table) if size <= BROADCAST_ROWS else table
+
+
+def text_keys(text: Column) -> dict[str, Column]:
+    """Two hashes that tell texts apart; with an id they name a row. Null counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    return {"text_a": F.xxhash64(F.lit(0), text), "text_b": F.xxhash64(F.lit(1), text)}
+
+
+def drop_rows(docs: DataFrame, judged: DataFrame, id_col: str = "doc_id", text_col: str = "text", once: bool = False) -> DataFrame:
+    """``docs`` without the rows that ``judged`` marks as not ``kept``.
+
+    ``judged`` has ``id_col, text_a, text_b, kept`` for every row. Of rows that
+    repeat both id and text, ``once`` keeps one if any of them is kept. Columns
+    stay as they are; only the marked rows are joined, not the whole table.
+    """
+    names = {"_id": F.col(id_col), "_a": F.col("text_a"), "_b": F.col("text_b")}
+    marks = judged.groupBy(*(c.alias(n) for n, c in names.items())).agg(
+        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_n")
+    )
+    marks = stored(marks.where(~F.col("_kept") | (F.lit(once) & (F.col("_n") > 1))), "marked-rows")
+    a, b = text_keys(docs[text_col]).values()
+    same = docs[id_col].eqNullSafe(F.col("_id")) & (a == F.col("_a")) & (b == F.col("_b"))
+    rows = docs.join(broadcast_if_small(marks), same, "left")
+    left = rows.where("_kept is null")
+    if once:
+        left = left.unionByName(rows.where("_kept").dropDuplicates(["_id", "_a", "_b"]))
+    return left.drop("_id", "_a", "_b", "_kept", "_n")

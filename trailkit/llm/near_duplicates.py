@@ -16,10 +16,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkit.llm.common import broadcast_if_small, stored
+from trailkit.llm.common import broadcast_if_small, stored, text_keys
 from trailkit.llm.graph import components
 
 COORDINATES = 20
@@ -168,17 +168,13 @@ def _compared(size: int, percent: int):
     return compare
 
 
-def _text_key(text: Column) -> Column:
-    return F.struct(F.xxhash64(F.lit(0), text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
-
-
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
     """Every row with the component of texts it is linked to.
 
     Two texts are linked if ``percent`` of the union of their shingle sets lies
-    in both. Returns ``id_col, n_shingles, component_id, kept``: the component's
+    in both. Returns ``id_col, n_shingles, component_id, kept, text_a, text_b``: the component's
     smallest id (null being the largest), and whether the row stands for it; of
     rows that repeat this id, one does. Null texts and texts without words have
     no shingles and stand alone.
@@ -188,9 +184,9 @@ def near_duplicates(
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(id_col).cast("string").alias("id"),
-        _text_key(text).alias("t"),
+        *(c.alias(n) for n, c in text_keys(text).items()),
         text.alias("text"),
-    ).select("row", "id", F.col("t.a").alias("text_a"), F.col("t.b").alias("text_b"), "text")
+    )
     rows = rows.mapInPandas(
         _signatures(shingle),
         "row long, id string, text_a long, text_b long, n_shingles long, set_key binary, signature array<int>",
@@ -213,8 +209,7 @@ def near_duplicates(
     wanted = groups.join(sized, "component").join(classes.withColumnRenamed("class", "node"), "node")
     wanted = wanted.select("component", blocks.alias("blocks"), F.col("node").alias("class"), "text_a", "text_b")
     wanted = broadcast_if_small(stored(wanted, "candidates"))
-    texts = docs.select(text.alias("text")).withColumn("t", _text_key(F.col("text")))
-    texts = texts.select(F.col("t.a").alias("text_a"), F.col("t.b").alias("text_b"), "text")
+    texts = docs.select(text.alias("text"), *(c.alias(n) for n, c in text_keys(text).items()))
     texts = texts.join(wanted, ["text_a", "text_b"]).select("component", "blocks", "class", "text")
     # Every two blocks of a large group meet in one comparison.
     mine = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
@@ -229,7 +224,7 @@ def near_duplicates(
 
     members = classes.select("set_key", F.col("class").alias("node")).join(linked, "node", "left")
     members = members.select("set_key", F.coalesce("component", "node").alias("component"))
-    rows = rows.select("row", F.col("id").cast(id_type).alias("id"), "n_shingles", "set_key")
+    rows = rows.select("row", F.col("id").cast(id_type).alias("id"), "text_a", "text_b", "n_shingles", "set_key")
     rows = rows.join(members, "set_key", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("row"))
     )
@@ -240,4 +235,6 @@ def near_duplicates(
         "n_shingles",
         F.col("first.id").alias("component_id"),
         (F.col("row") == F.col("first.row")).alias("kept"),
+        "text_a",
+        "text_b",
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailkit.llm.common import ascii_lower, broadcast_if_small, stored
+from trailkit.llm.common import ascii_lower, broadcast_if_small, stored, text_keys
 
 #: Everything of ASCII but digits and letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -27,8 +27,7 @@ def _text_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
     """Tells rows apart that repeat an id; equal rows share their hits."""
     return F.struct(
         F.col(id_col).cast("string").alias("id"),
-        F.xxhash64(F.lit(0), text_col).alias("a"),
-        F.xxhash64(F.lit(1), text_col).alias("b"),
+        *(c.alias(n) for n, c in text_keys(F.col(text_col)).items()),
     )
 
 
@@ -86,7 +85,7 @@ def contamination(
 ) -> DataFrame:
     """Every row with its share of test passages.
 
-    Returns ``id_col, n_words, n_hit, items, n_near``: the words inside any exact
+    Returns ``id_col, n_words, n_hit, items, n_near, text_a, text_b``: the words inside any exact
     match of a window, the items (as text, sorted) such windows come from, and the
     number of windows whose terms stand close together without matching. Texts
     and tests may be null, empty or repeated; items without an id count as hits
@@ -111,13 +110,15 @@ def contamination(
     near = matches.where(~F.col("exact")).groupBy("key").agg(F.count(F.lit(1)).alias("n_near"))
     found = stored(hits.join(items, "key", "full").join(near, "key", "full"), "contaminated")
     # Fields are compared one by one, as a null id equals itself here.
-    found = found.select(F.col("key.id").alias("_id"), F.col("key.a").alias("_a"), F.col("key.b").alias("_b"), "n_hit", "items", "n_near")
+    found = found.select(F.col("key.id").alias("_id"), F.col("key.text_a").alias("_a"), F.col("key.text_b").alias("_b"), "n_hit", "items", "n_near")
     rows = docs.select(id_col, _text_key(docs, id_col, text_col).alias("key"), F.size(words_of(F.col(text_col))).cast("long").alias("n_words"))
-    same = F.col("key.id").eqNullSafe(F.col("_id")) & (F.col("key.a") == F.col("_a")) & (F.col("key.b") == F.col("_b"))
+    same = F.col("key.id").eqNullSafe(F.col("_id")) & (F.col("key.text_a") == F.col("_a")) & (F.col("key.text_b") == F.col("_b"))
     return rows.join(found, same, "left").select(
         id_col,
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        "key.text_a",
+        "key.text_b",
     )

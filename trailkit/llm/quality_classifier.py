@@ -63,9 +63,9 @@ class QuadraticDiscriminant:
     means: list[np.ndarray]
     factors: list[np.ndarray]
 
-    def _log_density(self, k: int) -> Column:
+    def _log_density(self, k: int, row: Column) -> Column:
         factor, mean = self.factors[k], self.means[k]
-        centred = [F.col(name) - float(m) for name, m in zip(self.features, mean)]
+        centred = [row[name] - float(m) for name, m in zip(self.features, mean)]
         distance = reduce(
             add,
             (
@@ -75,16 +75,16 @@ class QuadraticDiscriminant:
         )
         return F.lit(self.log_priors[k] + float(np.log(np.diag(factor)).sum())) - distance / 2
 
-    def score(self) -> Column:
-        """The probability of class 1, from the feature columns."""
-        difference = self._log_density(0) - self._log_density(1)
+    def score(self, row: Column) -> Column:
+        """The probability of class 1, from a struct of the features."""
+        difference = self._log_density(0, row) - self._log_density(1, row)
         return 1 / (1 + F.exp(F.least(F.greatest(difference, F.lit(-700.0)), F.lit(700.0))))
 
 
 def fit_discriminant(
     rows: DataFrame, features: list[str], label: str, shrinkage: float = SHRINKAGE
-) -> QuadraticDiscriminant:
-    """Fit to rows whose ``label`` is 0 or 1; both classes must have a row.
+) -> QuadraticDiscriminant | float:
+    """Fit to rows whose ``label`` is 0 or 1; with rows of one class only, that class, with none 1.0.
 
     A covariance is shrunk towards its diagonal, with ``MIN_VARIANCE`` added.
     Rows with another label, or none, are left out.
@@ -101,8 +101,8 @@ def fit_discriminant(
         .orderBy("label")
         .collect()
     )
-    if [m.label for m in moments] != [0, 1]:
-        raise ValueError("both classes need labelled rows")
+    if len(moments) < 2:
+        return float(moments[0].label) if moments else 1.0
     total, d = sum(m.n for m in moments), len(features)
     factors = []
     for m in moments:
@@ -122,18 +122,20 @@ def score_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    extra: list[str] | None = None,
+    score_col: str = "score",
 ) -> DataFrame:
-    """``id_col`` and the ``extra`` columns of every row with its ``score``, learned from ``labels``.
+    """``docs`` with ``score_col`` added (or replaced), learned from ``labels``.
 
     ``labels`` holds the ids and labels to learn from. Scores depend on the text
     alone: repeated rows score alike and an empty or null text gets a score too.
+    If only one class has labelled rows, every score is that class; if none has, 1.
     """
     statistics = text_statistics(F.col(text_col))
-    # Names that no column of the caller's can clash with.
-    own = {f"_{name}": column for name, column in statistics.items()}
-    measured = docs.select(id_col, *(extra or []), *(c.alias(n) for n, c in own.items()))
     training = docs.join(labels.select(id_col, F.col(label_col).alias("_label")), id_col)
-    training = training.select("_label", *(c.alias(n) for n, c in own.items()))
-    model = fit_discriminant(training, list(own), "_label")
-    return measured.withColumn("score", model.score()).drop(*own)
+    training = training.select("_label", *(c.alias(n) for n, c in statistics.items()))
+    model = fit_discriminant(training, list(statistics), "_label")
+    if isinstance(model, float):
+        return docs.withColumn(score_col, F.lit(model))
+    # One struct column, so that each statistic is computed once and no name can clash.
+    measured = docs.withColumn(score_col, F.struct(*(c.alias(n) for n, c in statistics.items())))
+    return measured.withColumn(score_col, model.score(F.col(score_col)))

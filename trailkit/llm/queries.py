@@ -60,7 +60,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of texts that are equal but for the case of A-Z."""
-    return exact_copies(documents(spark, data_dir))
+    return exact_copies(documents(spark, data_dir)).drop("text_a", "text_b")
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality; labels of held-out documents are never learned from."""
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
     scores = score_quality(documents(spark, data_dir), labels)
     return scores.select(
@@ -100,7 +100,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link documents that share 85 % of their three-word shingles; one row per document."""
-    return near_duplicates(documents(spark, data_dir), shingle=3, percent=85)
+    return near_duplicates(documents(spark, data_dir), shingle=3, percent=85).drop("text_a", "text_b")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
