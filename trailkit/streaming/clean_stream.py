@@ -7,9 +7,11 @@ trip id: the duplicate comparison includes the id and re-keying numbers rows
 per id. The stream therefore keeps, per micro-batch:
 
 1. the batch's valid rows (validated once, on arrival) in a state folder,
-   one partition per batch id, written with overwrite, so a replayed batch
-   after a restart replaces its own rows instead of adding them twice;
-2. the clean table partitioned by ``bucket = pmod(xxhash64(TRIP_ID), buckets)``.
+   partitioned by bucket, then batch id. A replayed batch after a restart
+   replaces its own partitions instead of adding its rows twice;
+2. the clean table partitioned by ``bucket = pmod(xxhash64(TRIP_ID), buckets)``,
+   taken from the id that a row arrived with, so a row stays in its bucket
+   when it gets a new id.
    Each batch recomputes only the buckets it touched, from all state rows of
    those buckets, and overwrites just those partitions (dynamic partition
    overwrite).
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,15 +59,24 @@ def process_batch(batch: DataFrame, batch_id: int, paths: CleanStreamPaths, buck
         .select(*columns, "point_count")
         .withColumn("bucket", _bucket(buckets))
     )
-    valid.write.mode("overwrite").parquet(f"{paths.state}/batch_id={batch_id}")
-    touched = [r[0] for r in spark.read.parquet(f"{paths.state}/batch_id={batch_id}").select("bucket").distinct().collect()]
+    (
+        valid.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "batch_id")
+        .parquet(paths.state)
+    )
+    if _is_missing(spark, paths.state):
+        return
+    own = spark.read.parquet(paths.state).filter(F.col("batch_id") == batch_id)
+    touched = [r[0] for r in own.select("bucket").distinct().collect()]
     if not touched:
         return
     state = spark.read.parquet(paths.state).filter(F.col("bucket").isin(touched))
     keys = dedup_key_columns(state.select(*columns))
     narrow = state.select(*keys, ORDER, "point_count")
-    wide = state.select(ORDER, *[c for c in columns if c not in keys and c != ORDER])
-    clean = clean_valid_rows(narrow, wide, columns).withColumn("bucket", _bucket(buckets))
+    wide = state.select(ORDER, "bucket", *[c for c in columns if c not in keys and c != ORDER])
+    clean = clean_valid_rows(narrow, wide, [*columns, "bucket"])
     (
         # One writer per bucket: one file per touched partition, not one per task.
         clean.repartition(len(touched), "bucket")
@@ -104,8 +116,17 @@ def read_raw_trip_stream(spark: SparkSession, folder: str, files_per_batch: int
 
 def read_clean_table(spark: SparkSession, paths: CleanStreamPaths) -> DataFrame:
     """The clean table kept by the stream (empty before the first batch)."""
-    names = [f.name for f in CLEAN_TRIPS_SCHEMA.fields]
-    try:
-        return spark.read.parquet(paths.table).select(*names)
-    except Exception:
+    if _is_missing(spark, paths.table):
         return spark.createDataFrame([], CLEAN_TRIPS_SCHEMA)
+    return spark.read.parquet(paths.table).select(*[f.name for f in CLEAN_TRIPS_SCHEMA.fields])
+
+
+def _is_missing(spark: SparkSession, folder: str) -> bool:
+    """Whether a table folder has no data yet; any other fault in reading it is raised."""
+    try:
+        spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return True
+        raise
+    return False
