@@ -18,8 +18,12 @@ def trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_trip_table(spark: SparkSession, data_dir: str, name: str = TRIP_TABLE) -> DataFrame:
-    """Build the trip table and store it as catalog table ``name``, replacing an earlier one."""
-    return catalog.replace_table(trip_table(spark, data_dir), name, work_path(spark, "tables", name))
+    """Build the trip table and store it as catalog table ``name``, replacing an earlier one.
+
+    Every track is parsed again on the way in; one that does not parse fails the job.
+    """
+    table = cleaning.trip_table(cleaning.clean_trips(read_trips(spark, data_dir)))
+    return catalog.replace_table(table, name, work_path(spark, "tables", name))
 
 
 def fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:

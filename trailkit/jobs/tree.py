@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkit.operators import points as pts
@@ -114,7 +116,8 @@ def export_trajectory_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trips as a trajectory tree under the work folder; returns the lines read back."""
     from trailkit.sources.tree_export import tree_lines, write_tree
 
-    root = work_path(spark, "trajectory_tree")
+    # A new root for each export, so that no file of an earlier one is left in the tree.
+    root = work_path(spark, "trajectory_tree", uuid.uuid4().hex)
     lines = tree_lines(read_trips(spark, data_dir))
     # checkpoint() runs the write exactly once and keeps the written lines.
     return write_tree(lines, root).checkpoint()

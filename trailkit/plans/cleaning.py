@@ -24,21 +24,14 @@ from trailkit.operators.tracks import classify_trips, parse_polylines, trip_dura
 ORDER = "src_order"
 
 
-# Largest ``n`` whose list of first order values (8 bytes each) is broadcast.
-BROADCAST_FIRST_N_MAX = 2_000_000
-
-
 def first_n_trips(trips: DataFrame, n: int = 100_000) -> DataFrame:
     """The ``n`` rows with the smallest ``src_order``, before any validation.
 
     The top-``n`` search runs on the order column alone: each task keeps its
     ``n`` smallest values and one task merges those numbers, never the wide
-    track text. The rows then come through a semi-join on the chosen values,
-    broadcast when ``n`` bounds them to a few MB.
+    track text. The rows then come through a semi-join on the chosen values.
     """
     firsts = trips.select(ORDER).orderBy(ORDER).limit(n)
-    if n <= BROADCAST_FIRST_N_MAX:
-        firsts = F.broadcast(firsts)
     return trips.join(firsts, ORDER, "left_semi").select(*trips.columns)
 
 
@@ -75,9 +68,9 @@ def clean_valid_rows(valid: DataFrame, wide: DataFrame, columns: list[str], reke
     ``src_order`` and the columns left out of the comparison (the track and
     the arrival time); ``columns`` is the raw column order.
 
-    The survivors' point counts come from their track text after the join
-    (a bracket count, valid because every track here is well formed), not
-    from the aggregate: an aggregate with only grouping keys and the minimum
+    Fixes are counted before the join (a bracket count, right for every
+    survivor because its track is well formed), so a query that needs only
+    counts and durations never shuffles track text. They do not come from the aggregate: an aggregate with only grouping keys and the minimum
     order is the same in every branch of the re-keying plan, so Spark reuses
     its shuffle and the tracks are validated once.
     """
@@ -88,8 +81,9 @@ def clean_valid_rows(valid: DataFrame, wide: DataFrame, columns: list[str], reke
         survivors = rank_within_groups(survivors, ["TRIP_ID"], ORDER, out="_k").withColumn(
             "TRIP_ID", F.col("TRIP_ID") + F.col("_k") * F.lit(REKEY_OFFSET)
         )
-    joined = survivors.join(wide, ORDER)
     dur = pl.well_formed_fix_count(F.col("POLYLINE")).cast("long") * SAMPLE_PERIOD_S
+    joined = survivors.join(wide.withColumn("_duration", dur), ORDER)
+    dur = F.col("_duration")
     out_cols = [c for c in columns if c != "MISSING_DATA"]
     return joined.select(
         *out_cols,

@@ -48,6 +48,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{configured.rstrip('/')}/checkpoints")
         return configured
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:

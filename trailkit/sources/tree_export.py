@@ -49,7 +49,7 @@ def tree_lines(trips: DataFrame, tz: str = "UTC") -> DataFrame:
     start = seconds_to_ntz(F.col("TIMESTAMP"), tz)
     taxi_dir = F.concat(F.lit("taxi_"), F.col("TAXI_ID").cast("string"))
     with_path = parsed.withColumn(
-        "_plt", F.concat(taxi_dir, F.lit("/Trajectory/"), F.date_format(start, "yyyyMMddHHmmss"), F.lit(".plt"))
+        "_plt", F.concat(taxi_dir, F.lit("/Trajectory/"), F.translate(start.cast("string"), "-: ", ""), F.lit(".plt"))
     )
 
     with_fixes = with_path.filter(F.col("num_points") >= 1)
@@ -68,8 +68,9 @@ def tree_lines(trips: DataFrame, tz: str = "UTC") -> DataFrame:
             F.lit("0"),
             F.lit("0"),
             day_number(secs).cast("string"),
-            F.date_format(t, "yyyy-MM-dd"),
-            F.date_format(t, "HH:mm:ss"),
+            # Cut from the text form: formatting functions would go through the session's time zone.
+            F.substring(t.cast("string"), 1, 10),
+            F.substring(t.cast("string"), 12, 8),
         ).alias("line"),
     )
     header = F.array(*[F.struct(F.lit(i + 1).alias("line_no"), F.lit(h).alias("line")) for i, h in enumerate(PLT_HEADER)])
@@ -79,8 +80,8 @@ def tree_lines(trips: DataFrame, tz: str = "UTC") -> DataFrame:
     end = seconds_to_ntz(F.col("TIMESTAMP") + F.col("num_points").cast("long") * SAMPLE_PERIOD_S, tz)
     label_text = F.concat_ws(
         " ",
-        F.date_format(start, "yyyy/MM/dd HH:mm:ss"),
-        F.date_format(end, "yyyy/MM/dd HH:mm:ss"),
+        F.translate(start.cast("string"), "-", "/"),
+        F.translate(end.cast("string"), "-", "/"),
         mode_of_call_type(F.col("_ct")),
     )
     labelled = rank_within_groups(
