@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -17,7 +18,38 @@ from tokenizers import Tokenizer
 
 _UNITS = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+").findall
 _PLAIN_SPACE = frozenset(" \n\t\r")
-_MAX_KNOWN = 400_000
+#: White space, Latin letters, and ASCII punctuation but for the apostrophe, which can bind letters.
+_WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+#: About 200 bytes each.
+_MAX_KNOWN = 1_000_000
+
+
+def _byte_symbols() -> dict[int, str]:
+    """The symbols by which byte-level models write the UTF-8 bytes of Latin letters and the space.
+
+    Printable bytes stand for themselves, the others for the characters from 256 on.
+    """
+    others = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    symbol = {b: chr(256 + others.index(b)) if b in others else chr(b) for b in range(256)}
+    return {c: "".join(symbol[b] for b in chr(c).encode()) for c in [32, *range(192, 256)]}
+
+
+class _Apart(Exception):
+    """A unit that cannot be encoded without what follows it."""
+
+
+class _Known(dict):
+    """Packed ids by unit; a new unit is encoded when first looked up."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, unit: str) -> bytes:
+        if len(self) > _MAX_KNOWN:
+            self.clear()
+        ids = self[unit] = self.encode(unit)
+        return ids
 
 
 class TextEncoder:
@@ -27,32 +59,40 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.by_unit = _splits_at_white_space(json.loads(self.tokenizer.to_str()))
-        self.known: dict[str, bytes | None] = {}
+        spec = json.loads(self.tokenizer.to_str())
+        self.by_unit = _splits_at_white_space(spec)
+        self.lower = "Lowercase" in str(spec["normalizer"])
+        self.keeps_space = spec["pre_tokenizer"] and spec["pre_tokenizer"]["type"] == "ByteLevel"
+        self.symbols = _byte_symbols()
+        self.known = _Known(self._unit)
+
+    def _whole(self, text: str) -> bytes:
+        return array(self.dtype.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(x.ids, self.dtype).tobytes()
-            for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        ]
+    def _unit(self, unit: str) -> bytes:
+        word = _WORD(unit)
+        if word:
+            space, letters, marks = word.groups()
+            if marks:
+                return self.known[space + letters] + self.known[marks]
+            if space == "\n":
+                return self.known[space] + self.known[letters]
+            # The model alone, without the steps that split and clean whole texts.
+            letters = letters.lower() if self.lower else letters
+            tokens = self.tokenizer.model.tokenize((space * self.keeps_space + letters).translate(self.symbols))
+            return array(self.dtype.char, [t.id for t in tokens]).tobytes()
+        # Other white space at a unit's end would join the run that follows it.
+        if unit[-1].isspace() and not _PLAIN_SPACE.issuperset(unit):
+            raise _Apart
+        return self._whole(unit)
 
     def encode(self, text: str) -> bytes:
-        if not self.by_unit:
-            return self._ids([text])[0]
-        units = _UNITS(text)
-        known = self.known
-        new = list({u for u in units if u not in known})
-        if new:
-            if len(known) > _MAX_KNOWN:
-                known.clear()
-                new = list(set(units))
-            known.update(zip(new, self._ids(new)))
-            # Other white space at a unit's end would join the run that follows it.
-            known.update((u, None) for u in new if u[-1].isspace() and not _PLAIN_SPACE.issuperset(u))
-        try:
-            return b"".join(map(known.__getitem__, units))
-        except TypeError:
-            return self._ids([text])[0]
+        if self.by_unit:
+            try:
+                return b"".join(map(self.known.__getitem__, _UNITS(text)))
+            except _Apart:
+                pass
+        return self._whole(text)
 
 
 def _splits_at_white_space(spec: dict) -> bool:
