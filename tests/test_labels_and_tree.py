@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.helpers import track, trips
-from trailkit.operators.interval_join import label_points
+from trailkit.operators.interval_join import interval_blocks, label_points
 from trailkit.sources import tree
 
 T0 = dt.datetime(2013, 7, 1)
@@ -52,16 +52,28 @@ def test_label_points_equals_brute_force(spark):
     iv = _iv(spark, ivs)
     p = spark.createDataFrame([(t, i, T0 + dt.timedelta(seconds=s)) for i, (t, s) in enumerate(pts)],
                               "taxi long, k long, time timestamp_ntz")
-    got = {r.k: r.label for r in label_points(p, iv, key_cols=["k"], bucket_s=600, max_blocks=4).collect()}
+    got = {r.k: r.label for r in label_points(p, iv, key_cols=["k"], fanout=8).collect()}
     for i, (taxi, s) in enumerate(pts):
         hits = [(o, lab) for t, o, a, b, lab in ivs if t == taxi and a <= s <= b]
         assert got[i] == (max(hits)[1] if hits else 0)
 
 
-def test_label_join_plan_has_no_nested_loops(spark):
+def test_overlapping_intervals_leave_one_row_per_block(spark):
+    # 3000 intervals of one taxi that all hold second 5000: a pairwise join would emit 3000 rows a point.
+    ivs = [(1, order, order, 5000 + order * 7 % 4001, order % 4) for order in range(3000)]
+    blocks = interval_blocks(_iv(spark, ivs))
+    assert blocks.groupBy("_taxi", "_level", "_block").count().where("count > 1").isEmpty()
+    seconds = [0, 1500, 2999, 5000, 6000, 8999, 9001]
+    got = [r.label for r in label_points(_pts(spark, seconds), _iv(spark, ivs), key_cols=["k"]).orderBy("k").collect()]
+    hits = [[(o, lab) for _, o, a, b, lab in ivs if a <= s <= b] for s in seconds]
+    assert got == [max(h)[1] if h else 0 for h in hits]
+
+
+def test_label_join_plan_has_no_pairwise_join(spark):
     iv = _iv(spark, [(1, 1, 10, 30, 1)])
     plan = label_points(_pts(spark, [0]), iv, key_cols=["k"])._jdf.queryExecution().executedPlan().toString()
-    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    # The only join without keys adds one number, the largest block size in use.
+    assert plan.count("NestedLoop") <= 1 and "Cartesian" not in plan
 
 
 def _tree(spark, files):
@@ -168,6 +180,24 @@ def test_csv_round_trip_keeps_track_text(spark):
     assert got == [(0, odd, True), (1, track(2), False)]
 
 
+def test_csv_files_with_columns_in_different_orders(spark):
+    from trailkit.sources.tables import TRIPS_SCHEMA
+    from trailkit.sources.trips_csv import read_trips_csv, write_trips_csv
+
+    root = tempfile.mkdtemp(prefix="csv-")
+    first = trips(spark, [{"POLYLINE": "a,\nb", "CALL_TYPE": "A"}])
+    second = trips(spark, [{"POLYLINE": track(2), "CALL_TYPE": "B", "src_order": 1, "ORIGIN_CALL": 7}])
+    write_trips_csv(first, f"{root}/part=1")
+    write_trips_csv(second.select(*reversed(second.columns)).drop("DAY_TYPE"), f"{root}/part=2")
+    back = read_trips_csv(spark, f"{root}/*", schema=TRIPS_SCHEMA).orderBy("src_order").collect()
+    assert back == [*first.collect(), *second.collect()]
+    # Without the order column, rows are numbered by file.
+    for part, rows in ((3, first), (4, second.select(*reversed(second.columns)))):
+        write_trips_csv(rows.drop("src_order"), f"{root}/unordered/{part}")
+    back = read_trips_csv(spark, f"{root}/unordered/*").orderBy("src_order").collect()
+    assert [(r.CALL_TYPE, r.ORIGIN_CALL) for r in back] == [("A", None), ("B", 7)]
+
+
 def test_point_analytics(spark):
     from trailkit.operators import points as P
 

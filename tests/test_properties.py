@@ -62,10 +62,9 @@ T0 = dt.datetime(2013, 7, 1)
 @given(
     intervals=st.lists(st.tuples(st.integers(1, 2), st.integers(0, 50000), st.integers(0, 90000), st.integers(0, 3)), max_size=15),
     times=st.lists(st.tuples(st.integers(1, 2), st.integers(0, 100000)), min_size=1, max_size=30),
-    bucket=st.sampled_from([60, 600, 3600]),
-    blocks=st.sampled_from([1, 3, 48]),
+    fanout=st.sampled_from([8, 24, 64]),
 )
-def test_labelling_matches_brute_force_for_any_block_size(spark, intervals, times, bucket, blocks):
+def test_labelling_matches_brute_force_for_any_block_size(spark, intervals, times, fanout):
     iv = spark.createDataFrame(
         [(taxi, order, T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(seconds=s + d), lab)
          for order, (taxi, s, d, lab) in enumerate(intervals)],
@@ -74,7 +73,7 @@ def test_labelling_matches_brute_force_for_any_block_size(spark, intervals, time
     pts = spark.createDataFrame(
         [(taxi, i, T0 + dt.timedelta(seconds=s)) for i, (taxi, s) in enumerate(times)], "taxi long, k long, time timestamp_ntz"
     )
-    out = label_points(pts, iv, key_cols=["k"], bucket_s=bucket, max_blocks=blocks)
+    out = label_points(pts, iv, key_cols=["k"], fanout=fanout)
     got = {r.k: r.label for r in out.collect()}
     assert len(got) == len(times) == out.count()
     for i, (taxi, s) in enumerate(times):

@@ -9,6 +9,7 @@ from trailkit.operators import audit, dedup, tracks
 from trailkit.plans import cleaning
 from trailkit.plans.trajectories import label_trip_points
 from trailkit.session import work_path
+from trailkit.sources import catalog
 from trailkit.sources.tables import CLEAN_TRIPS_SCHEMA, read_trips
 
 
@@ -131,6 +132,18 @@ def trip_label_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.trip_label_intervals(read_trips(spark, data_dir))
 
 
+def parsed_track_store(spark: SparkSession, data_dir: str, name: str = "parsed_tracks") -> DataFrame:
+    """Parse every track once and keep the trips, without the text, as table ``name``.
+
+    Replaces the table of an earlier run; returns the stored rows.
+    """
+    parsed = tracks.tracks_without_text(read_trips(spark, data_dir))
+    return catalog.replace_table(parsed, name, work_path(spark, "tables", name))
+
+
 def label_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip point labelled by the last containing interval of its taxi."""
-    return label_trip_points(read_trips(spark, data_dir))
+    """Every trip point labelled by the last containing interval of its taxi.
+
+    Renews the parsed track store and works from it.
+    """
+    return label_trip_points(parsed_track_store(spark, data_dir))

@@ -62,6 +62,14 @@ SELECT {TRIP_COLUMNS}, CASE WHEN is_empty OR NOT well_formed THEN CAST([] AS DOU
 FROM trip_verdicts
 """
 
+TRACK_STORE_SQL = f"""
+WITH {TRIP_VERDICTS_CTE}
+SELECT {TRIP_COLUMNS.replace("POLYLINE, ", "")},
+  CASE WHEN is_empty THEN CAST([] AS DOUBLE[][]) WHEN well_formed THEN arr END AS track,
+  CAST(CASE WHEN is_empty THEN 0 WHEN well_formed THEN len(arr) END AS INTEGER) AS num_points
+FROM trip_verdicts
+"""
+
 NON_EMPTY_TRIPS_SQL = f"SELECT {TRIP_COLUMNS} FROM taxi_trips WHERE POLYLINE IS NOT NULL AND POLYLINE <> '[]'"
 NON_EMPTY_TRIPS_REPORT_SQL = (
     "SELECT count(*) AS trips, count(DISTINCT TAXI_ID) AS taxis FROM taxi_trips "

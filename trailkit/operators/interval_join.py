@@ -5,19 +5,12 @@ For each point, the candidates are the intervals of the same taxi with
 last line of a labels file, the latest trip in file order), whatever its
 start or label. No candidate gives label 0, ``unknown``.
 
-Spark has no interval join, and joining on the taxi alone would pair every
-point with every interval of its taxi. Instead both sides get a time-block
-key: an interval is copied into every block it touches, a point goes to its
-one block, and the equi-join runs on ``(taxi, block)`` with the range test as
-a residual condition. A busy taxi is thereby spread over all of its hours.
-
-Block size adapts to interval length so that no interval is copied more than
-``max_blocks`` times: level ``l`` uses blocks of ``bucket_s * fanout**l``
-seconds and each interval takes the smallest level at which it spans at most
-``max_blocks`` blocks. Within one level a point lies in exactly one block, so
-every containing interval is found exactly once. Trip intervals (minutes to a
-few hours) all stay at level 0; long intervals from hand-written label files
-move up a level instead of exploding.
+Pairing points with intervals would grow with the square of a busy taxi's
+traffic. Instead every interval is cut into aligned time blocks: as many as fit
+of the largest size, then smaller ones towards its ends, down to single seconds.
+Of all intervals that use a block, only the winner is kept. A time lies in one
+block of each size, so a point meets at most one row per size, however many
+intervals overlap there.
 """
 
 from __future__ import annotations
@@ -30,57 +23,67 @@ from pyspark.sql import functions as F
 from trailkit.functions.labels import name_of_label
 from trailkit.functions.timefmt import ntz_to_seconds
 
+#: Each block size is this many times the one before; the smallest is a second.
+FANOUT = 64
+#: With a fan-out of 64, the largest block lasts 34 years.
 LEVELS = 6
 
 
-def _level_of(start_s: Column, end_s: Column, bucket_s: int, fanout: int, max_blocks: int) -> Column:
-    expr = F.lit(LEVELS - 1)
-    for level in reversed(range(LEVELS - 1)):
-        size = bucket_s * fanout**level
-        span = F.floor(end_s / size) - F.floor(start_s / size) + 1
-        expr = F.when(span <= max_blocks, F.lit(level)).otherwise(expr)
-    return expr
+def _whole_blocks(level: int, fanout: int) -> tuple[Column, Column]:
+    """First and last block of a level that lies inside the interval; none if first > last."""
+    size = fanout**level
+    return F.ceil(F.col("_s") / size), F.floor((F.col("_e") + 1) / size) - 1
 
 
-def _block_size(level: Column, bucket_s: int, fanout: int) -> Column:
-    return F.lit(bucket_s) * F.pow(F.lit(fanout), level).cast("long")
+def _run(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
 
 
-def prepare_intervals(
-    intervals: DataFrame,
-    taxi_col: str = "taxi",
-    bucket_s: int = 3600,
-    fanout: int = 24,
-    max_blocks: int = 48,
-) -> DataFrame:
-    """Usable intervals with seconds, level and block size.
+def _blocks_of_level(level: int, fanout: int) -> Column:
+    """Blocks of one size that the interval needs: its whole ones outside any larger block it needs."""
+    first, last = _whole_blocks(level, fanout)
+    if level == LEVELS - 1:
+        return _run(first, last)
+    above_first, above_last = _whole_blocks(level + 1, fanout)
+    ends = F.concat(_run(first, above_first * fanout - 1), _run((above_last + 1) * fanout, last))
+    return F.when(above_first <= above_last, ends).otherwise(_run(first, last))
+
+
+def _named(level: int, blocks: Column) -> Column:
+    return F.transform(blocks, lambda b: F.struct(F.lit(level).alias("_level"), b.alias("_block")))
+
+
+def interval_blocks(intervals: DataFrame, taxi_col: str = "taxi", fanout: int = FANOUT) -> DataFrame:
+    """``_taxi, _level, _block`` with the order and label of the interval that wins there.
 
-    Reversed intervals match nothing and are dropped. Intervals equal in
-    taxi, start and end are reduced to the one with the largest order: only
-    it can ever win, and a pile of identical copies never meets the points.
+    One row per taxi, level and block. Reversed intervals match nothing and are dropped.
     """
-    usable = intervals.filter(F.col("start_time") <= F.col("end_time"))
-    best = usable.groupBy(taxi_col, "start_time", "end_time").agg(
-        F.max("label_order").alias("_order"), F.max_by("label", "label_order").alias("_label")
+    seconds = _in_seconds(intervals, taxi_col)
+    blocks = F.flatten(F.array(*[_named(level, _blocks_of_level(level, fanout)) for level in range(LEVELS)]))
+    return (
+        seconds.select("_taxi", "label_order", "label", F.inline(blocks))
+        .groupBy("_taxi", "_level", "_block")
+        .agg(F.max("label_order").alias("_order"), F.max_by("label", "label_order").alias("_label"))
     )
-    s = ntz_to_seconds(F.col("start_time"))
-    e = ntz_to_seconds(F.col("end_time"))
-    out = best.select(
+
+
+def _in_seconds(intervals: DataFrame, taxi_col: str) -> DataFrame:
+    return intervals.where(F.col("start_time") <= F.col("end_time")).select(
         F.col(taxi_col).alias("_taxi"),
-        s.alias("_s"),
-        e.alias("_e"),
-        "_order",
-        "_label",
+        ntz_to_seconds(F.col("start_time")).alias("_s"),
+        ntz_to_seconds(F.col("end_time")).alias("_e"),
+        "label_order",
+        "label",
     )
-    return out.withColumn("_level", _level_of(F.col("_s"), F.col("_e"), bucket_s, fanout, max_blocks))
 
 
-def _blocks(iv: DataFrame, bucket_s: int, fanout: int) -> DataFrame:
-    size = _block_size(F.col("_level"), bucket_s, fanout)
-    return iv.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("_s") / size), F.floor(F.col("_e") / size))).alias("_block"),
-    )
+def _top_level(intervals: DataFrame, taxi_col: str, fanout: int) -> DataFrame:
+    """One row: the level of the largest blocks in use, so that points look no further."""
+    level = F.lit(0)
+    for higher in range(1, LEVELS):
+        first, last = _whole_blocks(higher, fanout)
+        level = F.when(first <= last, F.lit(higher)).otherwise(level)
+    return _in_seconds(intervals, taxi_col).agg(F.coalesce(F.max(level), F.lit(0)).alias("_top"))
 
 
 def label_points(
@@ -89,59 +92,32 @@ def label_points(
     key_cols: Sequence[str],
     taxi_col: str = "taxi",
     time_col: str = "time",
-    bucket_s: int = 3600,
-    fanout: int = 24,
-    max_blocks: int = 48,
+    fanout: int = FANOUT,
 ) -> DataFrame:
     """Add ``label`` and ``label_name`` to every point; one output row per input row.
 
     ``points`` needs ``taxi_col``, ``time_col`` (timestamp_ntz) and the unique
-    point key ``key_cols``. ``intervals`` needs ``taxi_col``, ``start_time``,
+    point key ``key_cols``; pass only columns that are needed, since all of them
+    go through the shuffles. ``intervals`` needs ``taxi_col``, ``start_time``,
     ``end_time``, ``label`` and ``label_order``.
     """
-    iv = prepare_intervals(intervals, taxi_col, bucket_s, fanout, max_blocks)
-    # The set of levels in use is tiny (at most LEVELS values); it decides the plan shape.
-    levels = sorted(r[0] for r in iv.select("_level").distinct().collect())
-    t = ntz_to_seconds(F.col(time_col))
     cols = points.columns
-
-    if levels in ([], [0]):
-        pts = points.withColumn("_t", t).withColumn("_block", F.floor(F.col("_t") / bucket_s))
-        blocks = _blocks(iv, bucket_s, fanout)
-        cond = (
-            (pts[taxi_col] == blocks["_taxi"])
-            & (pts["_block"] == blocks["_block"])
-            & (blocks["_s"] <= pts["_t"])
-            & (pts["_t"] <= blocks["_e"])
-        )
-        joined = pts.join(blocks, cond, "left")
-        # The join output is hash-partitioned by (taxi, block), which also
-        # clusters each point: this aggregate needs no further shuffle. The
-        # point's other columns ride along as grouping keys (one value per
-        # point), which keeps the aggregate hash-based.
-        others = [c for c in cols if c not in key_cols and c != taxi_col]
-        group = [pts[taxi_col], pts["_block"], *[pts[c] for c in key_cols], *[pts[c] for c in others]]
-        best = joined.groupBy(*group).agg(F.max_by(blocks["_label"], blocks["_order"]).alias("_label"))
-    else:
-        candidates = None
-        for level in levels:
-            size = bucket_s * fanout**level
-            pts = points.select(*key_cols, taxi_col, t.alias("_t")).withColumn(
-                "_block", F.floor(F.col("_t") / size)
-            )
-            blocks = _blocks(iv.filter(F.col("_level") == level), bucket_s, fanout)
-            cond = (
-                (pts[taxi_col] == blocks["_taxi"])
-                & (pts["_block"] == blocks["_block"])
-                & (blocks["_s"] <= pts["_t"])
-                & (pts["_t"] <= blocks["_e"])
-            )
-            part = pts.join(blocks, cond, "inner").select(
-                *[pts[c] for c in key_cols], blocks["_order"], blocks["_label"]
-            )
-            candidates = part if candidates is None else candidates.unionByName(part)
-        winners = candidates.groupBy(*key_cols).agg(F.max_by("_label", "_order").alias("_label"))
-        best = points.join(winners, list(key_cols), "left")
-
-    label = F.coalesce(F.col("_label"), F.lit(0))
-    return best.select(*cols, label.alias("label"), name_of_label(label).alias("label_name"))
+    size = F.pow(F.lit(fanout), F.col("_at")).cast("long")
+    lookups = (
+        points.crossJoin(F.broadcast(_top_level(intervals, taxi_col, fanout)))
+        .select(*cols, F.explode(F.sequence(F.lit(0), F.col("_top"))).alias("_at"))
+        .withColumn("_in", F.floor(ntz_to_seconds(F.col(time_col)) / size))
+    )
+    blocks = interval_blocks(intervals, taxi_col, fanout)
+    same = (
+        (lookups[taxi_col] == blocks["_taxi"])
+        & (lookups["_at"] == blocks["_level"])
+        & (lookups["_in"] == blocks["_block"])
+    )
+    # The smallest size keeps its row in any case, so that no point is lost. A point's other columns
+    # have one value each; as grouping keys they keep the aggregate hash-based.
+    met = lookups.join(blocks, same, "left").where(F.col("_order").isNotNull() | (F.col("_at") == 0))
+    keys = [*key_cols, *[c for c in cols if c not in key_cols]]
+    label = F.coalesce(F.max_by("_label", "_order"), F.lit(0))
+    best = met.groupBy(*keys).agg(label.alias("label"))
+    return best.select(*cols, "label", name_of_label(F.col("label")).alias("label_name"))

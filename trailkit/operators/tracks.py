@@ -74,6 +74,21 @@ def parse_polylines(trips: DataFrame, strict: bool = False, text_col: str = "POL
     ).withColumn("num_points", F.size("track"))
 
 
+def tracks_without_text(trips: DataFrame, text_col: str = "POLYLINE") -> DataFrame:
+    """Replace the track text by ``track`` and ``num_points``.
+
+    Empty text gives an empty track and 0; malformed text gives null for both,
+    so the two stay apart without the text.
+    """
+    text, parsed, stripped = F.col(text_col), F.col(_PARSED), F.col(_STRIPPED)
+    empty = F.when(pl.is_empty_text(text), F.array().cast(pl.TRACK_SCHEMA))
+    track = empty.when(pl.is_well_formed(text, parsed, stripped), parsed)
+    kept = [c for c in trips.columns if c != text_col]
+    return with_once(_with_parsed(trips, text_col), track=track).select(
+        *kept, "track", F.when(F.col("track").isNotNull(), F.size("track")).alias("num_points")
+    )
+
+
 def drop_empty_trips(trips: DataFrame, text_col: str = "POLYLINE") -> DataFrame:
     """Drop rows whose track text is null or exactly ``[]``; other spellings stay."""
     c = F.col(text_col)

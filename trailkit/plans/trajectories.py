@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkit.operators.interval_join import label_points
-from trailkit.operators.tracks import intervals_of_tracks, parse_polylines, points_of_tracks
-from trailkit.session import work_path
+from trailkit.operators.tracks import intervals_of_tracks, points_of_tracks
 from trailkit.sources.tree import TreeTables, read_label_files, read_plt_tree, taxi_of_path
 
 POINT_COLUMNS = ["taxi", "time", "lat", "lon", "alt", "label", "label_name", "file_path", "line_no"]
@@ -37,29 +34,15 @@ def taxi_load_report(tree: TreeTables, points: DataFrame) -> DataFrame:
     return found.crossJoin(loaded)
 
 
-def label_trip_points(trips: DataFrame, tz: str = "UTC") -> DataFrame:
+def label_trip_points(tracks: DataFrame, tz: str = "UTC") -> DataFrame:
     """Points of every trip labelled by the trip intervals of the same taxi (later trips win).
 
-    Points and intervals both come from the parsed tracks, so the tracks are
-    parsed once and stored as Parquet under the work folder; the interval
-    side then reads only its small columns.
+    ``tracks`` is a stored table of parsed tracks (see ``tracks_without_text``):
+    points and intervals both read it, the intervals only its small columns.
     """
-    spark = trips.sparkSession
-    call_type = F.col("CALL_TYPE") if "CALL_TYPE" in trips.columns else F.lit(None).cast("string")
-    parsed = parse_polylines(
-        trips.select("src_order", "TRIP_ID", "TAXI_ID", "TIMESTAMP", call_type.alias("CALL_TYPE"), "POLYLINE")
-    ).drop("POLYLINE")
-    path = work_path(spark, "parsed_tracks", uuid.uuid4().hex)
-    parsed.write.parquet(path)
-    stored = spark.read.parquet(path)
-    points = points_of_tracks(stored, tz)
-    intervals = intervals_of_tracks(stored, tz).withColumnRenamed("TAXI_ID", "taxi")
-    labelled = label_points(
-        points.withColumnRenamed("TAXI_ID", "taxi"), intervals, key_cols=["src_order", "seq"], taxi_col="taxi"
-    )
-    return labelled.select(
-        "src_order", "seq", F.col("taxi").alias("TAXI_ID"), "time", "label", "label_name"
-    )
+    points = points_of_tracks(tracks, tz).select("src_order", "seq", "TAXI_ID", "time")
+    intervals = intervals_of_tracks(tracks, tz)
+    return label_points(points, intervals, key_cols=["src_order", "seq"], taxi_col="TAXI_ID")
 
 
 def write_points_snapshot(points: DataFrame, path: str) -> None:

@@ -8,6 +8,8 @@ never depends on schema inference.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +20,7 @@ from trailkit.sources.tables import TRIPS_SCHEMA
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
 
 
-def _cast_text(col: str, dtype: T.DataType) -> F.Column:
-    c = F.col(col)
+def _cast_text(c: F.Column, dtype: T.DataType) -> F.Column:
     if isinstance(dtype, T.BooleanType):
         low = F.lower(c)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
@@ -28,6 +29,16 @@ def _cast_text(col: str, dtype: T.DataType) -> F.Column:
     return c.try_cast(dtype)
 
 
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """``_path, _header``: the first line of every file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("n")).alias("_at"),
+        "value",
+    )
+    return lines.groupBy("_path").agg(F.min_by("value", "_at").alias("_header"))
+
+
 def read_trips_csv(
     spark: SparkSession,
     path: str,
@@ -36,32 +47,44 @@ def read_trips_csv(
 ) -> DataFrame:
     """Read headed CSV files into the declared schema, binding columns by header name.
 
-    Empty fields are null; track text keeps its commas, quotes, line breaks
-    and trailing spaces. When the files carry no ``order_col`` column, one is
+    Each file's own header counts, so files may order their columns differently
+    or lack some. The headers take a pass over the lines of their own. Empty
+    fields are null; track text keeps its commas, quotes, line breaks
+    and trailing spaces. When no file carries an ``order_col`` column, one is
     attached from the file path and the position inside the file, which
     follows file order.
     """
-    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    headers = _headers(spark, path)
+    # One row per way to order the columns, not per file.
+    kinds = {r[0]: next(csv.reader([r[0].lstrip("\ufeff")])) for r in headers.select("_header").distinct().collect()}
+    width = max((len(names) for names in kinds.values()), default=1)
     raw = (
         spark.read.options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("enforceSchema", "false")
-        .schema(text_schema)
+        .schema(T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(width)]))
         .csv(path)
+        .withColumn("_path", F.col("_metadata.file_path"))
     )
-    cols = []
-    for field in schema.fields:
-        if field.name in header:
-            cols.append(_cast_text(field.name, field.dataType).alias(field.name))
-        elif field.name == order_col:
-            cols.append(None)
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    if any(c is None for c in cols):
+    has_order = any(order_col in names for names in kinds.values())
+    if not has_order:
         raw = _attach_file_order(raw, order_col)
-        cols = [c if c is not None else F.col(order_col) for c in cols]
+    if len(kinds) > 1:
+        # One short row per file; the scan itself keeps a list of all files.
+        raw = raw.join(F.broadcast(headers), "_path")
+
+    def field(name: str) -> F.Column:
+        places = {header: names.index(name) for header, names in kinds.items() if name in names}
+        if len(kinds) == 1:
+            return F.col(f"_f{places.popitem()[1]}") if places else F.lit(None).cast("string")
+        return F.coalesce(
+            F.lit(None).cast("string"), *[F.when(F.col("_header") == h, F.col(f"_f{i}")) for h, i in places.items()]
+        )
+
+    cols = [
+        F.col(f.name) if f.name == order_col and not has_order else _cast_text(field(f.name), f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
     return raw.select(*cols)
 
 
@@ -73,14 +96,12 @@ def _attach_file_order(raw: DataFrame, order_col: str) -> DataFrame:
     order, and the file's rank among all files (one row per file) is put in
     the high bits.
     """
-    tagged = raw.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    files = global_row_number(tagged.select("_file").distinct(), [F.col("_file")], out="_file_rank")
-    joined = tagged.join(files, "_file")
+    tagged = raw.withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    files = global_row_number(tagged.select("_path").distinct(), [F.col("_path")], out="_file_rank")
+    joined = tagged.join(files, "_path")
     return joined.withColumn(
         order_col, F.shiftleft(F.col("_file_rank"), 34).bitwiseOR(F.col("_pos"))
-    ).drop("_file", "_pos", "_file_rank")
+    ).drop("_pos", "_file_rank")
 
 
 def write_trips_csv(trips: DataFrame, path: str) -> None:
