@@ -1,10 +1,16 @@
 """Fleet aggregates and length statistics on hand-worked cases."""
 
+import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import track, trips
+from trailkit.functions.geo import track_length_m
+from trailkit.jobs import fleet as fleet_jobs
+from trailkit.jobs import quality as quality_jobs
+from trailkit.jobs import trips as trip_jobs
 from trailkit.operators import fleet, quality
 from trailkit.plans import cleaning
 
@@ -40,13 +46,69 @@ def test_top_call_type_ties_go_to_smallest_and_null_loses(spark):
 
 def test_distance_of_a_one_degree_meridian_step(spark):
     rows = [{"POLYLINE": "[[-8.61,41.0]" + ",[-8.61,41.0]" * 6 + ",[-8.61,41.01]]", "TRIP_ID": 1}]
-    from trailkit.operators.tracks import parse_polylines
-
-    t = parse_polylines(_table(spark, rows).drop("num_points")).withColumn("num_points", F.size("track"))
-    km = fleet.taxi_distance(t).first().total_km
+    clean = cleaning.clean_trips(trips(spark, rows), measures={"distance_m": track_length_m})
+    km = fleet.taxi_distance(cleaning.trip_table(clean, verified=True)).first().total_km
     assert math.isclose(km, 6371.0088 * math.radians(0.01), rel_tol=1e-9)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        fleet_jobs.top_taxis_by_hours,
+        fleet_jobs.top_taxis_by_trips,
+        fleet_jobs.total_points,
+        fleet_jobs.taxi_distance,
+        fleet_jobs.call_type_profile,
+        fleet_jobs.trips_near_city_hall,
+        trip_jobs.duplicate_id_classes,
+        trip_jobs.trip_id_audit,
+    ],
+)
+def test_no_track_text_is_shuffled(spark, sf_dir, job):
+    plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan()
+    joins = [plan]
+    while joins:
+        node = joins.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        joins += children
+        if node.nodeName() in ("Join", "Aggregate", "Window"):
+            for child in children:
+                names = [child.output().apply(i) for i in range(child.output().size())]
+                # A digest of the text may keep its name; it is binary.
+                text = [a for a in names if a.name() == "POLYLINE" and a.dataType().typeName() == "string"]
+                assert not text or node.nodeName() == "Aggregate" and "sha2" in node.toString()
+
+
+def test_fleet_report_keeps_the_order_of_its_lists(spark, sf_dir):
+    rows = fleet_jobs.fleet_report(spark, sf_dir).collect()
+    lists = {s: [json.loads(r.result) for r in sorted(rows, key=lambda r: r.row_no) if r.statement == s] for s in range(1, 10)}
+    top = fleet_jobs.top_taxis_by_trips(spark, sf_dir).orderBy("rank").collect()
+    assert [(r["TAXI_ID"], r["trip_count"]) for r in lists[3]] == [(r.TAXI_ID, r.trip_count) for r in top]
+    hours = fleet_jobs.top_taxis_by_hours(spark, sf_dir).orderBy("rank").collect()
+    assert [r["TAXI_ID"] for r in lists[9]] == [r.TAXI_ID for r in hours]
+    assert sorted(r.row_no for r in rows if r.statement == 9) == list(range(1, len(hours) + 1))
+    counts = fleet_jobs.fleet_counts(spark, sf_dir).first()
+    assert lists[1] == [{"Taxis": counts.Taxis, "Trips": counts.Trips}]
+
+
+def test_approximate_counts_are_close(spark, sf_dir):
+    raw = spark.read.parquet(f"{sf_dir}/taxi_trips.parquet")
+    exact = raw.agg(F.count_distinct("TAXI_ID"), F.count_distinct("TRIP_ID"), F.count(F.lit(1))).first()
+    got = quality_jobs.approx_fleet_counts(spark, sf_dir).first()
+    assert abs(got.taxis - exact[0]) <= 0.02 * exact[0] and abs(got.trips - exact[1]) <= 0.02 * exact[1]
+    assert got.rows == exact[2]
+
+
+def test_quality_profile_holds_the_single_reports(spark, sf_dir):
+    rows = quality_jobs.trip_quality_profile(spark, sf_dir).collect()
+    got = {(r["section"], r["item"]): json.loads(r["value"]) for r in rows}
+    audit = trip_jobs.trip_id_audit(spark, sf_dir).first().asDict()
+    assert got["duplicates", "trip_ids"] == audit
+    stats = quality_jobs.length_stats(spark, sf_dir).first()
+    assert got["length_stats", "all"]["n"] == stats.n and got["length_stats", "all"]["median"] == stats.median
+    assert sum(v["trips"] for (section, _), v in got.items() if section == "verdicts") == audit["trips"]
+
+
 def _lengths(spark, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "src_order long, num_points int")
 

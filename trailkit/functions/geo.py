@@ -93,3 +93,8 @@ def min_distance_to_m(track: Column, lon: float, lat: float) -> Column:
         track, lambda f: haversine_m(F.get(f, 0), F.get(f, 1), F.lit(lon), F.lit(lat))
     )
     return F.array_min(dists)
+
+
+def cell(degrees: Column, digits: int) -> Column:
+    """Grid cell of a coordinate: its decimal digits as written, cut ``digits`` after the point, rounded down."""
+    return F.floor(degrees.cast("decimal(25,15)") * F.lit(10**digits)).cast("int")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailkit.functions.geo import CITY_HALL_LAT, CITY_HALL_LON, min_distance_to_m, track_length_m
 from trailkit.operators import fleet
 from trailkit.plans import cleaning
 from trailkit.plans.fleet_report import FLEET_STATEMENTS, TRIP_TABLE
@@ -66,26 +70,34 @@ def top_call_type_per_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.top_call_type_per_taxi(trip_table(spark, data_dir))
 
 
-def _table_with_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    from trailkit.operators.tracks import parse_polylines, trip_durations
-
-    clean = cleaning.clean_trips(read_trips(spark, data_dir))
-    return trip_durations(parse_polylines(clean, strict=True), points_col="num_points")
+def _measured_trips(spark: SparkSession, data_dir: str, **measures: Callable[[Column], Column]) -> DataFrame:
+    """The trip table with further columns computed from each track."""
+    return cleaning.trip_table(cleaning.clean_trips(read_trips(spark, data_dir), measures=measures), verified=True)
 
 
 def call_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per call type: trips, mean duration and distance, start-hour shares."""
-    return fleet.call_type_profile(_table_with_track(spark, data_dir))
+    return fleet.call_type_profile(_measured_trips(spark, data_dir, distance_m=track_length_m))
 
 
 def taxi_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per taxi: trips, hours and kilometres driven."""
-    return fleet.taxi_distance(_table_with_track(spark, data_dir))
+    return fleet.taxi_distance(_measured_trips(spark, data_dir, distance_m=track_length_m))
 
 
 def trips_near_city_hall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips passing within 100 m of the city hall."""
-    return fleet.trips_near_point(_table_with_track(spark, data_dir))
+
+    def closest(track: Column) -> Column:
+        return min_distance_to_m(track, CITY_HALL_LON, CITY_HALL_LAT)
+
+    return fleet.trips_within(_measured_trips(spark, data_dir, min_distance_m=closest))
+
+
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips between every two zones of the city."""
+    ends = {"first_fix": lambda track: F.get(track, 0), "last_fix": lambda track: F.try_element_at(track, F.lit(-1))}
+    return fleet.trip_flows(_measured_trips(spark, data_dir, **ends))
 
 
 def fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:

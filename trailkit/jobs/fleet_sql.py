@@ -82,3 +82,15 @@ fix_dist AS (
 )
 SELECT src_order, TRIP_ID, TAXI_ID, min(d) AS min_distance_m FROM fix_dist
 GROUP BY ALL HAVING min(d) <= 100"""
+
+TRIP_FLOWS_SQL = f"""
+WITH {CLEAN_TRIPS_CTE}, ends AS (
+  SELECT TAXI_ID, TRIP_DURATION, arr[1] AS a, arr[-1] AS b FROM clean_trips
+)
+SELECT CAST(floor(CAST(a[2] AS VARCHAR)::DECIMAL(25,15) * 100) AS INTEGER) AS from_lat,
+  CAST(floor(CAST(a[1] AS VARCHAR)::DECIMAL(25,15) * 100) AS INTEGER) AS from_lon,
+  CAST(floor(CAST(b[2] AS VARCHAR)::DECIMAL(25,15) * 100) AS INTEGER) AS to_lat,
+  CAST(floor(CAST(b[1] AS VARCHAR)::DECIMAL(25,15) * 100) AS INTEGER) AS to_lon,
+  count(*) AS trips, count(DISTINCT TAXI_ID) AS taxis, median(TRIP_DURATION) AS median_duration_s
+FROM ends GROUP BY ALL
+"""

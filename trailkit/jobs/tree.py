@@ -87,6 +87,11 @@ def hourly_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return pts.hourly_label_share(load_trajectories(spark, data_dir))
 
 
+def point_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All labelled points of the tree, counted per small map cell."""
+    return pts.point_density_map(load_trajectories(spark, data_dir))
+
+
 def first_days_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return pts.first_days_tracks(load_trajectories(spark, data_dir))
 

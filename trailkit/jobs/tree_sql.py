@@ -155,3 +155,9 @@ heads AS (
 SELECT p.taxi, p.plt_files, p.labels_bytes, r.file_rank, r.file_path, r.size_bytes, r.size_bytes = 0 AS is_empty,
   CASE WHEN r.file_path IS NOT NULL THEN coalesce(h.head, []) END AS head
 FROM per_taxi p LEFT JOIN ranked r USING (taxi) LEFT JOIN heads h USING (file_path)"""
+
+POINT_DENSITY_SQL = f"""WITH {TREE_POINTS_CTE}
+SELECT CAST(floor(CAST(lat AS VARCHAR)::DECIMAL(25,15) * 1000) AS INTEGER) AS lat_cell,
+  CAST(floor(CAST(lon AS VARCHAR)::DECIMAL(25,15) * 1000) AS INTEGER) AS lon_cell,
+  label_name, count(*) AS points, count(DISTINCT taxi) AS taxis
+FROM points GROUP BY ALL"""

@@ -2,6 +2,7 @@
 
 "Payload" is every column except the trip id and the helper columns
 (``src_order``, ``arrived_at``); nulls equal nulls and text compares exactly.
+Track texts are compared by their SHA-256 digests, so no text is ever shuffled.
 All audits start from hash aggregates with map-side combining, so a payload
 repeated millions of times is reduced before it is shuffled.
 """
@@ -21,6 +22,13 @@ def payload_columns(trips: DataFrame, id_col: str = _ID) -> list[str]:
     return [c for c in trips.columns if c not in (id_col, _ORDER, "arrived_at")]
 
 
+def _with_digests(trips: DataFrame, text_col: str = "POLYLINE") -> DataFrame:
+    """The track text replaced by its 32-byte digest; null stays null."""
+    if text_col not in trips.columns:
+        return trips
+    return trips.withColumn(text_col, F.unhex(F.sha2(F.col(text_col), 256)))
+
+
 def duplicate_id_counts(trips: DataFrame, id_col: str = _ID) -> DataFrame:
     """Ids occurring more than once with their row counts, ranked most frequent first.
 
@@ -32,8 +40,8 @@ def duplicate_id_counts(trips: DataFrame, id_col: str = _ID) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), id_col, "rows")
 
 
-def _payload_groups(trips: DataFrame, id_col: str) -> DataFrame:
-    """One row per (id, payload) with its copies, for ids with more than one row."""
+def _payload_groups(trips: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Copies of each (id, payload), and totals of the ids with more than one row."""
     payload = payload_columns(trips, id_col)
     per_payload = trips.groupBy(id_col, *payload).agg(F.count(F.lit(1)).alias("payload_copies"))
     per_id = per_payload.groupBy(id_col).agg(
@@ -50,7 +58,7 @@ def duplicate_id_classes(trips: DataFrame, id_col: str = _ID) -> DataFrame:
     identical: one payload; mixed: several payloads, one of them repeated;
     all_distinct: every payload occurs once.
     """
-    _, per_id = _payload_groups(trips, id_col)
+    _, per_id = _payload_groups(_with_digests(trips), id_col)
     cls = (
         F.when(F.col("payloads") == 1, F.lit("identical"))
         .when(F.col("max_copies") > 1, F.lit("mixed"))
@@ -70,6 +78,7 @@ def duplicate_group_rows(trips: DataFrame, id_col: str = _ID) -> DataFrame:
     ``repeated`` flags every copy of a payload that occurs more than once
     within the id, the first copy included.
     """
+    trips = _with_digests(trips)
     payload = payload_columns(trips, id_col)
     per_payload, per_id = _payload_groups(trips, id_col)
     groups = per_payload.join(per_id.select(id_col, "id_rows"), id_col)
@@ -90,6 +99,7 @@ def duplicate_payload_rows(trips: DataFrame, id_col: str = _ID) -> DataFrame:
 
     ``first_src_order`` is the first appearance; first copies are not listed.
     """
+    trips = _with_digests(trips)
     payload = payload_columns(trips, id_col)
     firsts = (
         trips.groupBy(*payload)

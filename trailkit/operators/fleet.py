@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkit.functions.geo import CITY_HALL_LAT, CITY_HALL_LON, min_distance_to_m, track_length_m
+from trailkit.functions.geo import cell
 from trailkit.functions.timefmt import utc_hour
 from trailkit.operators.ranking import global_row_number, top_k
-from trailkit.operators.tracks import parse_polylines
 
 
 def fleet_counts(trips: DataFrame) -> DataFrame:
@@ -93,43 +92,49 @@ def top_call_type_per_taxi(trips: DataFrame) -> DataFrame:
     )
 
 
-def _with_track(trips: DataFrame) -> DataFrame:
-    if "track" in trips.columns:
-        return trips
-    return parse_polylines(trips.drop("num_points"))
-
-
 def call_type_profile(trips: DataFrame) -> DataFrame:
-    """Per call type: trips, mean duration, mean haversine distance and disjoint start-hour shares."""
+    """Per call type: trips, mean duration, mean ``distance_m`` and disjoint start-hour shares."""
     band = F.floor(utc_hour(F.col("TIMESTAMP")) / 6)
-    t = _with_track(trips).select(
-        "CALL_TYPE", "trip_duration_s", track_length_m(F.col("track")).alias("_dist"), band.alias("_band")
-    )
+    t = trips.select("CALL_TYPE", "trip_duration_s", "distance_m", band.alias("_band"))
     n = F.count(F.lit(1))
     return t.groupBy("CALL_TYPE").agg(
         n.alias("trips"),
         F.avg("trip_duration_s").alias("mean_duration_s"),
-        F.avg("_dist").alias("mean_distance_m"),
+        F.avg("distance_m").alias("mean_distance_m"),
         *[(100.0 * F.count_if(F.col("_band") == b) / n).alias(name)
           for b, name in enumerate(["share_00_06", "share_06_12", "share_12_18", "share_18_24"])],
     )
 
 
 def taxi_distance(trips: DataFrame) -> DataFrame:
-    """Per taxi: trips, hours driven and kilometres over consecutive fixes of each trip."""
-    t = _with_track(trips).select("TAXI_ID", "trip_duration_s", track_length_m(F.col("track")).alias("_dist"))
-    return t.groupBy("TAXI_ID").agg(
+    """Per taxi: trips, hours driven and kilometres, from each trip's ``distance_m``."""
+    return trips.groupBy("TAXI_ID").agg(
         F.count(F.lit(1)).alias("trips"),
         (F.sum("trip_duration_s") / 3600.0).alias("Total_hours"),
-        (F.sum("_dist") / 1000.0).alias("total_km"),
+        (F.sum("distance_m") / 1000.0).alias("total_km"),
     )
 
 
-def trips_near_point(
-    trips: DataFrame, lon: float = CITY_HALL_LON, lat: float = CITY_HALL_LAT, radius_m: float = 100.0
-) -> DataFrame:
-    """Trips with a fix within ``radius_m`` of a point (default: the city hall), with the closest distance."""
-    t = _with_track(trips).select(
-        "src_order", "TRIP_ID", "TAXI_ID", min_distance_to_m(F.col("track"), lon, lat).alias("min_distance_m")
+def trips_within(trips: DataFrame, radius_m: float = 100.0) -> DataFrame:
+    """Trips whose closest fix to a point, ``min_distance_m``, lies within ``radius_m``."""
+    near = trips.select("src_order", "TRIP_ID", "TAXI_ID", "min_distance_m")
+    return near.filter(F.col("min_distance_m") <= radius_m)
+
+
+def trip_flows(trips: DataFrame) -> DataFrame:
+    """Trips, taxis and median duration for every pair of start and end zone.
+
+    ``trips`` has the first and last fix, ``[lon, lat, ...]``, as ``first_fix`` and
+    ``last_fix``. Zones are squares of 0.01 degree, named by the coordinates times
+    100, rounded down. Durations are multiples of 15 seconds, so the exact median keeps few values a pair.
+    """
+    return trips.groupBy(
+        cell(F.get("first_fix", 1), 2).alias("from_lat"),
+        cell(F.get("first_fix", 0), 2).alias("from_lon"),
+        cell(F.get("last_fix", 1), 2).alias("to_lat"),
+        cell(F.get("last_fix", 0), 2).alias("to_lon"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_distinct("TAXI_ID").alias("taxis"),
+        F.percentile("TRIP_DURATION", F.lit(0.5)).alias("median_duration_s"),
     )
-    return t.filter(F.col("min_distance_m") <= radius_m)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailkit.functions.geo import cell
 from trailkit.functions.labels import LABEL_ORDER
 from trailkit.functions.timefmt import ntz_to_seconds
 from trailkit.operators.quality import summary_from_frequencies
@@ -84,6 +85,16 @@ def hourly_label_share(points: DataFrame) -> DataFrame:
     )
 
 
+def point_density_map(points: DataFrame) -> DataFrame:
+    """Points and taxis per label in every square of 0.001 degree that has any.
+
+    Squares are named by the coordinates times 1000, rounded down.
+    """
+    return points.groupBy(
+        cell(F.col("lat"), 3).alias("lat_cell"), cell(F.col("lon"), 3).alias("lon_cell"), "label_name"
+    ).agg(F.count(F.lit(1)).alias("points"), F.count_distinct("taxi").alias("taxis"))
+
+
 def first_days_tracks(points: DataFrame, days: int = 5, taxi: int | None = None) -> DataFrame:
     """Each taxi's points on its first ``days`` distinct calendar dates (optionally one taxi)."""
     if taxi is not None:

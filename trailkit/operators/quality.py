@@ -226,7 +226,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     """Two presets: ``all`` lengths in 100 bins and ``upto200`` (lengths <= 200) in 50 bins."""
     freq = length_frequencies(lengths)
     all_bins = histogram_from_frequencies(freq, 100).withColumn("preset", F.lit("all"))
-    short = histogram_from_frequencies(freq.filter(F.col("v") <= 200), 50).withColumn("preset", F.lit("upto200"))
+    # A filter on the length alone would move below the count, and every track would be parsed again.
+    short = freq.filter(F.when(F.col("v") <= 200, F.col("c")).isNotNull())
+    short = histogram_from_frequencies(short, 50).withColumn("preset", F.lit("upto200"))
     return all_bins.unionByName(short).select("preset", "bin", "bin_lo", "bin_hi", "count")
 
 

@@ -12,12 +12,15 @@ Plan shape (one parse of each track, one shuffle of the track text):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkit.functions import polyline as pl
 from trailkit.functions.timefmt import SAMPLE_PERIOD_S
 from trailkit.operators.dedup import REKEY_OFFSET, dedup_key_columns
+from trailkit.operators.once import with_once
 from trailkit.operators.ranking import rank_within_groups
 from trailkit.operators.tracks import classify_trips, parse_polylines, trip_durations
 
@@ -41,12 +44,14 @@ def clean_trips(
     rekey: bool = True,
     min_points: int = pl.MIN_POINTS,
     max_points: int = pl.MAX_POINTS,
+    measures: dict[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Clean raw trips; output the raw columns without ``MISSING_DATA`` plus ``TRIP_DURATION`` and ``END_TIME``.
 
     ``MISSING_DATA`` is not consulted for validity but still takes part in
     the duplicate comparison. With ``rekey=False`` repeated ids are kept as
-    they are.
+    they are. ``measures`` adds columns computed from the parsed track, such as
+    its length in metres; a query that needs only these shuffles no track text.
     """
     if limit is not None:
         raw = first_n_trips(raw, limit)
@@ -57,7 +62,12 @@ def clean_trips(
         .select(*keys, ORDER)
     )
     wide_cols = [c for c in raw.columns if c not in keys and c != ORDER]
-    return clean_valid_rows(valid, raw.select(ORDER, *wide_cols), raw.columns, rekey)
+    wide = raw.select(ORDER, *wide_cols)
+    if measures:
+        track = F.col("track")
+        wide = with_once(parse_polylines(wide), **{name: of(track) for name, of in measures.items()})
+        wide = wide.drop("track", "num_points")
+    return clean_valid_rows(valid, wide, [*raw.columns, *(measures or {})], rekey)
 
 
 def clean_valid_rows(valid: DataFrame, wide: DataFrame, columns: list[str], rekey: bool = True) -> DataFrame:
@@ -70,9 +80,10 @@ def clean_valid_rows(valid: DataFrame, wide: DataFrame, columns: list[str], reke
 
     Fixes are counted before the join (a bracket count, right for every
     survivor because its track is well formed), so a query that needs only
-    counts and durations never shuffles track text. They do not come from the aggregate: an aggregate with only grouping keys and the minimum
-    order is the same in every branch of the re-keying plan, so Spark reuses
-    its shuffle and the tracks are validated once.
+    counts and durations never shuffles track text. They do not come from the
+    aggregate: one with only grouping keys and the minimum order is the same in
+    every branch of the re-keying plan, so Spark reuses its shuffle and the
+    tracks are validated once.
     """
     keys = [c for c in valid.columns if c not in (ORDER, "point_count")]
     first = valid.groupBy(*keys).agg(F.min(ORDER).alias(ORDER))

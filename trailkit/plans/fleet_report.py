@@ -30,13 +30,18 @@ FLEET_STATEMENTS = [
 
 
 def tidy_results(results: list[DataFrame]) -> DataFrame:
-    """Stack statement results as ``statement, row_no, result`` (each row as JSON text)."""
+    """Stack statement results as ``statement, row_no, result`` (each row as JSON text).
+
+    ``row_no`` rises in the order of the result, from 1 without gaps where the
+    statement sorts and limits its rows.
+    """
     parts = []
     for i, df in enumerate(results, start=1):
         cols = df.columns
         parts.append(
             df.select(
                 F.lit(i).alias("statement"),
+                (F.monotonically_increasing_id() + 1).alias("row_no"),
                 F.to_json(F.struct(*[F.col(c) for c in cols])).alias("result"),
             )
         )
