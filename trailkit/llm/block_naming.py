@@ -108,7 +108,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = named.groupBy("name").agg(
         F.max(F.struct(F.col(id_col).alias("id"), "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
     )
-    return named.join(groups, "name").select(
+    # Stored, so that Spark can split the rows of a hot group in the join.
+    return named.join(stored(groups, "copy-groups"), "name").select(
         id_col,
         F.col("keep.id").alias("keep_id"),
         "group_size",

@@ -230,7 +230,9 @@ def near_duplicates(
     )
     rows = stored(rows.drop("set_key"), "linked-rows")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
-    return rows.join(rows.groupBy("component").agg(first.alias("first")), "component").select(
+    # Stored, so that Spark can split the rows of a hot component in the join.
+    firsts = stored(rows.groupBy("component").agg(first.alias("first")), "first-rows")
+    return rows.join(firsts, "component").select(
         F.col("id").alias(id_col),
         "n_shingles",
         F.col("first.id").alias("component_id"),
