@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trailkit.llm.block_naming import exact_copies
 from trailkit.llm.common import drop_rows
 from trailkit.llm.near_duplicates import near_duplicates
-from trailkit.llm.repeated_passages import remove_repeats
+from trailkit.llm.repeated_passages import _repeating_pieces, remove_repeats
 from trailkit.llm.suffix_order import previous_smaller
 
 
@@ -85,6 +85,16 @@ def test_repeats_equal_brute_force(spark, keep_first, most_pieces):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_passage_shared_by_many_texts_crowds_no_key(spark):
+    rng = random.Random(8)
+    own = ["".join(rng.choices("abcdefgh", k=60)) for _ in range(121)]
+    texts = [(i, 0, 0, (own[2 * i] + own[120] + own[2 * i + 1]).encode()) for i in range(60)]
+    filed = _repeating_pieces(spark.createDataFrame(texts, "id long, a long, b long, text binary"), 40, 5)
+    assert filed.groupBy("id").count().count() == 60
+    different = filed.select("key", "print", "n").distinct().groupBy("key").count()
+    assert different.agg(F.max("count")).first()[0] <= 5
+
+
 def test_previous_smaller():
     import numpy as np
 

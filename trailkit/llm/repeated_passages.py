@@ -22,8 +22,10 @@ from trailkit.llm.suffix_order import repeated_starts
 LENGTH = 400
 #: Bytes hashed or put in suffix order at once.
 PART_BYTES = 1 << 20
-#: Pieces under one hash; above this they are filed under a further hash as well.
+#: Different pieces under one hash; above this their strings are filed by longer parts of them.
 MOST_PIECES = 2000
+#: How often strings can be filed anew; the last time by all their bytes.
+REFILINGS = 3
 _PLACE = np.uint64((1 << 21) - 1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -67,20 +69,28 @@ def pieces(data: np.ndarray, length: int, crowded: np.ndarray) -> Iterator[tuple
     """``start, n, key, print`` of each piece: arrays, a part of the text at a time.
 
     A piece holds ``n`` starts of ``length`` bytes each, whose smallest hash
-    stands at one place. ``crowded`` lists keys whose strings get a new key from another hash.
+    stands at one place. Strings whose key is in ``crowded`` get a new one from the hashes of
+    longer parts. Next to a passage that many texts share, these reach out of it sooner. At last
+    a string is filed by itself, so that only equal ones are left under a key.
     """
-    short = length // 4
+    width = length - length // 4 + 1
     for at in range(0, len(data) - length + 1, PART_BYTES):
         part = data[at : at + PART_BYTES + length - 1]
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _UP[: len(part)], out=sums[1:])
-        hashes = (sums[short:] - sums[:-short]) * _DOWN[: len(part) - short + 1]
-        keys, new = _anchors(hashes, 0, length - short + 1)
-        for seed in range(1, 5) if len(crowded) else ():
+
+        def filed(seed: int) -> tuple[np.ndarray, np.ndarray]:
+            choices = round(width ** (1 - seed / REFILINGS))
+            inner = length - choices + 1
+            hashes = (sums[inner:] - sums[:-inner]) * _DOWN[: len(part) - inner + 1]
+            return _anchors(hashes, seed, choices)
+
+        keys, new = filed(0)
+        for seed in range(1, REFILINGS + 1) if len(crowded) else ():
             again = np.isin(keys, crowded)
             if not again.any():
                 break
-            more, cut = _anchors(hashes, seed, length - short + 1)
+            more, cut = filed(seed)
             keys = np.where(again, _mixed(keys + more, seed), keys)
             new |= cut & again
             new[1:] |= again[1:] != again[:-1]
@@ -166,9 +176,9 @@ def _ordered(length: int):
 
 
 def _repeating_pieces(texts: DataFrame, length: int, most_pieces: int) -> DataFrame:
-    """All pieces whose key occurs more than once, at most ``most_pieces`` different ones under a key if possible."""
+    """All pieces whose key occurs more than once, at most ``most_pieces`` different ones under a key."""
     crowded = np.zeros(0, np.uint64)
-    for _ in range(4):
+    while True:
         filed = stored(texts.mapInPandas(_file(length, crowded), _PIECE), "pieces")
         shared = filed.groupBy("key").count().where("count > 1").select("key")
         filed = stored(filed.join(shared, "key", "left_semi"), "repeating-pieces")
@@ -176,9 +186,8 @@ def _repeating_pieces(texts: DataFrame, length: int, most_pieces: int) -> DataFr
         full = filed.select("key", "print", "n").distinct().groupBy("key").count().where(F.col("count") > most_pieces)
         more = np.array([r.key for r in full.select("key").collect()], np.int64).view(np.uint64)
         if not len(np.setdiff1d(more, crowded)):
-            break
+            return filed
         crowded = np.union1d(crowded, more)
-    return filed
 
 
 def _repeats(texts: DataFrame, length: int, keep_first: bool, most_pieces: int) -> DataFrame:
