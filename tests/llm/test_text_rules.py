@@ -52,6 +52,15 @@ def test_personal_data_learned_from_context(spark):
     assert (got[40], got[41]) == ("phone:18:26", "")
 
 
+def test_unseen_items_do_not_speak_against_their_context(spark):
+    texts = [f"call me at 555-{2000 + i} now" for i in range(30)] + ["a room for 555-3000 now"]
+    texts += [f"call me at +1 (555) 555-{1000 + i} now" for i in range(60)]
+    texts += [f"a room for +1 (555) 556-{1000 + i} now" for i in range(60)] + ["a room for two now"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.s for r in find_personal_data(docs).withColumn("s", written_spans(F.col("spans"))).collect()}
+    assert [got[i] for i in range(31)] == ["phone:11:19"] * 30 + [""]
+
+
 def test_cascade_is_exact_although_its_filters_are_not(spark):
     universe = spark.range(20_000).select(F.col("id").cast("string").alias("key"))
     listed = universe.where("key % 7 = 0")

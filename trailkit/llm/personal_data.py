@@ -3,8 +3,9 @@
 Emails, IP addresses, card and phone numbers of a checked shape are the base.
 They seed a search for the same kinds in looser shapes: the words before known
 items become patterns, patterns and items form a graph, and Spark scores both
-sides in turn. A pattern is trusted as far as it stands before known items; an
-unknown item as far as trusted patterns stand before it.
+sides in turn. A pattern is trusted as far as it stands before known items and not
+before anything else, such as ordinary words; an unknown item as far as trusted
+patterns stand before it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailkit.llm.common import ascii_lower, stored
+from trailkit.llm.common import ascii_lower, broadcast_if_small, stored
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ KINDS = [
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"(?<![\w+.-])\(?[0-9]{2,5}[) ./-]{1,2}[0-9]{2,5}(?:[ ./-]?[0-9]{2,5}){0,3}(?![\w-])"),
 ]
 CONTEXT_CHARS = 60
+BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 ROUNDS = 3
 #: A trusted pattern stands before at least this many different known items.
 MIN_SUPPORT = 20
@@ -104,29 +106,60 @@ def _apart_from(others: DataFrame, known: DataFrame) -> DataFrame:
     return both.where((F.col("new") == 1) & free).drop("new", "before_end", "next_known")
 
 
-def learned_items(known: DataFrame, unknown: DataFrame, rounds: int = ROUNDS, support: int = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def _places(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, places``: how often each of the patterns, one or two words long, stands in the texts."""
+    # Behind an explode of one row, each text is split once.
+    words = texts.select(F.explode(F.array(F.split(ascii_lower(F.col("text")), BETWEEN_WORDS))).alias("words"))
+    shifted = F.concat(F.array(F.lit("")), "words")
+    words = words.select(F.explode(F.arrays_zip(F.col("words").alias("word"), shifted.alias("previous"))).alias("w")).select("w.*")
+    found = words.select(F.explode(F.array("word", F.concat("previous", F.lit(" "), "word"))).alias("pattern"))
+    return found.join(broadcast_if_small(patterns), "pattern").groupBy("pattern").agg(F.count(F.lit(1)).alias("places"))
+
+
+def learned_items(
+    known: DataFrame,
+    unknown: DataFrame,
+    texts: DataFrame,
+    rounds: int = ROUNDS,
+    support: int = MIN_SUPPORT,
+    confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """The rows of ``unknown`` that learned patterns confirm.
 
     A pattern is the last word, or the last two, before an item, of the item's
-    kind. Its confidence is the mean score of the different items it stands
-    before, known ones scoring 1; an unknown item scores as its best pattern
-    with enough known items. Each round lets confirmed items support patterns.
+    kind. Its confidence is the mean score over the places in ``texts`` where it
+    stands before a confirmed item, known ones scoring 1, or before anything that
+    is no possible item of the kind, scoring 0. Items not confirmed so far count
+    neither way, but for full card numbers that fail their check. An unknown item
+    scores as its best pattern with enough confirmed items. Each round lets
+    confirmed items support patterns.
     """
-    words = F.filter(F.split(ascii_lower(F.col("before")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.filter(F.split(ascii_lower(F.col("before")), BETWEEN_WORDS), lambda w: w != "")
     patterns = F.array_distinct(F.transform(F.array(F.lit(1), F.lit(2)), lambda n: F.array_join(F.slice(words, -F.least(n, F.size(words)), n), " ")))
     patterns = F.when(F.size(words) > 0, patterns)
 
     def edges(items: DataFrame, score: float) -> DataFrame:
-        return items.select("kind", "item", F.explode(patterns).alias("pattern")).distinct().withColumn("seed", F.lit(score))
+        return items.select("kind", "item", F.explode(patterns).alias("pattern"), F.lit(score).alias("seed"))
 
-    unknown = unknown.select("*", F.explode_outer(patterns).alias("pattern"))
-    graph = stored(edges(known, 1.0).unionByName(edges(unknown.drop("pattern"), 0.0)), "pattern-graph")
-    scores = graph.select("kind", "item", F.col("seed").alias("score")).distinct()
+    graph = edges(known, 1.0).unionByName(edges(unknown, 0.0)).groupBy("kind", "item", "pattern")
+    graph = stored(graph.agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "pattern-graph")
+    failed = (F.col("kind") == "card") & ~F.col("item").rlike("[Xx*]") & ~_valid(F.col("kind"), F.col("item"))
+    possible = graph.groupBy("kind", "pattern").agg(
+        F.sum(F.when(failed, 0).otherwise(F.col("n"))).alias("possible"), F.count(F.lit(1)).alias("items")
+    )
+    possible = stored(possible.where(F.col("items") >= support), "possible-patterns")
+    places = _places(texts, stored(possible.select("pattern").distinct(), "wanted-patterns"))
+    others = F.greatest(F.coalesce("places", F.lit(0)) - F.col("possible"), F.lit(0)).alias("others")
+    others = stored(possible.join(places, "pattern", "left").select("kind", "pattern", others), "weighed-patterns")
+    graph = stored(graph.join(others, ["kind", "pattern"]), "weighed-graph")
+
+    scores = graph.groupBy("kind", "item").agg(F.max("seed").alias("score"))
     for _ in range(rounds):
         trusted = (
-            graph.join(scores, ["kind", "item"])
-            .groupBy("kind", "pattern")
-            .agg(F.avg("score").alias("confidence"), F.sum((F.col("score") >= confidence).cast("int")).alias("support"))
+            graph.join(scores.where(F.col("score") >= confidence), ["kind", "item"])
+            .groupBy("kind", "pattern", "others")
+            .agg(F.sum(F.col("n") * F.col("score")).alias("sum"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("support"))
+            .select("kind", "pattern", "support", (F.col("sum") / (F.col("n") + F.col("others"))).alias("confidence"))
             .where((F.col("support") >= support) & (F.col("confidence") >= confidence))
         )
         trusted = stored(trusted, "trusted-patterns")
@@ -135,6 +168,7 @@ def learned_items(known: DataFrame, unknown: DataFrame, rounds: int = ROUNDS, su
             .groupBy("kind", "item")
             .agg(F.greatest(F.max("seed"), F.coalesce(F.max("confidence"), F.lit(0.0))).alias("score"))
         )
+    unknown = unknown.select("*", F.explode(patterns).alias("pattern"))
     found = unknown.join(trusted.select("kind", "pattern"), ["kind", "pattern"], "left_semi")
     return found.drop("pattern").distinct()
 
@@ -166,7 +200,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "text-matches",
     )
     base = stored(_items(rows, "base").where(_valid(F.col("kind"), F.col("item"))), "known-items")
-    more = learned_items(base, stored(_apart_from(_items(rows, "loose"), base), "possible-items"))
+    more = learned_items(base, stored(_apart_from(_items(rows, "loose"), base), "possible-items"), docs.select(text.alias("text")))
 
     number = F.array_position(F.array(*(F.lit(k.name) for k in KINDS)), F.col("kind")).cast("int")
     span = F.struct("start", number.alias("kind_no"), "kind", "end")
