@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from trailkit.llm import queries
-from trailkit.llm.personal_data import find_personal_data, written_spans
+from trailkit.llm.personal_data import _best_apart, find_personal_data, written_spans
 from trailkit.llm.phrase_index import contamination
 from trailkit.llm.quality_classifier import score_quality
 from trailkit.llm.url_rules import cascade, is_listed, judge_urls
@@ -61,6 +61,24 @@ def test_unseen_items_do_not_speak_against_their_context(spark):
     assert [got[i] for i in range(31)] == ["phone:11:19"] * 30 + [""]
 
 
+def test_masked_card_that_also_looks_like_a_phone_number(spark):
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    # Made-up numbers that pass the check.
+    cards = [f"4111 1111 1111 {n}" for n in range(1000, 1400) if luhn(f"411111111111{n}")]
+    texts = ["my card is 4111 1111 1111 XXXX", *(f"my card is {c} now" for c in cards)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.s for r in find_personal_data(docs).withColumn("s", written_spans(F.col("spans"))).collect()}
+    assert len(cards) == 40 and got[0] == "card:11:30"
+
+
+def test_best_of_overlapping_items_stays(spark):
+    rows = [(1, "phone", 0, 14, 0.95), (1, "card", 0, 19, 0.95), (1, "phone", 15, 25, 0.9), (1, "ip", 20, 30, 0.91), (2, "card", 0, 19, 0.9), (2, "phone", 0, 14, 1.0)]
+    found = spark.createDataFrame(rows, "row long, kind string, start long, end long, score double")
+    assert sorted(map(tuple, _best_apart(found).collect())) == [(1, "card", 0, 19), (1, "ip", 20, 30), (2, "phone", 0, 14)]
+
+
 def test_cascade_is_exact_although_its_filters_are_not(spark):
     universe = spark.range(20_000).select(F.col("id").cast("string").alias("key"))
     listed = universe.where("key % 7 = 0")

@@ -96,14 +96,32 @@ def _items(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _apart_from(others: DataFrame, known: DataFrame) -> DataFrame:
-    """``others`` without those that overlap a known span of their document or an earlier other one."""
+    """``others`` without those that overlap a known span of their document."""
     both = known.select("*", F.lit(0).alias("new")).unionByName(others.select("*", F.lit(1).alias("new")))
     order = Window.partitionBy("row").orderBy("start", "new", "end")
-    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    next_known = F.min(F.when(F.col("new") == 0, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+    is_known = F.col("new") == 0
+    before = F.max(F.when(is_known, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    next_known = F.min(F.when(is_known, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     both = both.withColumns({"before_end": F.coalesce(before, F.lit(0)), "next_known": next_known})
     free = (F.col("start") >= F.col("before_end")) & (F.coalesce("next_known", F.col("end")) >= F.col("end"))
-    return both.where((F.col("new") == 1) & free).drop("new", "before_end", "next_known")
+    return both.where(~is_known & free).drop("new", "before_end", "next_known")
+
+
+def _best_apart(found: DataFrame) -> DataFrame:
+    """``row, kind, start, end`` of items that do not overlap: the best score first, then the longest."""
+    order = Window.partitionBy("row").orderBy("start", "end", "kind")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("new", (F.col("start") >= F.coalesce(reached, F.lit(0))).cast("int"))
+    found = found.withColumn("cluster", F.sum("new").over(order))
+    item = F.struct((-F.col("score")).alias("rank"), (F.col("start") - F.col("end")).alias("size"), "start", "end", "kind")
+    ranked = found.groupBy("row", "cluster").agg(F.array_sort(F.collect_list(item)).alias("ranked"))
+
+    def add(chosen: Column, x: Column) -> Column:
+        clash = F.exists(chosen, lambda c: (c.start < x.end) & (x.start < c.end))
+        return F.when(clash, chosen).otherwise(F.concat(chosen, F.array(x)))
+
+    chosen = F.aggregate("ranked", F.filter("ranked", lambda x: F.lit(False)), add)
+    return ranked.select("row", F.explode(chosen).alias("x")).select("row", "x.kind", "x.start", "x.end")
 
 
 def _places(texts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -124,7 +142,7 @@ def learned_items(
     support: int = MIN_SUPPORT,
     confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """The rows of ``unknown`` that learned patterns confirm.
+    """The rows of ``unknown`` that learned patterns confirm, with their ``score``.
 
     A pattern is the last word, or the last two, before an item, of the item's
     kind. Its confidence is the mean score over the places in ``texts`` where it
@@ -169,8 +187,8 @@ def learned_items(
             .agg(F.greatest(F.max("seed"), F.coalesce(F.max("confidence"), F.lit(0.0))).alias("score"))
         )
     unknown = unknown.select("*", F.explode(patterns).alias("pattern"))
-    found = unknown.join(trusted.select("kind", "pattern"), ["kind", "pattern"], "left_semi")
-    return found.drop("pattern").distinct()
+    found = unknown.join(trusted.select("kind", "pattern", "confidence"), ["kind", "pattern"])
+    return found.groupBy("row", "kind", "start", "end", "item").agg(F.max("confidence").alias("score"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -200,7 +218,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "text-matches",
     )
     base = stored(_items(rows, "base").where(_valid(F.col("kind"), F.col("item"))), "known-items")
+    # A number can have the shape of several kinds; only its context tells which one it is.
     more = learned_items(base, stored(_apart_from(_items(rows, "loose"), base), "possible-items"), docs.select(text.alias("text")))
+    more = _best_apart(more)
 
     number = F.array_position(F.array(*(F.lit(k.name) for k in KINDS)), F.col("kind")).cast("int")
     span = F.struct("start", number.alias("kind_no"), "kind", "end")
