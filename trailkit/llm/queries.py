@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trailkit.llm.block_naming import exact_copies
 from trailkit.llm.common import new_folder
+from trailkit.llm.filter_audit import audit_filters
 from trailkit.llm.near_duplicates import near_duplicates
 from trailkit.llm.packing import pack_documents
 from trailkit.llm.personal_data import KINDS, find_personal_data, written_spans
@@ -127,3 +128,8 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, at every step of each order they can run in."""
+    return audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
