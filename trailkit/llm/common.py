@@ -26,6 +26,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it new to ``df``; case does not count."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character kept."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -59,15 +67,15 @@ def drop_rows(docs: DataFrame, judged: DataFrame, id_col: str = "doc_id", text_c
     repeat both id and text, ``once`` keeps one if any of them is kept. Columns
     stay as they are; only the marked rows are joined, not the whole table.
     """
-    names = {"_id": F.col(id_col), "_a": F.col("text_a"), "_b": F.col("text_b")}
-    marks = judged.groupBy(*(c.alias(n) for n, c in names.items())).agg(
-        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_n")
-    )
-    marks = stored(marks.where(~F.col("_kept") | (F.lit(once) & (F.col("_n") > 1))), "marked-rows")
-    a, b = text_keys(docs[text_col]).values()
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (a == F.col("_a")) & (b == F.col("_b"))
-    rows = docs.join(broadcast_if_small(marks), same, "left")
-    left = rows.where("_kept is null")
+    id_, a, b = "id", "text_a", "text_b"
+    marks = judged.groupBy(F.col(id_col).alias(id_), a, b).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    marks = stored(marks.where(~F.col("kept") | (F.lit(once) & (F.col("n") > 1))), "marked-rows")
+    # The columns of the documents stay together in one, so that no name can clash.
+    keys = F.struct(F.col(id_col).alias(id_), *(c.alias(n) for n, c in text_keys(F.col(text_col)).items()))
+    rows = docs.select(F.struct("*").alias("row"), keys.alias("key"))
+    same = F.col(f"key.{id_}").eqNullSafe(F.col(id_)) & (F.col(f"key.{a}") == F.col(a)) & (F.col(f"key.{b}") == F.col(b))
+    met = rows.join(broadcast_if_small(marks), same, "left")
+    left = met.where("kept is null")
     if once:
-        left = left.unionByName(rows.where("_kept").dropDuplicates(["_id", "_a", "_b"]))
-    return left.drop("_id", "_a", "_b", "_kept", "_n")
+        left = left.unionByName(met.where("kept").dropDuplicates(["key"]))
+    return left.select("row.*")

@@ -131,9 +131,11 @@ def score_quality(
     If only one class has labelled rows, every score is that class; if none has, 1.
     """
     statistics = text_statistics(F.col(text_col))
-    training = docs.join(labels.select(id_col, F.col(label_col).alias("_label")), id_col)
-    training = training.select("_label", *(c.alias(n) for n, c in statistics.items()))
-    model = fit_discriminant(training, list(statistics), "_label")
+    # Texts are measured before the join, so that only their statistics are shuffled.
+    measured = docs.select(F.col(id_col).alias("id"), F.struct(*(c.alias(n) for n, c in statistics.items())).alias("statistics"))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    training = measured.join(known, "id").select("label", "statistics.*")
+    model = fit_discriminant(training, list(statistics), "label")
     if isinstance(model, float):
         return docs.withColumn(score_col, F.lit(model))
     # One struct column, so that each statistic is computed once and no name can clash.

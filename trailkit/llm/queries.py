@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from trailkit.llm.block_naming import exact_copies
 from trailkit.llm.common import new_folder
 from trailkit.llm.filter_audit import audit_filters
+from trailkit.llm.lexicon import build_lexicon, decode_ids, encode_texts
 from trailkit.llm.near_duplicates import near_duplicates
 from trailkit.llm.packing import pack_documents
 from trailkit.llm.personal_data import KINDS, find_personal_data, written_spans
 from trailkit.llm.phrase_index import contamination
 from trailkit.llm.quality_classifier import score_quality
+from trailkit.llm.ranked_search import rank_documents
 from trailkit.llm.repeated_passages import remove_repeats
 from trailkit.llm.token_counts import count_tokens
 from trailkit.llm.token_store import read_token_store, write_token_store
@@ -133,3 +135,20 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove per language, at every step of each order they can run in."""
     return audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def round_trip_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a lexicon of the corpus's frequent words, and decode the ids again."""
+    docs, tokenizer = documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json")
+    encoded = encode_texts(docs, tokenizer, build_lexicon(docs, tokenizer))
+    return decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted terms."""
+    return rank_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -138,8 +138,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", rate: f
         )
 
     best = F.array_max(F.filter(F.transform(keys, fit), lambda x: x.verdict.isNotNull()))
-    return pages.withColumn("best", best).select(
-        *pages.drop("rule", "verdict").columns,
-        F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit("allow")).alias("verdict"),
+    return pages.withColumn("rule", best).select(
+        *[c for c in pages.columns if c not in ("rule", "verdict")],
+        F.col("rule.rule").alias("rule"),
+        F.coalesce("rule.verdict", F.lit("allow")).alias("verdict"),
     )
