@@ -18,7 +18,7 @@ import tempfile
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,8 @@ from tokenizers import Tokenizer
 LEXICON_SIZE = 100_000
 #: Frequent words are short; longer ones are left to the merge rules.
 MAX_WORD_BYTES = 48
-#: Words that a task counts, or a worker remembers, before it starts again.
-MAX_KNOWN = 1_000_000
+#: Different words that a task counts before it hands them on.
+MAX_COUNTED = 200_000
 #: Texts are cut into words in parts of about this many characters.
 PART_CHARS = 1_000_000
 
@@ -193,24 +193,23 @@ class Lexicon:
 
 
 class _Known(dict):
-    """Ids of the words that a worker has met, from the lexicon or else from the merge rules."""
+    """Ids of the lexicon's words that a worker has met; rare words are merged each time."""
 
     def __init__(self, lexicon: Lexicon, model: WordModel):
         super().__init__()
         self.lexicon, self.model = lexicon, model
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_KNOWN:
-            self.clear()
         ids = self.lexicon.get(word.encode())
         if ids is None:
-            ids = np.array(self.model.merge(word), "<u4").tobytes()
+            return np.array(self.model.merge(word), "<u4").tobytes()
         self[word] = ids
         return ids
 
 
-@cache
+@lru_cache(maxsize=1)
 def _known_words(lexicon_path: str, tokenizer_path: str) -> _Known:
+    """The worker's words of the lexicon in use; those of an earlier one are forgotten."""
     return _Known(Lexicon(lexicon_path), word_model(tokenizer_path))
 
 
@@ -223,7 +222,7 @@ def count_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
             for text in batch.text:
                 for words in model.words(text) or ():
                     seen.update(words)
-                if len(seen) > MAX_KNOWN:
+                if len(seen) > MAX_COUNTED:
                     yield pd.DataFrame(seen.items(), columns=["word", "n"])
                     seen.clear()
         yield pd.DataFrame(seen.items(), columns=["word", "n"])
