@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trailkit.llm.common import stored
+
 #: Words in the automaton; about 20 bytes each.
 LEXICON_SIZE = 100_000
 #: Frequent words are short; longer ones are left to the merge rules.
@@ -231,16 +233,31 @@ def count_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
     return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, size: int) -> list[str]:
+    """At most ``size`` of the most frequent words of ``word, n``; words of nearly equal counts come together or not at all.
+
+    A few hundred classes of counts tell where to stop, so only the chosen words reach the driver.
+    """
+    short = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
+    words = stored(short.select("word", F.floor(F.log2("n") * 8).alias("level")), "word-counts")
+    lowest, total = None, 0
+    for level, n in words.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += n
+        if total > size:
+            break
+        lowest = level
+    return [] if lowest is None else [r.word for r in words.where(F.col("level") >= lowest).collect()]
+
+
 def build_lexicon(docs: DataFrame, tokenizer_path: str, text_col: str = "text", size: int = LEXICON_SIZE) -> str:
-    """Compile the ``size`` most frequent words of ``docs`` and send the file to all nodes; return its name."""
-    short = F.octet_length("word") <= MAX_WORD_BYTES
-    rows = count_words(docs, tokenizer_path, text_col).where(short).orderBy(F.desc("n"), "word").limit(size).collect()
+    """Compile the most frequent words of ``docs``, at most ``size``, and send the file to all nodes; return its name."""
+    words = frequent_words(count_words(docs, tokenizer_path, text_col), size)
     model = word_model(tokenizer_path)
     name = f"lexicon-{uuid.uuid4().hex}"
     # Spark copies the file from here to every node, and to those that join later.
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
     with open(path, "wb") as file:
-        file.write(compile_lexicon({r.word.encode(): model.merge(r.word) for r in rows}))
+        file.write(compile_lexicon({w.encode(): model.merge(w) for w in words}))
     docs.sparkSession.sparkContext.addFile(path)
     return name
 
