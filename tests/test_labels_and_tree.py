@@ -29,7 +29,7 @@ def _pts(spark, seconds, taxi=1):
 
 def test_last_interval_in_order_wins(spark):
     iv = _iv(spark, [(1, 1, 10, 30, 1), (1, 2, 0, 20, 2)])
-    out = label_points(_pts(spark, [0, 15, 15, 30, 31]), iv, key_cols=["k"])
+    out = label_points(_pts(spark, [0, 15, 15, 30, 31]), iv)
     assert [r.label for r in out.orderBy("k").collect()] == [2, 2, 2, 1, 0]
     assert out.count() == 5
 
@@ -38,7 +38,7 @@ def test_long_intervals_take_coarser_blocks(spark):
     year = 365 * 86400
     iv = _iv(spark, [(1, 1, 0, 3 * year, 3), (1, 2, 100, 200, 1), (1, 3, 50, 40, 2), (2, 1, 0, 10, 1)])
     seconds = [0, 150, 45, 2 * year, 4 * year]
-    out = label_points(_pts(spark, seconds), iv, key_cols=["k"])
+    out = label_points(_pts(spark, seconds), iv)
     assert [r.label for r in out.orderBy("k").collect()] == [3, 1, 3, 3, 0]
 
 
@@ -52,7 +52,7 @@ def test_label_points_equals_brute_force(spark):
     iv = _iv(spark, ivs)
     p = spark.createDataFrame([(t, i, T0 + dt.timedelta(seconds=s)) for i, (t, s) in enumerate(pts)],
                               "taxi long, k long, time timestamp_ntz")
-    got = {r.k: r.label for r in label_points(p, iv, key_cols=["k"], fanout=8).collect()}
+    got = {r.k: r.label for r in label_points(p, iv, fanout=8).collect()}
     for i, (taxi, s) in enumerate(pts):
         hits = [(o, lab) for t, o, a, b, lab in ivs if t == taxi and a <= s <= b]
         assert got[i] == (max(hits)[1] if hits else 0)
@@ -64,16 +64,15 @@ def test_overlapping_intervals_leave_one_row_per_block(spark):
     blocks = interval_blocks(_iv(spark, ivs))
     assert blocks.groupBy("_taxi", "_level", "_block").count().where("count > 1").isEmpty()
     seconds = [0, 1500, 2999, 5000, 6000, 8999, 9001]
-    got = [r.label for r in label_points(_pts(spark, seconds), _iv(spark, ivs), key_cols=["k"]).orderBy("k").collect()]
+    got = [r.label for r in label_points(_pts(spark, seconds), _iv(spark, ivs)).orderBy("k").collect()]
     hits = [[(o, lab) for _, o, a, b, lab in ivs if a <= s <= b] for s in seconds]
     assert got == [max(h)[1] if h else 0 for h in hits]
 
 
 def test_label_join_plan_has_no_pairwise_join(spark):
     iv = _iv(spark, [(1, 1, 10, 30, 1)])
-    plan = label_points(_pts(spark, [0]), iv, key_cols=["k"])._jdf.queryExecution().executedPlan().toString()
-    # The only join without keys adds one number, the largest block size in use.
-    assert plan.count("NestedLoop") <= 1 and "Cartesian" not in plan
+    plan = label_points(_pts(spark, [0]), iv)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def _tree(spark, files):

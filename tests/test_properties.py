@@ -73,7 +73,7 @@ def test_labelling_matches_brute_force_for_any_block_size(spark, intervals, time
     pts = spark.createDataFrame(
         [(taxi, i, T0 + dt.timedelta(seconds=s)) for i, (taxi, s) in enumerate(times)], "taxi long, k long, time timestamp_ntz"
     )
-    out = label_points(pts, iv, key_cols=["k"], fanout=fanout)
+    out = label_points(pts, iv, fanout=fanout)
     got = {r.k: r.label for r in out.collect()}
     assert len(got) == len(times) == out.count()
     for i, (taxi, s) in enumerate(times):

@@ -96,5 +96,8 @@ def min_distance_to_m(track: Column, lon: float, lat: float) -> Column:
 
 
 def cell(degrees: Column, digits: int) -> Column:
-    """Grid cell of a coordinate: its decimal digits as written, cut ``digits`` after the point, rounded down."""
-    return F.floor(degrees.cast("decimal(25,15)") * F.lit(10**digits)).cast("int")
+    """Grid cell of a coordinate: its decimal digits as written, cut ``digits`` after the point, rounded down.
+
+    Null for numbers that no cell number can hold, such as 99999999 degrees.
+    """
+    return F.floor(degrees.try_cast("decimal(25,15)") * F.lit(10**digits)).try_cast("int")

@@ -10,7 +10,7 @@ from trailkit.plans import cleaning
 from trailkit.plans.trajectories import label_trip_points
 from trailkit.session import work_path
 from trailkit.sources import catalog
-from trailkit.sources.tables import CLEAN_TRIPS_SCHEMA, read_trips
+from trailkit.sources.tables import CLEAN_TRIPS_SCHEMA, read_trips, stored
 
 
 def classify_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,6 @@ def parsed_track_store(spark: SparkSession, data_dir: str, name: str = "parsed_t
 def label_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip point labelled by the last containing interval of its taxi.
 
-    Renews the parsed track store and works from it.
+    Tracks are parsed once; points and intervals both read the parsed rows.
     """
-    return label_trip_points(parsed_track_store(spark, data_dir))
+    return label_trip_points(stored(tracks.tracks_without_text(read_trips(spark, data_dir)), "parsed-tracks"))

@@ -5,19 +5,22 @@ For each point, the candidates are the intervals of the same taxi with
 last line of a labels file, the latest trip in file order), whatever its
 start or label. No candidate gives label 0, ``unknown``.
 
-Pairing points with intervals would grow with the square of a busy taxi's
-traffic. Instead every interval is cut into aligned time blocks: as many as fit
-of the largest size, then smaller ones towards its ends, down to single seconds.
-Of all intervals that use a block, only the winner is kept. A time lies in one
-block of each size, so a point meets at most one row per size, however many
-intervals overlap there.
+Between two neighbouring starts or ends of a taxi's intervals the winner stays
+the same. So only these moments are looked up, and every point takes the label
+of the last moment before it. Points and moments are sorted by taxi and day; a
+day's first second counts as a moment too where an interval goes on from the day
+before, so no task needs a whole busy taxi.
+
+Pairing moments with intervals would grow with the square of a taxi's overlaps.
+Instead every interval is cut into aligned time blocks: as many as fit of the
+largest size, then smaller ones towards its ends, down to single seconds. Of all
+intervals that use a block, only the winner is kept. A time lies in one block of
+each size, so a moment meets at most one row per size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkit.functions.labels import name_of_label
@@ -27,6 +30,7 @@ from trailkit.functions.timefmt import ntz_to_seconds
 FANOUT = 64
 #: With a fan-out of 64, the largest block lasts 34 years.
 LEVELS = 6
+DAY = 86400
 
 
 def _whole_blocks(level: int, fanout: int) -> tuple[Column, Column]:
@@ -68,7 +72,7 @@ def interval_blocks(intervals: DataFrame, taxi_col: str = "taxi", fanout: int =
 
 
 def _in_seconds(intervals: DataFrame, taxi_col: str) -> DataFrame:
-    return intervals.where(F.col("start_time") <= F.col("end_time")).select(
+    return intervals.where(F.col(taxi_col).isNotNull() & (F.col("start_time") <= F.col("end_time"))).select(
         F.col(taxi_col).alias("_taxi"),
         ntz_to_seconds(F.col("start_time")).alias("_s"),
         ntz_to_seconds(F.col("end_time")).alias("_e"),
@@ -77,47 +81,42 @@ def _in_seconds(intervals: DataFrame, taxi_col: str) -> DataFrame:
     )
 
 
-def _top_level(intervals: DataFrame, taxi_col: str, fanout: int) -> DataFrame:
-    """One row: the level of the largest blocks in use, so that points look no further."""
-    level = F.lit(0)
-    for higher in range(1, LEVELS):
-        first, last = _whole_blocks(higher, fanout)
-        level = F.when(first <= last, F.lit(higher)).otherwise(level)
-    return _in_seconds(intervals, taxi_col).agg(F.coalesce(F.max(level), F.lit(0)).alias("_top"))
+def label_changes(intervals: DataFrame, taxi_col: str = "taxi", fanout: int = FANOUT) -> DataFrame:
+    """``_taxi, _second, _label``: the winning label from each second on at which it can change."""
+    days = F.sequence(F.floor(F.col("_s") / DAY) + 1, F.floor(F.col("_e") / DAY))
+    days = F.when(F.floor(F.col("_e") / DAY) > F.floor(F.col("_s") / DAY), days).otherwise(F.array().cast("array<bigint>"))
+    moments = F.concat(F.array(F.col("_s"), F.col("_e") + 1), F.transform(days, lambda d: d * DAY))
+    levels = F.array(*[F.struct(F.lit(i).alias("_level"), F.lit(fanout**i).alias("_size")) for i in range(LEVELS)])
+    lookups = (
+        _in_seconds(intervals, taxi_col)
+        .select("_taxi", F.explode(moments).alias("_second"))
+        .distinct()
+        .select("_taxi", "_second", F.inline(levels))
+        .withColumn("_block", F.floor(F.col("_second") / F.col("_size")))
+    )
+    met = lookups.join(interval_blocks(intervals, taxi_col, fanout), ["_taxi", "_level", "_block"], "left")
+    return met.groupBy("_taxi", "_second").agg(F.coalesce(F.max_by("_label", "_order"), F.lit(0)).alias("_label"))
 
 
 def label_points(
-    points: DataFrame,
-    intervals: DataFrame,
-    key_cols: Sequence[str],
-    taxi_col: str = "taxi",
-    time_col: str = "time",
-    fanout: int = FANOUT,
+    points: DataFrame, intervals: DataFrame, taxi_col: str = "taxi", time_col: str = "time", fanout: int = FANOUT
 ) -> DataFrame:
     """Add ``label`` and ``label_name`` to every point; one output row per input row.
 
-    ``points`` needs ``taxi_col``, ``time_col`` (timestamp_ntz) and the unique
-    point key ``key_cols``; pass only columns that are needed, since all of them
-    go through the shuffles. ``intervals`` needs ``taxi_col``, ``start_time``,
-    ``end_time``, ``label`` and ``label_order``.
+    ``points`` needs ``taxi_col`` and ``time_col`` (timestamp_ntz); pass only
+    columns that are needed, since all of them go through the shuffle.
+    ``intervals`` needs ``taxi_col``, ``start_time``, ``end_time``, ``label`` and
+    ``label_order``. A point without a taxi or a time is unknown.
     """
-    cols = points.columns
-    size = F.pow(F.lit(fanout), F.col("_at")).cast("long")
-    lookups = (
-        points.crossJoin(F.broadcast(_top_level(intervals, taxi_col, fanout)))
-        .select(*cols, F.explode(F.sequence(F.lit(0), F.col("_top"))).alias("_at"))
-        .withColumn("_in", F.floor(ntz_to_seconds(F.col(time_col)) / size))
-    )
-    blocks = interval_blocks(intervals, taxi_col, fanout)
-    same = (
-        (lookups[taxi_col] == blocks["_taxi"])
-        & (lookups["_at"] == blocks["_level"])
-        & (lookups["_in"] == blocks["_block"])
+    changes = label_changes(intervals, taxi_col, fanout)
+    rows = points.select(
+        F.col(taxi_col).alias("_taxi"), ntz_to_seconds(F.col(time_col)).alias("_second"), F.struct(*points.columns).alias("_point")
+    ).unionByName(changes, allowMissingColumns=True)
+    # A change at the very second of a point comes before it.
+    until = (
+        Window.partitionBy("_taxi", F.floor(F.col("_second") / DAY))
+        .orderBy("_second", F.col("_point").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # The smallest size keeps its row in any case, so that no point is lost. A point's other columns
-    # have one value each; as grouping keys they keep the aggregate hash-based.
-    met = lookups.join(blocks, same, "left").where(F.col("_order").isNotNull() | (F.col("_at") == 0))
-    keys = [*key_cols, *[c for c in cols if c not in key_cols]]
-    label = F.coalesce(F.max_by("_label", "_order"), F.lit(0))
-    best = met.groupBy(*keys).agg(label.alias("label"))
-    return best.select(*cols, "label", name_of_label(F.col("label")).alias("label_name"))
+    labelled = rows.withColumn("label", F.coalesce(F.last("_label", ignorenulls=True).over(until), F.lit(0)))
+    return labelled.where(F.col("_point").isNotNull()).select("_point.*", "label", name_of_label(F.col("label")).alias("label_name"))

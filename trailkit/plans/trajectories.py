@@ -21,7 +21,7 @@ def load_trajectories(tree: TreeTables) -> DataFrame:
     """
     points = read_plt_tree(tree.tree_files, tree.track_lines)
     intervals = read_label_files(tree.tree_files, tree.label_lines)
-    labelled = label_points(points, intervals, key_cols=["file_path", "line_no"], taxi_col="taxi")
+    labelled = label_points(points, intervals)
     return labelled.select(*POINT_COLUMNS)
 
 
@@ -42,7 +42,7 @@ def label_trip_points(tracks: DataFrame, tz: str = "UTC") -> DataFrame:
     """
     points = points_of_tracks(tracks, tz).select("src_order", "seq", "TAXI_ID", "time")
     intervals = intervals_of_tracks(tracks, tz)
-    return label_points(points, intervals, key_cols=["src_order", "seq"], taxi_col="TAXI_ID")
+    return label_points(points, intervals, taxi_col="TAXI_ID")
 
 
 def write_points_snapshot(points: DataFrame, path: str) -> None:

@@ -6,9 +6,13 @@ reader applies a declared schema, so no inference pass runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from trailkit.session import work_path
+
 TRIPS_SCHEMA = T.StructType(
     [
         T.StructField("TRIP_ID", T.LongType()),
@@ -77,3 +81,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_trips")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under a new name in the shared work folder, and read back.
+
+    For results that several branches of a plan need: they are computed once and
+    outlive lost executors. The files stay until the work folder is cleared.
+    """
+    path = work_path(df.sparkSession, "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

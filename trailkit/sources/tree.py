@@ -47,9 +47,11 @@ class TreeTables:
 
 
 def taxi_of_path(path: F.Column) -> F.Column:
-    """Taxi id from the ``taxi_<digits>/`` folder of a relative path; null elsewhere."""
-    digits = F.regexp_extract(path, _TAXI_DIR, 1)
-    return F.when(digits != "", digits.cast("long"))
+    """Taxi id from the ``taxi_<digits>/`` folder of a relative path; null elsewhere.
+
+    A number too long for an id is no taxi, so such a folder is left out.
+    """
+    return F.regexp_extract(path, _TAXI_DIR, 1).try_cast("long")
 
 
 def point_files(tree_files: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def point_files(tree_files: DataFrame) -> DataFrame:
         taxi_of_path(F.col("file_path")).alias("taxi"),
         F.col("file_path").rlike(_IN_TRAJECTORY).alias("_traj"),
         F.col("file_path").rlike(_DIRECT_PLT).alias("_direct"),
-    ).filter(F.col("_traj") | F.col("_direct"))
+    ).filter(F.col("taxi").isNotNull() & (F.col("_traj") | F.col("_direct")))
     has_traj = files.groupBy("taxi").agg(F.max(F.col("_traj").cast("int")).alias("_has"))
     chosen = files.join(has_traj, "taxi").filter(F.col("_traj") | (F.col("_has") == 0))
     return chosen.select("file_path", "taxi")
@@ -129,7 +131,7 @@ def read_label_files(tree_files: DataFrame, label_lines: DataFrame) -> DataFrame
     end = F.col("_end")
     mode = F.get("_t", 4)
     label = label_of_mode(mode)
-    return t.filter((F.size("_t") >= 5) & start.isNotNull() & end.isNotNull()).select(
+    return t.filter(F.col("taxi").isNotNull() & (F.size("_t") >= 5) & start.isNotNull() & end.isNotNull()).select(
         "taxi",
         F.col("line_no").cast("int").alias("label_order"),
         start.alias("start_time"),
