@@ -54,18 +54,24 @@ def taxi_of_path(path: F.Column) -> F.Column:
     return F.regexp_extract(path, _TAXI_DIR, 1).try_cast("long")
 
 
+def file_kinds(path: F.Column) -> list[F.Column]:
+    """``taxi`` of a file, and whether it is a point file ``in_trajectory``, one ``beside`` that folder, or ``labels``."""
+    return [
+        taxi_of_path(path).alias("taxi"),
+        path.rlike(_IN_TRAJECTORY).alias("in_trajectory"),
+        path.rlike(_DIRECT_PLT).alias("beside"),
+        path.rlike(_LABELS).alias("labels"),
+    ]
+
+
 def point_files(tree_files: DataFrame) -> DataFrame:
     """The point files to read: ``taxi_<id>/Trajectory/*.plt``, or ``taxi_<id>/*.plt``
     for a taxi that has no point file (not even an empty one) in ``Trajectory/``.
     """
-    files = tree_files.select(
-        "file_path",
-        taxi_of_path(F.col("file_path")).alias("taxi"),
-        F.col("file_path").rlike(_IN_TRAJECTORY).alias("_traj"),
-        F.col("file_path").rlike(_DIRECT_PLT).alias("_direct"),
-    ).filter(F.col("taxi").isNotNull() & (F.col("_traj") | F.col("_direct")))
-    has_traj = files.groupBy("taxi").agg(F.max(F.col("_traj").cast("int")).alias("_has"))
-    chosen = files.join(has_traj, "taxi").filter(F.col("_traj") | (F.col("_has") == 0))
+    files = tree_files.select("file_path", *file_kinds(F.col("file_path")))
+    files = files.filter("taxi is not null and (in_trajectory or beside)")
+    has_traj = files.groupBy("taxi").agg(F.max("in_trajectory").alias("_has"))
+    chosen = files.join(has_traj, "taxi").filter("in_trajectory or not _has")
     return chosen.select("file_path", "taxi")
 
 

@@ -66,7 +66,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: CleanStreamPaths, buck
         .partitionBy("bucket", "batch_id")
         .parquet(paths.state)
     )
-    if _is_missing(spark, paths.state):
+    if is_missing(spark, paths.state):
         return
     own = spark.read.parquet(paths.state).filter(F.col("batch_id") == batch_id)
     touched = [r[0] for r in own.select("bucket").distinct().collect()]
@@ -116,12 +116,12 @@ def read_raw_trip_stream(spark: SparkSession, folder: str, files_per_batch: int
 
 def read_clean_table(spark: SparkSession, paths: CleanStreamPaths) -> DataFrame:
     """The clean table kept by the stream (empty before the first batch)."""
-    if _is_missing(spark, paths.table):
+    if is_missing(spark, paths.table):
         return spark.createDataFrame([], CLEAN_TRIPS_SCHEMA)
     return spark.read.parquet(paths.table).select(*[f.name for f in CLEAN_TRIPS_SCHEMA.fields])
 
 
-def _is_missing(spark: SparkSession, folder: str) -> bool:
+def is_missing(spark: SparkSession, folder: str) -> bool:
     """Whether a table folder has no data yet; any other fault in reading it is raised."""
     try:
         spark.read.parquet(folder)
