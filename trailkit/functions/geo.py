@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +48,16 @@ def bounding_box(
 DEFAULT_BOX = bounding_box()
 
 
+def metres_per_degree() -> tuple[float, float]:
+    """Metres per degree of longitude and latitude on a plane through the study area."""
+    return 1000 * KM_PER_DEGREE * math.cos(math.radians(CENTRE_LAT)), 1000 * KM_PER_DEGREE
+
+
+def flat_metres(places: np.ndarray) -> np.ndarray:
+    """Rows of longitude and latitude as metres on that plane."""
+    return places * np.array(metres_per_degree())
+
+
 def fix_in_box(fix: Column, box: Box = DEFAULT_BOX) -> Column:
     """True when a [lon, lat, ...] fix lies in the closed box.
 

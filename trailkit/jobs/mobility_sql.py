@@ -53,3 +53,22 @@ SELECT TAXI_ID, minute, count(*) AS trips, arg_max(src_order, (TIMESTAMP, src_or
   arg_max(lon, (TIMESTAMP, src_order)) AS lon, arg_max(lat, (TIMESTAMP, src_order)) AS lat
 FROM places GROUP BY TAXI_ID, minute
 """
+
+FREQUENT_ROUTES_SQL = f"""
+WITH {TIMED_FIXES_CTE}, zones AS (
+  SELECT src_order, TAXI_ID, i, CAST(floor(CAST(lat AS VARCHAR)::DECIMAL(25,15) * 100) AS INTEGER) || ','
+    || CAST(floor(CAST(lon AS VARCHAR)::DECIMAL(25,15) * 100) AS INTEGER) AS zone
+  FROM fixes
+), changes AS (
+  SELECT *, lag(zone) OVER (PARTITION BY src_order ORDER BY i) AS before FROM zones
+), paths AS (
+  SELECT src_order, TAXI_ID, list(zone ORDER BY i) AS path FROM changes WHERE before IS DISTINCT FROM zone GROUP BY ALL
+), starts AS (
+  SELECT *, unnest(range(1, len(path))) AS a FROM paths
+), runs AS (
+  SELECT DISTINCT src_order, TAXI_ID, array_to_string(path[a:b], ' ') AS route, b - a + 1 AS zones
+  FROM (SELECT *, unnest(range(a + 1, len(path) + 1)) AS b FROM starts)
+)
+SELECT route, CAST(zones AS INTEGER) AS zones, count(*) AS trips, count(DISTINCT TAXI_ID) AS taxis FROM runs GROUP BY route, zones
+HAVING count(*) >= greatest(2, ceil((SELECT count(*) FROM clean_trips) / 1000))
+"""

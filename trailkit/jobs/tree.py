@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkit.operators import points as pts
+from trailkit.operators.simplify import simplify_tracks
 from trailkit.operators.tracks import explode_points
 from trailkit.plans import trajectories
 from trailkit.session import work_path
 from trailkit.sources import tree
+from trailkit.sources.area_store import read_area, write_area_store
 from trailkit.sources.tables import read_table, read_trips
 
 
@@ -63,6 +65,20 @@ def points_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.read_points_snapshot(spark, path)
 
 
+def area_store(
+    spark: SparkSession, data_dir: str, lat: tuple[float, float] = (41.153, 41.163), lon: tuple[float, float] = (-8.634, -8.624)
+) -> DataFrame:
+    """Store all labelled points by place, replacing an earlier store, and return those of one area from it."""
+    points, path = load_trajectories(spark, data_dir), work_path(spark, "area_store")
+    write_area_store(points, path)
+    return read_area(spark, path, points.schema, lat, lon)
+
+
+def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One light line per taxi and day, within 50 metres of all its points."""
+    return simplify_tracks(read_plt_tree(spark, data_dir))
+
+
 def trajectory_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return pts.trajectory_extent(load_trajectories(spark, data_dir))
 

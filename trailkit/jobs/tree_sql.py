@@ -161,3 +161,8 @@ SELECT CAST(floor(CAST(lat AS VARCHAR)::DECIMAL(25,15) * 1000) AS INTEGER) AS la
   CAST(floor(CAST(lon AS VARCHAR)::DECIMAL(25,15) * 1000) AS INTEGER) AS lon_cell,
   label_name, count(*) AS points, count(DISTINCT taxi) AS taxis
 FROM points GROUP BY ALL"""
+
+AREA_POINTS_SQL = f"""
+SELECT * FROM ({LABELLED_TREE_POINTS_SQL})
+WHERE lat BETWEEN 41.153 AND 41.163 AND lon BETWEEN -8.634 AND -8.624
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -92,3 +93,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, "intermediate", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_missing(spark: SparkSession, folder: str) -> bool:
+    """Whether a table folder has no data yet; any other fault in reading it is raised."""
+    try:
+        spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return True
+        raise
+    return False

@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trailkit.operators.dedup import dedup_key_columns
 from trailkit.operators.tracks import classify_trips
 from trailkit.plans.cleaning import ORDER, clean_valid_rows
-from trailkit.sources.tables import CLEAN_TRIPS_SCHEMA, TRIPS_SCHEMA
+from trailkit.sources.tables import CLEAN_TRIPS_SCHEMA, TRIPS_SCHEMA, is_missing
 
 
 @dataclass
@@ -119,14 +118,3 @@ def read_clean_table(spark: SparkSession, paths: CleanStreamPaths) -> DataFrame:
     if is_missing(spark, paths.table):
         return spark.createDataFrame([], CLEAN_TRIPS_SCHEMA)
     return spark.read.parquet(paths.table).select(*[f.name for f in CLEAN_TRIPS_SCHEMA.fields])
-
-
-def is_missing(spark: SparkSession, folder: str) -> bool:
-    """Whether a table folder has no data yet; any other fault in reading it is raised."""
-    try:
-        spark.read.parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return True
-        raise
-    return False

@@ -22,9 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trailkit.plans.trajectories import load_trajectories
-from trailkit.sources.tables import TREE_FILES_SCHEMA, stored
+from trailkit.sources.tables import TREE_FILES_SCHEMA, is_missing, stored
 from trailkit.sources.tree import TreeTables, file_kinds, point_files
-from trailkit.streaming.clean_stream import is_missing
 
 POINTS_SCHEMA = T.StructType(
     [
