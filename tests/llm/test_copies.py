@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailkit.llm.block_naming import exact_copies
-from trailkit.llm.common import drop_rows
-from trailkit.llm.near_duplicates import near_duplicates
+from trailkit.llm.common import drop_rows, stored
+from trailkit.llm.near_duplicates import _candidates, _matches_needed, _signatures, near_duplicates
 from trailkit.llm.repeated_passages import _repeating_pieces, remove_repeats
 from trailkit.llm.suffix_order import previous_smaller
 
@@ -60,6 +60,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_footer_are_no_candidates(spark):
+    rng = random.Random(9)
+    footer = " ".join(f"footer{i}" for i in range(40))
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(100, 300))) + " " + footer for _ in range(1500)]
+    # Among them, a chain of more texts than a posting list is joined for, each like the next.
+    chain = [" ".join(f"w{i + j}" for j in range(400)) for i in range(0, 600, 10)]
+    docs = spark.createDataFrame(list(enumerate(texts + chain)), "class long, text string")
+    signed = docs.mapInPandas(_signatures(5), "class long, n_shingles long, set_key binary, signature array<int>")
+    links = _candidates(stored(signed, "signed"), _matches_needed(0.8)).collect()
+    assert len([1 for r in links if min(r.a, r.b) < 1500]) < 30
+    assert {r.component_id for r in near_duplicates(docs.withColumnRenamed("class", "doc_id")).collect()} == {*range(1501)}
+
+
 @pytest.mark.parametrize("keep_first,most_pieces", [(False, 2000), (True, 2000), (False, 3)])
 def test_repeats_equal_brute_force(spark, keep_first, most_pieces):
     rng, length = random.Random(3), 40

@@ -3,16 +3,17 @@
 Texts with the same set of word shingles form one class. Each class is posted
 under its signature's (coordinate, value) pairs, the rarest first, and only as
 many of them as two similar classes cannot all miss. Classes that meet under a
-pair and agree in enough coordinates are candidates. Their full sets are then
-compared, whole groups of candidates at a time, so that a large group of copies
-costs a few links per text instead of one per pair.
+pair and agree in enough coordinates are candidates, so texts that only share a
+footer are none. Their full sets are then compared, whole groups of candidates at
+a time, so that a large group of copies costs a few links per text instead of one
+per pair.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,11 @@ from trailkit.llm.graph import components
 COORDINATES = 20
 #: Chance that a pair exactly at the threshold agrees in too few coordinates.
 MISS_RATE = 1e-6
-#: Posting lists up to this length are joined pair by pair; longer ones are linked to one member.
+#: Posting lists up to this length are joined pair by pair in Spark; longer ones are compared as arrays.
 SHORT_LIST = 32
-#: Texts compared at once; larger groups are compared block by block.
+#: Texts, and shingles, compared at once; larger groups are compared block by block.
 BLOCK = 1000
+BLOCK_SHINGLES = 4_000_000
 
 _RANDOM = np.random.default_rng(20_240_601)
 _FACTORS = _RANDOM.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,28 +97,82 @@ def _signatures(size: int):
     return sign
 
 
+def _spanning_links(names: list[int], alike: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect the same rows as the symmetric matrix ``alike``, at most one per row."""
+    out, free = [], np.ones(len(names), bool)
+    for i in range(len(names)):
+        if free[i]:
+            free[i], reached = False, np.array([i])
+            while len(reached):
+                reached = np.flatnonzero(alike[reached].any(axis=0) & free)
+                free[reached] = False
+                out += [(names[i], names[j]) for j in reached]
+    return out
+
+
+def _links_of_groups(group: str, value: str, links: Callable[[list[tuple]], list[tuple[int, int]]]):
+    """Apply ``links`` to each run of rows with the same ``group``, as pairs of ``class`` and ``value``."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple] = []
+        current = None
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            for key, name, content in zip(batch[group], batch["class"], batch[value]):
+                if key != current:
+                    found += links(rows) if len(rows) > 1 else []
+                    rows, current = [], key
+                rows.append((name, content))
+            yield pd.DataFrame(found, columns=["a", "b"])
+        yield pd.DataFrame(links(rows) if len(rows) > 1 else [], columns=["a", "b"])
+
+    return run
+
+
+def _in_blocks(rows: DataFrame, group: str, blocks: str, value: str) -> DataFrame:
+    """``rows`` dealt so that every two of a group's ``blocks`` meet in one ``group``."""
+    mine = F.pmod(F.xxhash64("class"), F.col(blocks)).cast("int")
+    dealt = rows.withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)))
+    name = F.concat_ws("/", group, F.least("mine", "other"), F.greatest("mine", "other"))
+    return dealt.select(name.alias("group"), "class", value)
+
+
+def _agreeing(needed: int):
+    """Links between the signatures of a list that agree in at least ``needed`` coordinates."""
+
+    def links(rows: list[tuple]) -> list[tuple[int, int]]:
+        signatures = np.stack([s for _, s in rows])
+        same = np.zeros((len(rows), len(rows)), np.uint8)
+        for k in range(COORDINATES):
+            same += signatures[:, k, None] == signatures[None, :, k]
+        return _spanning_links([name for name, _ in rows], same >= needed)
+
+    return links
+
+
 def _candidates(classes: DataFrame, needed: int) -> DataFrame:
-    """Links ``a, b`` that connect any two classes which may be similar enough."""
+    """Links ``a, b`` that connect classes agreeing in ``needed`` coordinates, directly or through others."""
     posted = classes.select("class", F.posexplode("signature").alias("k", "value"))
     posted = posted.select("class", F.xxhash64("k", "value").alias("key"))
-    common = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("first")).where("n > 1")
+    common = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Two classes agreeing in `needed` coordinates share one of any `prefix` of each, taken in one
     # order for all. Keys of one class come first in that order and match nothing.
     prefix = COORDINATES - needed + 1
-    own = F.array_sort(F.collect_list(F.struct("n", "key", "first")))
+    own = F.array_sort(F.collect_list(F.struct("n", "key")))
     kept = posted.join(common, "key").groupBy("class").agg(own.alias("keys"))
     kept = kept.select(
         "class", F.explode(F.slice("keys", 1, F.greatest(F.lit(prefix - COORDINATES) + F.size("keys"), F.lit(0)))).alias("key")
     )
-    kept = stored(kept.select("class", "key.*"), "postings")
-    long = kept.where(F.col("n") > SHORT_LIST).select(F.col("class").alias("a"), F.col("first").alias("b"))
-    short = kept.where(F.col("n") <= SHORT_LIST).join(classes.select("class", "signature"), "class")
-    short = short.select("key", "class", "signature")
+    kept = kept.select("class", "key.*").join(classes.select("class", "signature"), "class")
+    kept = stored(kept, "postings")
+    short = kept.where(F.col("n") <= SHORT_LIST).select("key", "class", "signature")
     a, b = short.alias("a"), short.alias("b")
     agreeing = F.size(F.filter(F.zip_with("a.signature", "b.signature", lambda x, y: x == y), lambda same: same))
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.class") < F.col("b.class")))
     pairs = pairs.where(agreeing >= needed).select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
-    return long.unionByName(pairs)
+    long = kept.where(F.col("n") > SHORT_LIST).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    long = _in_blocks(long, "key", "blocks", "signature").repartition("group").sortWithinPartitions("group")
+    return pairs.unionByName(long.mapInPandas(_links_of_groups("group", "signature", _agreeing(needed)), "a long, b long"))
 
 
 def _compared(size: int, percent: int):
@@ -141,31 +197,9 @@ def _compared(size: int, percent: int):
                 part[row[lo:hi], column[lo:hi] - start] = 1
                 both += part @ part.T
         alike = 100 * both.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :] - both.astype(np.int64))
-        out, free = [], np.ones(len(sets), bool)
-        for i in range(len(sets)):
-            if free[i]:
-                free[i], reached = False, np.array([i])
-                while len(reached):
-                    reached = np.flatnonzero(alike[reached].any(axis=0) & free)
-                    free[reached] = False
-                    out += [(names[i], names[j]) for j in reached]
-        return out
-
-    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group: list[tuple[int, str]] = []
-        current = None
-        found: list[tuple[int, int]] = []
-        for batch in batches:
-            for key, name, text in zip(batch["group"], batch["class"], batch["text"]):
-                if key != current:
-                    found += links(group) if len(group) > 1 else []
-                    group, current = [], key
-                group.append((name, text))
-            yield pd.DataFrame(found, columns=["a", "b"])
-            found = []
-        yield pd.DataFrame(links(group) if len(group) > 1 else [], columns=["a", "b"])
+        return _spanning_links(names, alike)
 
-    return compare
+    return links
 
 
 def near_duplicates(
@@ -198,29 +232,24 @@ def near_duplicates(
     classes = (
         rows.where("n_shingles > 0")
         .groupBy("set_key")
-        .agg(F.min(F.struct("row", "text_a", "text_b", "signature")).alias("first"))
-        .select("set_key", F.col("first.row").alias("class"), "first.text_a", "first.text_b", "first.signature")
+        .agg(F.min(F.struct("row", "text_a", "text_b", "signature", "n_shingles")).alias("first"))
+        .select("set_key", F.col("first.row").alias("class"), "first.text_a", "first.text_b", "first.signature", "first.n_shingles")
     )
     classes = stored(classes, "shingle-classes")
 
-    groups = components(_candidates(classes, needed))
-    sized = stored(groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "group-sizes")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    wanted = groups.join(sized, "component").join(classes.withColumnRenamed("class", "node"), "node")
-    wanted = wanted.select("component", blocks.alias("blocks"), F.col("node").alias("class"), "text_a", "text_b")
+    groups = components(_candidates(classes, needed)).withColumnRenamed("node", "class")
+    groups = stored(groups.join(classes.drop("set_key", "signature"), "class"), "candidate-groups")
+    n_blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    sized = groups.groupBy("component").agg(n_blocks.cast("int").alias("blocks"))
+    wanted = groups.join(sized, "component").select("component", "blocks", "class", "text_a", "text_b")
     wanted = broadcast_if_small(stored(wanted, "candidates"))
     texts = docs.select(text.alias("text"), *(c.alias(n) for n, c in text_keys(text).items()))
+    # A text that several rows hold is compared once.
     texts = texts.join(wanted, ["text_a", "text_b"]).select("component", "blocks", "class", "text")
-    # Every two blocks of a large group meet in one comparison.
-    mine = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    texts = texts.withColumn("mine", mine).withColumn("other", other).select(
-        F.concat_ws("/", "component", F.least("mine", "other"), F.greatest("mine", "other")).alias("group"),
-        "class",
-        "text",
-    )
-    texts = texts.dropDuplicates(["group", "class"]).repartition("group").sortWithinPartitions("group")
-    linked = components(texts.mapInPandas(_compared(shingle, percent), "a long, b long"))
+    texts = _in_blocks(texts, "component", "blocks", "text").dropDuplicates(["group", "class"])
+    texts = texts.repartition("group").sortWithinPartitions("group")
+    compared = _links_of_groups("group", "text", _compared(shingle, percent))
+    linked = components(texts.mapInPandas(compared, "a long, b long"))
 
     members = classes.select("set_key", F.col("class").alias("node")).join(linked, "node", "left")
     members = members.select("set_key", F.coalesce("component", "node").alias("component"))

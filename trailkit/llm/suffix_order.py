@@ -52,11 +52,10 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[
     before = previous_smaller(positions)
     after = len(positions) - 1 - previous_smaller(positions[::-1])[::-1]
     after[after == len(positions)] = -1
-    earlier = np.zeros(len(starts), bool)
+    earlier, repeated = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
     for other in (before, after):
-        earlier[order] |= (other >= 0) & (names[other] == names)
-    beside = np.zeros(len(starts), bool)
-    same = names[1:] == names[:-1]
-    beside[order[1:]] |= same
-    beside[order[:-1]] |= same
-    return earlier, beside
+        match = np.flatnonzero((other >= 0) & (names[other] == names))
+        earlier[order[match]] = True
+        # Both ends of a link repeat; the first of equal strings is where another's link leads.
+        repeated[order[match]] = repeated[order[other[match]]] = True
+    return earlier, repeated
