@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trailkit.llm.block_naming import exact_copies
 from trailkit.llm.common import drop_rows, stored
-from trailkit.llm.near_duplicates import _candidates, _matches_needed, _signatures, near_duplicates
+from trailkit.llm.near_duplicates import _candidates, _signatures, near_duplicates
 from trailkit.llm.repeated_passages import _repeating_pieces, remove_repeats
 from trailkit.llm.suffix_order import previous_smaller
 
@@ -68,7 +68,7 @@ def test_texts_that_share_a_footer_are_no_candidates(spark):
     chain = [" ".join(f"w{i + j}" for j in range(400)) for i in range(0, 600, 10)]
     docs = spark.createDataFrame(list(enumerate(texts + chain)), "class long, text string")
     signed = docs.mapInPandas(_signatures(5), "class long, n_shingles long, set_key binary, signature array<int>")
-    links = _candidates(stored(signed, "signed"), _matches_needed(0.8)).collect()
+    links = _candidates(stored(signed, "signed"), 0.8).collect()
     assert len([1 for r in links if min(r.a, r.b) < 1500]) < 30
     assert {r.component_id for r in near_duplicates(docs.withColumnRenamed("class", "doc_id")).collect()} == {*range(1501)}
 

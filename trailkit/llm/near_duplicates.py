@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from trailkit.llm.common import broadcast_if_small, stored, text_keys
 from trailkit.llm.graph import components
 
-COORDINATES = 20
-#: Chance that a pair exactly at the threshold agrees in too few coordinates.
+#: Coordinates of a signature, and how many of them a text is posted under.
+COORDINATES = 64
+POSTED = 20
+#: Chance that a pair exactly at the threshold agrees in too few coordinates, for each of the two counts.
 MISS_RATE = 1e-6
 #: Posting lists up to this length are joined pair by pair in Spark; longer ones are compared as arrays.
 SHORT_LIST = 32
@@ -66,14 +68,14 @@ def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
     return out
 
 
-def _matches_needed(similarity: float) -> int:
-    """The most coordinates that a pair at ``similarity`` agrees in but for ``MISS_RATE``."""
+def _matches_needed(similarity: float, coordinates: int) -> int:
+    """The most of the ``coordinates`` that a pair at ``similarity`` agrees in but for ``MISS_RATE``."""
     below = 0.0
-    for k in range(COORDINATES + 1):
-        below += math.comb(COORDINATES, k) * similarity**k * (1 - similarity) ** (COORDINATES - k)
+    for k in range(coordinates + 1):
+        below += math.comb(coordinates, k) * similarity**k * (1 - similarity) ** (coordinates - k)
         if below > MISS_RATE:
             return max(k, 1)
-    return COORDINATES
+    return coordinates
 
 
 def _signatures(size: int):
@@ -150,18 +152,19 @@ def _agreeing(needed: int):
     return links
 
 
-def _candidates(classes: DataFrame, needed: int) -> DataFrame:
-    """Links ``a, b`` that connect classes agreeing in ``needed`` coordinates, directly or through others."""
-    posted = classes.select("class", F.posexplode("signature").alias("k", "value"))
+def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that connect classes whose signatures agree as often as those of similar texts, directly or through others."""
+    needed = _matches_needed(similarity, COORDINATES)
+    posted = classes.select("class", F.posexplode(F.slice("signature", 1, POSTED)).alias("k", "value"))
     posted = posted.select("class", F.xxhash64("k", "value").alias("key"))
     common = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Two classes agreeing in `needed` coordinates share one of any `prefix` of each, taken in one
-    # order for all. Keys of one class come first in that order and match nothing.
-    prefix = COORDINATES - needed + 1
+    # Two similar classes miss fewer than `prefix` of their posted coordinates, so they share one of
+    # any `prefix` of each, taken in one order for all. Keys of one class come first in that order and match nothing.
+    prefix = POSTED - _matches_needed(similarity, POSTED) + 1
     own = F.array_sort(F.collect_list(F.struct("n", "key")))
     kept = posted.join(common, "key").groupBy("class").agg(own.alias("keys"))
     kept = kept.select(
-        "class", F.explode(F.slice("keys", 1, F.greatest(F.lit(prefix - COORDINATES) + F.size("keys"), F.lit(0)))).alias("key")
+        "class", F.explode(F.slice("keys", 1, F.greatest(F.lit(prefix - POSTED) + F.size("keys"), F.lit(0)))).alias("key")
     )
     kept = kept.select("class", "key.*").join(classes.select("class", "signature"), "class")
     kept = stored(kept, "postings")
@@ -213,7 +216,6 @@ def near_duplicates(
     rows that repeat this id, one does. Null texts and texts without words have
     no shingles and stand alone.
     """
-    needed = _matches_needed(percent / 100)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -237,7 +239,7 @@ def near_duplicates(
     )
     classes = stored(classes, "shingle-classes")
 
-    groups = components(_candidates(classes, needed)).withColumnRenamed("node", "class")
+    groups = components(_candidates(classes, percent / 100)).withColumnRenamed("node", "class")
     groups = stored(groups.join(classes.drop("set_key", "signature"), "class"), "candidate-groups")
     n_blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
     sized = groups.groupBy("component").agg(n_blocks.cast("int").alias("blocks"))
