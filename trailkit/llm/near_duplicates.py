@@ -144,10 +144,20 @@ def _agreeing(needed: int):
 
     def links(rows: list[tuple]) -> list[tuple[int, int]]:
         signatures = np.stack([s for _, s in rows])
-        same = np.zeros((len(rows), len(rows)), np.uint8)
-        for k in range(COORDINATES):
-            same += signatures[:, k, None] == signatures[None, :, k]
-        return _spanning_links([name for name, _ in rows], same >= needed)
+        out, free = [], np.arange(len(rows))
+        while len(free) > 1:
+            first, free = free[0], free[1:]
+            reached = np.array([first])
+            # Rows once reached are compared with the others only, so copies of each other cost little.
+            while len(reached) and len(free):
+                new = np.zeros(len(free), bool)
+                for at in range(0, len(reached), 64):
+                    rest = np.flatnonzero(~new)
+                    same = signatures[reached[at : at + 64], None] == signatures[free[rest]]
+                    new[rest] = (np.count_nonzero(same, axis=2) >= needed).any(axis=0)
+                reached, free = free[new], free[~new]
+                out += [(rows[first][0], rows[i][0]) for i in reached]
+        return out
 
     return links
 
