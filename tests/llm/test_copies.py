@@ -15,7 +15,7 @@ from trailkit.llm.suffix_order import previous_smaller
 
 def test_exact_copies_with_colliding_keys_and_odd_rows(spark):
     rows = [(1, "abab"), (1, "abab"), (None, "ABAB"), (2, None), (3, ""), (4, "ababa"), (5, "x" * 100), (6, "x" * 99 + "É")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("name", F.lit("clash"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 id", "2 row", "3 kept", "4 text_a", "5 n", "'x' name")
 
     def weak(block, seed):
         return F.struct(F.pmod(F.xxhash64(F.lit(seed), block), F.lit(2 + 40 * seed)).alias("a"))
