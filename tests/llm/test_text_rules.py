@@ -61,6 +61,15 @@ def test_unseen_items_do_not_speak_against_their_context(spark):
     assert [got[i] for i in range(31)] == ["phone:11:19"] * 30 + [""]
 
 
+def test_words_after_an_item_confirm_it_too(spark):
+    # Every text starts with its item or another word, so that only what follows can tell.
+    texts = [f"+1 (555) 555-{1000 + i} is my number" for i in range(40)] + ["555-2000 is my number", "555-2000 is a part"]
+    texts += [f"w{i} is a part" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.s for r in find_personal_data(docs).withColumn("s", written_spans(F.col("spans"))).collect()}
+    assert (got[40], got[41]) == ("phone:0:8", "")
+
+
 def test_masked_card_that_also_looks_like_a_phone_number(spark):
     def luhn(digits: str) -> bool:
         return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0

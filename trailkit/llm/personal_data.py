@@ -1,11 +1,11 @@
 """Personal data in texts: fixed shapes, widened by patterns learned around them.
 
 Emails, IP addresses, card and phone numbers of a checked shape are the base.
-They seed a search for the same kinds in looser shapes: the words before known
+They seed a search for the same kinds in looser shapes: the words around known
 items become patterns, patterns and items form a graph, and Spark scores both
-sides in turn. A pattern is trusted as far as it stands before known items and not
-before anything else, such as ordinary words; an unknown item as far as trusted
-patterns stand before it.
+sides in turn. A pattern is trusted as far as it stands beside known items and not
+beside anything else, such as ordinary words; an unknown item as far as trusted
+patterns stand beside it.
 """
 
 from __future__ import annotations
@@ -70,29 +70,41 @@ def _valid(kind: Column, item: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str, possible: Column) -> Column:
-    """All matches in order, each with the length of the text before it and its last characters."""
+    """All matches in order, each with the length of the text before it and the characters at that text's ends.
+
+    The text after the last match follows as an entry without an item.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     between = F.split(text, pattern, -1)
     pairs = F.zip_with(
         between,
         found,
         lambda gap, item: F.struct(
-            F.char_length(gap).alias("gap"), F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"), item.alias("item")
+            F.char_length(gap).alias("gap"),
+            F.substring(gap, 1, CONTEXT_CHARS).alias("head"),
+            F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+            item.alias("item"),
         ),
     )
-    return F.when(possible, F.filter(pairs, lambda p: p.item.isNotNull()))
+    return F.when(possible, F.filter(pairs, lambda p, i: p.item.isNotNull() | (i > 0)))
 
 
 def _items(rows: DataFrame, column: str) -> DataFrame:
-    """One row per match: ``row, kind, start, end, item, before``, positions in characters."""
+    """One row per match: ``row, kind, start, end, item, before, after``, positions in characters."""
     each = rows.select("row", F.explode(column).alias("kind", "found")).select(
         "row", "kind", F.posexplode("found").alias("pos", "m")
     )
     order = Window.partitionBy("row", "kind").orderBy("pos")
     end = F.sum(F.col("m.gap") + F.char_length("m.item")).over(order)
     return each.select(
-        "row", "kind", (end - F.char_length("m.item")).alias("start"), end.alias("end"), "m.item", "m.before"
-    )
+        "row",
+        "kind",
+        (end - F.char_length("m.item")).alias("start"),
+        end.alias("end"),
+        "m.item",
+        "m.before",
+        F.lead("m.head").over(order).alias("after"),
+    ).where("item is not null")
 
 
 def _apart_from(others: DataFrame, known: DataFrame) -> DataFrame:
@@ -124,14 +136,34 @@ def _best_apart(found: DataFrame) -> DataFrame:
     return ranked.select("row", F.explode(chosen).alias("x")).select("row", "x.kind", "x.start", "x.end")
 
 
-def _places(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``pattern, places``: how often each of the patterns, one or two words long, stands in the texts."""
-    # Behind an explode of one row, each text is split once.
-    words = texts.select(F.explode(F.array(F.split(ascii_lower(F.col("text")), BETWEEN_WORDS))).alias("words"))
+def _split(text: Column) -> Column:
+    return F.split(ascii_lower(text), BETWEEN_WORDS)
+
+
+def _phrases(words: DataFrame) -> DataFrame:
+    """Every word of the array ``words`` and every two in a row, as ``phrase``; other columns stay."""
+    others = [c for c in words.columns if c != "words"]
     shifted = F.concat(F.array(F.lit("")), "words")
-    words = words.select(F.explode(F.arrays_zip(F.col("words").alias("word"), shifted.alias("previous"))).alias("w")).select("w.*")
-    found = words.select(F.explode(F.array("word", F.concat("previous", F.lit(" "), "word"))).alias("pattern"))
-    return found.join(broadcast_if_small(patterns), "pattern").groupBy("pattern").agg(F.count(F.lit(1)).alias("places"))
+    each = words.select(*others, F.explode(F.arrays_zip(F.col("words").alias("word"), shifted.alias("previous"))).alias("w"))
+    return each.select(*others, F.explode(F.array("w.word", F.concat("w.previous", F.lit(" "), "w.word"))).alias("phrase"))
+
+
+def _places(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``phrase, places``: how often each of the phrases, one or two words long, stands in the texts."""
+    # Behind an explode of one row, each text is split once.
+    words = texts.select(F.explode(F.array(_split(F.col("text")))).alias("words"))
+    return _phrases(words).join(broadcast_if_small(phrases), "phrase").groupBy("phrase").agg(F.count(F.lit(1)).alias("places"))
+
+
+def _places_before(known: DataFrame) -> DataFrame:
+    """``phrase, seen``: places of each phrase in the texts just before known items of one kind.
+
+    These texts do not overlap, so no phrase has fewer places in all. Words that may be cut off are left out.
+    """
+    words = _split(F.col("before"))
+    inner = known.select("kind", F.slice(words, 2, F.greatest(F.size(words) - 2, F.lit(0))).alias("words"))
+    seen = _phrases(inner).groupBy("kind", "phrase").agg(F.count(F.lit(1)).alias("seen"))
+    return seen.groupBy("phrase").agg(F.max("seen").alias("seen"))
 
 
 def learned_items(
@@ -144,17 +176,23 @@ def learned_items(
 ) -> DataFrame:
     """The rows of ``unknown`` that learned patterns confirm, with their ``score``.
 
-    A pattern is the last word, or the last two, before an item, of the item's
-    kind. Its confidence is the mean score over the places in ``texts`` where it
-    stands before a confirmed item, known ones scoring 1, or before anything that
-    is no possible item of the kind, scoring 0. Items not confirmed so far count
+    A pattern is the last word, or the last two, before an item of one kind, or
+    the two after it. Its confidence is the mean score over the places in ``texts``
+    where it stands beside a confirmed item, known ones scoring 1, or beside anything
+    that is no possible item of the kind, scoring 0. Items not confirmed so far count
     neither way, but for full card numbers that fail their check. An unknown item
     scores as its best pattern with enough confirmed items. Each round lets
     confirmed items support patterns.
     """
-    words = F.filter(F.split(ascii_lower(F.col("before")), BETWEEN_WORDS), lambda w: w != "")
-    patterns = F.array_distinct(F.transform(F.array(F.lit(1), F.lit(2)), lambda n: F.array_join(F.slice(words, -F.least(n, F.size(words)), n), " ")))
-    patterns = F.when(F.size(words) > 0, patterns)
+    before, after = (F.filter(_split(F.col(side)), lambda w: w != "") for side in ("before", "after"))
+    # An underscore, which is in no word, marks the item's place.
+    patterns = F.array_compact(
+        F.array(
+            *(F.when(F.size(before) >= n, F.concat(F.array_join(F.slice(before, -n, n), " "), F.lit(" _"))) for n in (1, 2)),
+            F.when(F.size(after) >= 2, F.concat(F.lit("_ "), F.array_join(F.slice(after, 1, 2), " "))),
+        )
+    )
+    phrase = F.btrim("pattern", F.lit("_ ")).alias("phrase")
 
     def edges(items: DataFrame, score: float) -> DataFrame:
         return items.select("kind", "item", F.explode(patterns).alias("pattern"), F.lit(score).alias("seed"))
@@ -163,12 +201,16 @@ def learned_items(
     graph = stored(graph.agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "pattern-graph")
     failed = (F.col("kind") == "card") & ~F.col("item").rlike("[Xx*]") & ~_valid(F.col("kind"), F.col("item"))
     possible = graph.groupBy("kind", "pattern").agg(
-        F.sum(F.when(failed, 0).otherwise(F.col("n"))).alias("possible"), F.count(F.lit(1)).alias("items")
+        F.sum("n").alias("n"), F.sum(F.when(failed, 0).otherwise(F.col("n"))).alias("possible"), F.count(F.lit(1)).alias("items")
     )
-    possible = stored(possible.where(F.col("items") >= support), "possible-patterns")
-    places = _places(texts, stored(possible.select("pattern").distinct(), "wanted-patterns"))
+    possible = possible.where(F.col("items") >= support).select("*", phrase)
+    # Most patterns stand beside too much else even near known items, and need no count over all texts.
+    seen = F.greatest(F.coalesce("seen", F.lit(0)) - F.col("possible"), F.lit(0))
+    possible = possible.join(_places_before(known), "phrase", "left").where(F.col("n") >= confidence * (F.col("n") + seen))
+    possible = stored(possible.drop("seen"), "possible-patterns")
+    places = _places(texts, stored(possible.select("phrase").distinct(), "wanted-phrases"))
     others = F.greatest(F.coalesce("places", F.lit(0)) - F.col("possible"), F.lit(0)).alias("others")
-    others = stored(possible.join(places, "pattern", "left").select("kind", "pattern", others), "weighed-patterns")
+    others = stored(possible.join(places, "phrase", "left").select("kind", "pattern", others), "weighed-patterns")
     graph = stored(graph.join(others, ["kind", "pattern"]), "weighed-graph")
 
     scores = graph.groupBy("kind", "item").agg(F.max("seed").alias("score"))
