@@ -91,6 +91,16 @@ def test_fleet_report_keeps_the_order_of_its_lists(spark, sf_dir):
     assert lists[1] == [{"Taxis": counts.Taxis, "Trips": counts.Trips}]
 
 
+def test_statement_batch_gives_the_single_reports(spark, sf_dir):
+    rows = fleet_jobs.sql_batch(spark, sf_dir).collect()
+    got = {s: [json.loads(r.result) for r in rows if r.statement == s] for s in range(1, 10)}
+    assert got[1] == [fleet_jobs.fleet_counts(spark, sf_dir).first().asDict()]
+    types = {r.CALL_TYPE: r.AMOUNT for r in fleet_jobs.call_type_counts(spark, sf_dir).collect()}
+    assert {r.get("CALL_TYPE"): r["AMOUNT"] for r in got[4]} == types
+    hours = {r.TAXI_ID: r.Total_hours for r in fleet_jobs.top_taxis_by_hours(spark, sf_dir).collect()}
+    assert {r["TAXI_ID"]: r["Total_hours"] for r in got[9]} == pytest.approx(hours)
+
+
 def test_approximate_counts_are_close(spark, sf_dir):
     raw = spark.read.parquet(f"{sf_dir}/taxi_trips.parquet")
     exact = raw.agg(F.count_distinct("TAXI_ID"), F.count_distinct("TRIP_ID"), F.count(F.lit(1))).first()

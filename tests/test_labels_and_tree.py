@@ -164,6 +164,18 @@ def test_export_and_read_back_round_trip(spark):
     assert sizes["taxi_2/labels.txt"] == 0
 
 
+def test_tree_files_are_written_by_address(spark):
+    from trailkit.sources.tree_export import write_tree
+
+    folder = tempfile.mkdtemp(prefix="tree of trips-")
+    lines = spark.createDataFrame([("a/b.txt", 2, "é"), ("a/b.txt", 1, "x"), ("c.txt", 0, None)], "file_path string, line_no int, line string")
+    for root in (folder, f"file://{folder}/", f"file:{folder}/new"):
+        assert write_tree(lines, root).count() == 2
+    for root in (folder, f"{folder}/new"):
+        assert open(f"{root}/a/b.txt", encoding="utf-8").read() == "x\né\n"
+        assert sorted(os.listdir(f"{root}/a")) == ["b.txt"] and os.path.getsize(f"{root}/c.txt") == 0
+
+
 def test_csv_round_trip_keeps_track_text(spark):
     from trailkit.sources.tables import TRIPS_SCHEMA
     from trailkit.sources.trips_csv import read_trips_csv, write_trips_csv

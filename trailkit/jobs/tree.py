@@ -13,7 +13,7 @@ from trailkit.plans import trajectories
 from trailkit.session import work_path
 from trailkit.sources import tree
 from trailkit.sources.area_store import read_area, write_area_store
-from trailkit.sources.tables import read_table, read_trips
+from trailkit.sources.tables import read_table, read_trips, stored
 
 
 def tree_tables(spark: SparkSession, data_dir: str) -> tree.TreeTables:
@@ -109,7 +109,13 @@ def point_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_days_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pts.first_days_tracks(load_trajectories(spark, data_dir))
+    """Labelled points of each taxi's first five days.
+
+    Lines are parsed once and stored; only the points of those days are labelled.
+    """
+    t = tree_tables(spark, data_dir)
+    points = stored(tree.read_plt_tree(t.tree_files, t.track_lines), "parsed-points")
+    return trajectories.label_tree_points(pts.first_days_tracks(points), t)
 
 
 def top_taxis_by_points(spark: SparkSession, data_dir: str) -> DataFrame:

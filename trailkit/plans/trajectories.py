@@ -19,7 +19,11 @@ def load_trajectories(tree: TreeTables) -> DataFrame:
     its taxi's labels file whose interval contains the point's time, or 0 /
     ``unknown``; a taxi without a labels file has only unknown points.
     """
-    points = read_plt_tree(tree.tree_files, tree.track_lines)
+    return label_tree_points(read_plt_tree(tree.tree_files, tree.track_lines), tree)
+
+
+def label_tree_points(points: DataFrame, tree: TreeTables) -> DataFrame:
+    """Points of a tree, or some of them, with the labels that the tree's labels files give."""
     intervals = read_label_files(tree.tree_files, tree.label_lines)
     labelled = label_points(points, intervals)
     return labelled.select(*POINT_COLUMNS)

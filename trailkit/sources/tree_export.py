@@ -4,18 +4,19 @@ File contents are built as Spark rows ``(file_path, line_no, line)``. Each
 file is then written by one executor task from rows sorted by line number:
 the task streams lines into a temporary name beside the target and renames
 it into place when the file is complete, so a retried task replaces rather
-than appends. The root must be a folder every executor can reach through the
-local file API (a shared mount).
+than appends. The root may lie on any file system that both Spark and Arrow
+reach: a shared mount, HDFS, S3 or Google Cloud Storage.
 """
 
 from __future__ import annotations
 
-import os
 import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkit.functions.labels import mode_of_call_type
@@ -97,8 +98,16 @@ def tree_lines(trips: DataFrame, tz: str = "UTC") -> DataFrame:
     return header_lines.unionByName(point_lines).unionByName(label_lines).unionByName(markers)
 
 
-def _writer(root: str):
+def _file_uri(spark: SparkSession, root: str) -> str:
+    """``root`` with its scheme; without one it lies on the session's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+    return re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", uri))
+
+
+def _writer(uri: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, root = FileSystem.from_uri(uri)
         current = None
         handle = None
         tmp = None
@@ -106,19 +115,19 @@ def _writer(root: str):
         def close():
             if handle is not None:
                 handle.close()
-                os.replace(tmp, os.path.join(root, current))
+                files.move(tmp, f"{root}/{current}")
 
         for pdf in batches:
             for path, line in zip(pdf["file_path"], pdf["line"]):
                 if path != current:
                     close()
                     current = path
-                    target = os.path.join(root, path)
-                    os.makedirs(os.path.dirname(target), exist_ok=True)
-                    tmp = f"{target}.tmp-{os.getpid()}-{id(batches)}"
-                    handle = open(tmp, "w", encoding="utf-8", newline="\n")
+                    target = f"{root}/{path}"
+                    files.create_dir(target.rpartition("/")[0])
+                    tmp = f"{target}.tmp-{uuid.uuid4().hex}"
+                    handle = files.open_output_stream(tmp, buffer_size=1 << 16)
                 if line is not None:
-                    handle.write(line + "\n")
+                    handle.write(f"{line}\n".encode())
             # Rows are handed back only after their lines are in the file.
             yield pdf[pdf["line"].notna()]
         close()
@@ -137,7 +146,5 @@ def write_tree(lines: DataFrame, root: str, partitions: int | None = None) -> Da
     """
     n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200")
     ordered = lines.repartition(n, "file_path").sortWithinPartitions("file_path", "line_no")
-    local_root = re.sub(r"^file:(//)?", "", root.rstrip("/"))
-    if "://" in local_root:
-        raise ValueError(f"tree export needs a folder reachable as a local path on every executor, got {root}")
-    return ordered.mapInPandas(_writer(local_root), "file_path string, line_no int, line string")
+    uri = _file_uri(lines.sparkSession, root)
+    return ordered.mapInPandas(_writer(uri), "file_path string, line_no int, line string")
