@@ -65,13 +65,14 @@ def _anchors(hashes: np.ndarray, seed: int, width: int) -> tuple[np.ndarray, np.
     return mixed[places.astype(np.int64)], np.concatenate([[True], places[1:] != places[:-1]])
 
 
-def pieces(data: np.ndarray, length: int, crowded: np.ndarray) -> Iterator[tuple]:
+def pieces(data: np.ndarray, length: int, crowded: np.ndarray, refiled: int = 0) -> Iterator[tuple]:
     """``start, n, key, print`` of each piece: arrays, a part of the text at a time.
 
     A piece holds ``n`` starts of ``length`` bytes each, whose smallest hash
     stands at one place. Strings whose key is in ``crowded`` get a new one from the hashes of
     longer parts. Next to a passage that many texts share, these reach out of it sooner. At last
-    a string is filed by itself, so that only equal ones are left under a key.
+    a string is filed by itself, so that only equal ones are left under a key. Only strings filed
+    anew ``refiled`` times are given.
     """
     width = length - length // 4 + 1
     for at in range(0, len(data) - length + 1, PART_BYTES):
@@ -86,8 +87,9 @@ def pieces(data: np.ndarray, length: int, crowded: np.ndarray) -> Iterator[tuple
             return _anchors(hashes, seed, choices)
 
         keys, new = filed(0)
-        for seed in range(1, REFILINGS + 1) if len(crowded) else ():
-            again = np.isin(keys, crowded)
+        again = np.ones(len(keys), bool)
+        for seed in range(1, refiled + 1):
+            again &= np.isin(keys, crowded)
             if not again.any():
                 break
             more, cut = filed(seed)
@@ -95,7 +97,8 @@ def pieces(data: np.ndarray, length: int, crowded: np.ndarray) -> Iterator[tuple
             new |= cut & again
             new[1:] |= again[1:] != again[:-1]
         first = np.flatnonzero(new)
-        sizes = np.diff(np.append(first, len(keys)))
+        sizes = np.diff(np.append(first, len(keys)))[again[first]]
+        first = first[again[first]]
         prints = _mixed((sums[first + sizes + length - 1] - sums[first]) * _DOWN[first], 9)
         yield first + at, sizes, keys[first].view(np.int64), prints.view(np.int64)
 
@@ -103,7 +106,7 @@ def pieces(data: np.ndarray, length: int, crowded: np.ndarray) -> Iterator[tuple
 _PIECE = "id long, a long, b long, start long, n long, key long, print long"
 
 
-def _file(length: int, crowded: np.ndarray):
+def _file(length: int, refiled: int):
     """Lists the pieces of every text, which stays known by its id and two hashes."""
 
     def file(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,7 +114,8 @@ def _file(length: int, crowded: np.ndarray):
             out: list[tuple] = []
             held = 0
             for row in batch.itertuples(index=False):
-                for found in pieces(np.frombuffer(row.text, np.uint8), length, crowded):
+                crowded = np.asarray(row.crowded, np.int64).view(np.uint64)
+                for found in pieces(np.frombuffer(row.text, np.uint8), length, crowded, refiled):
                     n = len(found[0])
                     out.append((*(np.full(n, x) for x in (row.id, row.a, row.b)), *found))
                     held += n
@@ -177,17 +181,29 @@ def _ordered(length: int):
 
 def _repeating_pieces(texts: DataFrame, length: int, most_pieces: int) -> DataFrame:
     """All pieces whose key occurs more than once, at most ``most_pieces`` different ones under a key."""
-    crowded = np.zeros(0, np.uint64)
-    while True:
-        filed = stored(texts.mapInPandas(_file(length, crowded), _PIECE), "pieces")
-        shared = filed.groupBy("key").count().where("count > 1").select("key")
-        filed = stored(filed.join(shared, "key", "left_semi"), "repeating-pieces")
-        # As few keys as there are pieces, divided by `most_pieces`.
+    text = ["id", "a", "b"]
+
+    def filed_anew(texts: DataFrame, refiled: int) -> DataFrame:
+        found = stored(texts.select(*text, "text", "crowded").mapInPandas(_file(length, refiled), _PIECE), "pieces")
+        shared = found.groupBy("key").count().where("count > 1").select("key")
+        return stored(found.join(shared, "key", "left_semi"), "repeating-pieces")
+
+    filed = filed_anew(texts.withColumn("crowded", F.array().cast("array<long>")), 0)
+    crowded = None
+    for refiled in range(1, REFILINGS + 1):
         full = filed.select("key", "print", "n").distinct().groupBy("key").count().where(F.col("count") > most_pieces)
-        more = np.array([r.key for r in full.select("key").collect()], np.int64).view(np.uint64)
-        if not len(np.setdiff1d(more, crowded)):
-            return filed
-        crowded = np.union1d(crowded, more)
+        full = stored(full.select("key"), "crowded-keys")
+        if full.isEmpty():
+            break
+        # Each text gets its own crowded keys, those of earlier filings too, which lead to the later ones.
+        full = broadcast_if_small(full)
+        own = filed.join(full, "key", "left_semi").select(*text, "key", F.lit(refiled).alias("filing")).distinct()
+        crowded = stored(own if crowded is None else crowded.unionByName(own), "crowded-keys-of-texts")
+        keys = crowded.groupBy(*text).agg(F.collect_list("key").alias("crowded"), F.max("filing").alias("filing"))
+        keys = keys.where(F.col("filing") == refiled).drop("filing")
+        found = filed_anew(texts.join(broadcast_if_small(keys, crowded.count()), text), refiled)
+        filed = filed.join(full, "key", "left_anti").select(*found.columns).unionByName(found)
+    return filed
 
 
 def _repeats(texts: DataFrame, length: int, keep_first: bool, most_pieces: int) -> DataFrame:
