@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from trailkit.llm import queries
+from trailkit.llm import queries, url_rules
 from trailkit.llm.personal_data import _best_apart, find_personal_data, written_spans
 from trailkit.llm.phrase_index import contamination
 from trailkit.llm.quality_classifier import score_quality
-from trailkit.llm.url_rules import cascade, is_listed, judge_urls
+from trailkit.llm.url_rules import cascade, is_in_any, is_listed, judge_urls, split_cascades
 
 
 def test_contamination_with_short_items_and_odd_rows(spark):
@@ -97,6 +97,14 @@ def test_cascade_is_exact_although_its_filters_are_not(spark):
     assert wrong.count() == 0
 
 
+def test_many_keys_are_divided_among_cascades(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "MAX_BITS", 1 << 12)
+    universe = spark.range(5000).select(F.col("id").cast("string").alias("key"))
+    found = split_cascades(universe.where("key % 5 = 0"), universe, 5000, rate=0.1)
+    assert len(found) > 1
+    assert universe.where(is_in_any(found, F.col("key")) != (F.col("key") % 5 == 0)).count() == 0
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("net/", "block"), ("a.net/en/", "allow"), (None, "block")], "rule string, verdict string")
     urls = ["http://A.net/en/x?q", "http://b.a.net/en/", "http://a.net/de", "http://xa.net/en/", "http://a.net", "net/", None, "x://net.org/"]

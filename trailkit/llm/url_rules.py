@@ -5,7 +5,8 @@ the rule's or a subdomain of it and whose path starts with the rule's. For each
 list of rules a cascade is built against every key that the URLs at hand can
 look up: its first filter holds the listed keys, the next one the other keys
 that pass the first, the next one the listed keys that pass the second, and so
-on until nothing passes wrongly. For those URLs its answers are exact.
+on until nothing passes wrongly. For those URLs its answers are exact. Keys too
+many for one cascade are divided by hash among several.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from trailkit.llm.common import ascii_lower, stored
 
 FALSE_POSITIVE_RATE = 0.01
-#: A filter is part of the query plan; 2**27 bits are 16 MB and hold about 14 million keys.
+#: A filter is part of the query plan; about 2**27 bits are 16 MB and hold some 14 million keys.
 MAX_BITS = 1 << 27
 
 
@@ -44,13 +45,18 @@ def _positions(key: Column, bits: int, hashes: int, seed: int) -> list[Column]:
     return [F.pmod(F.xxhash64(F.lit(64 * seed + i), key), F.lit(bits)) for i in range(hashes)]
 
 
+def _hashes(rate: float) -> int:
+    return max(1, round(-math.log2(rate)))
+
+
+def _bits(keys: float, rate: float) -> float:
+    return keys * _hashes(rate) / math.log(2)
+
+
 def bloom_filter(keys: DataFrame, seed: int, rate: float = FALSE_POSITIVE_RATE) -> BloomFilter:
     """A filter of the distinct ``key`` values; Spark sets the bits, 64 to a word."""
-    n = max(1, keys.count())
-    hashes = max(1, round(-math.log2(rate)))
-    words = math.ceil(n * hashes / math.log(2) / 64)
-    if 64 * words > MAX_BITS:
-        raise ValueError(f"{n} keys need more than {MAX_BITS} bits; split the list of rules")
+    hashes = _hashes(rate)
+    words = math.ceil(_bits(max(1, keys.count()), rate) / 64)
     at = keys.select(F.explode(F.array(*_positions(F.col("key"), 64 * words, hashes, seed))).alias("at"))
     bit = F.expr("shiftleft(1L, cast(at & 63 as int))")
     found = at.groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
@@ -79,6 +85,30 @@ def is_listed(filters: list[BloomFilter], key: Column) -> Column:
     return answer
 
 
+def _part(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(-1), key), F.lit(parts))
+
+
+def split_cascades(listed: DataFrame, universe: DataFrame, size: int, rate: float = FALSE_POSITIVE_RATE) -> list[list[BloomFilter]]:
+    """As many cascades as keep each filter near ``MAX_BITS``; ``size`` is about that of ``universe``.
+
+    The second filter of a cascade holds the share ``rate`` of the universe.
+    """
+    parts = math.ceil(_bits(max(1, listed.count(), rate * size), rate) / MAX_BITS)
+    if parts == 1:
+        return [cascade(listed, universe, rate)]
+    mine = [_part(F.col("key"), parts) == i for i in range(parts)]
+    return [cascade(listed.where(m), universe.where(m), rate) for m in mine]
+
+
+def is_in_any(cascades: list[list[BloomFilter]], key: Column) -> Column:
+    """Each key asks the one cascade that it belongs to."""
+    answer = is_listed(cascades[0], key)
+    for i, filters in enumerate(cascades[1:], start=1):
+        answer = F.when(_part(key, len(cascades)) == i, is_listed(filters, key)).otherwise(answer)
+    return answer
+
+
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty without ``://``."""
     pattern = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
@@ -124,13 +154,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", rate: f
         )
     )
     universe = pages.select(F.explode(keys).alias("key"))
+    size = universe.agg(F.approx_count_distinct("key")).first()[0]
     lists = {
-        verdict: cascade(rules.where(F.col("verdict") == verdict).select("key"), universe, rate)
+        verdict: split_cascades(rules.where(F.col("verdict") == verdict).select("key"), universe, size, rate)
         for verdict in ("block", "allow")
     }
 
     def fit(key: Column) -> Column:
-        allowed, blocked = is_listed(lists["allow"], key), is_listed(lists["block"], key)
+        allowed, blocked = is_in_any(lists["allow"], key), is_in_any(lists["block"], key)
         verdict = F.when(allowed, F.lit("allow")).when(blocked, F.lit("block"))
         host_chars = F.char_length(F.substring_index(key, "/", 1))
         return F.struct(
