@@ -72,3 +72,16 @@ WITH {TIMED_FIXES_CTE}, zones AS (
 SELECT route, CAST(zones AS INTEGER) AS zones, count(*) AS trips, count(DISTINCT TAXI_ID) AS taxis FROM runs GROUP BY route, zones
 HAVING count(*) >= greatest(2, ceil((SELECT count(*) FROM clean_trips) / 1000))
 """
+
+TRAFFIC_SPEED_SQL = f"""
+WITH {TIMED_FIXES_CTE}, steps AS (
+  SELECT a.TAXI_ID, a.t, a.lat, a.lon,
+    2 * {EARTH_RADIUS_M} * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+      + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS metres
+  FROM fixes a JOIN fixes b ON a.src_order = b.src_order AND b.i = a.i + 1
+)
+SELECT CAST(floor(CAST(lat AS VARCHAR)::DECIMAL(25,15) * 1000) AS INTEGER) AS lat_cell,
+  CAST(floor(CAST(lon AS VARCHAR)::DECIMAL(25,15) * 1000) AS INTEGER) AS lon_cell,
+  CAST(t // 3600 % 24 AS INTEGER) AS hour, count(*) AS steps, count(DISTINCT TAXI_ID) AS taxis, median(metres) * 3.6 / 15 AS median_kmh
+FROM steps GROUP BY ALL
+"""
