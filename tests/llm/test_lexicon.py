@@ -23,6 +23,7 @@ def tokenizer():
 
 def test_ids_and_texts_equal_the_library(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(lexicon, "PART_CHARS", 1000)
+    monkeypatch.setattr(lexicon, "MAX_RECENT", 5)
     docs = spark.createDataFrame(list(enumerate(TEXTS * 2)), "doc_id long, text string").repartition(3)
     docs = docs.withColumn("word", F.lit("kept"))
     library = Tokenizer.from_file(tokenizer)
@@ -38,6 +39,13 @@ def test_ids_and_texts_equal_the_library(spark, tokenizer, monkeypatch):
     assert encode_texts(docs.limit(0), tokenizer, build_lexicon(docs.limit(0), tokenizer)).count() == 0
 
 
+def test_latin_texts_split_as_all_others():
+    for c in map(chr, range(0x20D0)):
+        if not lexicon._BEYOND_LATIN(c):
+            for text in (f"a{c}a", f"1{c}1", f" {c} .{c}. {c}{c}", f"'{c}s", f"{c}'ll \n{c}", f"\n\n {c}"):
+                assert lexicon._LATIN_WORDS(text) == lexicon._WORDS(text)
+
+
 def test_ids_that_are_no_text(spark, tokenizer):
     ids = [[50256, 162, 245], [162], [162, 162, 64, 97], list(range(0, 50257, 7))]
     rows = spark.createDataFrame([(bytearray(np.array(i, "<u4").tobytes()),) for i in ids] + [(None,)], "ids binary")

@@ -16,6 +16,7 @@ import os
 import re
 import tempfile
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
@@ -38,9 +39,17 @@ MAX_WORD_BYTES = 48
 MAX_COUNTED = 200_000
 #: Texts are cut into words in parts of about this many characters.
 PART_CHARS = 1_000_000
+#: Words outside the lexicon whose ids a worker keeps at once; about 150 bytes each.
+MAX_RECENT = 50_000
 
 #: How byte-level models cut a text into words.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
+#: The same for texts of Latin letters alone, whose characters can be listed; this is twice as fast.
+_LETTERS, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-\u024F", "0-9²³¹¼½¾", r"\t-\r \x85\xA0"
+_LATIN_WORDS = re.compile(
+    f" ?[{_LETTERS}]+| ?[{_DIGITS}]+|'(?:[stmd]|re|ve|ll)| ?[^{_SPACES}{_LETTERS}{_DIGITS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
+).findall
+_BEYOND_LATIN = re.compile("[^\u0000-\u024F\u2010-\u2027\u2030-\u205E\u20AC]").search
 #: A single space between a word and a letter always begins the next word.
 _CUT = re.compile(r"(?<=\S) (?=[A-Za-z])")
 #: Scripts in which all libraries agree on what is a letter or a digit; others keep getting new ones.
@@ -87,11 +96,12 @@ class WordModel:
         """The words of a text in lists, or None where only the library can tell them."""
         if not text.isascii() and _UNSETTLED(text) or self.special(text):
             return None
-        return map(_WORDS, _parts(text))
+        latin = text.isascii() or not _BEYOND_LATIN(text)
+        return map(_LATIN_WORDS if latin else _WORDS, _parts(text))
 
     def merge(self, word: str) -> tuple[int, ...]:
         symbols = word.encode().decode("latin-1").translate(self.symbols)
-        return tuple(t.id for t in self.tokenizer.model.tokenize(symbols))
+        return tuple([t.id for t in self.tokenizer.model.tokenize(symbols)])
 
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -195,17 +205,25 @@ class Lexicon:
 
 
 class _Known(dict):
-    """Ids of the lexicon's words that a worker has met; rare words are merged each time."""
+    """Ids of the lexicon's words that a worker has met; of other words it keeps the latest."""
 
     def __init__(self, lexicon: Lexicon, model: WordModel):
         super().__init__()
         self.lexicon, self.model = lexicon, model
+        self.recent: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.lexicon.get(word.encode())
+        ids = self.recent.get(word)
         if ids is None:
-            return np.array(self.model.merge(word), "<u4").tobytes()
-        self[word] = ids
+            ids = self.lexicon.get(word.encode())
+            if ids is not None:
+                self[word] = ids
+                return ids
+            if len(self.recent) >= MAX_RECENT:
+                self.recent.clear()
+            ids = array("I", self.model.merge(word)).tobytes()
+            if len(word) <= MAX_WORD_BYTES:
+                self.recent[word] = ids
         return ids
 
 
