@@ -36,7 +36,7 @@ LEXICON_SIZE = 100_000
 #: Frequent words are short; longer ones are left to the merge rules.
 MAX_WORD_BYTES = 48
 #: Different words that a task counts before it hands them on.
-MAX_COUNTED = 200_000
+MAX_COUNTED = 100_000
 #: Texts are cut into words in parts of about this many characters.
 PART_CHARS = 1_000_000
 #: Words outside the lexicon whose ids a worker keeps at once; about 150 bytes each.
@@ -236,16 +236,21 @@ def _known_words(lexicon_path: str, tokenizer_path: str) -> _Known:
 def count_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
     """``word, n`` for every word of the texts; texts that the library splits itself are left out."""
 
+    def counted(seen: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"n": "int64"})
+
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Words are counted for a new lexicon, so those of an earlier one need no more memory.
+        _known_words.cache_clear()
         model, seen = word_model(tokenizer_path), Counter()
         for batch in batches:
             for text in batch.text:
                 for words in model.words(text) or ():
                     seen.update(words)
                 if len(seen) > MAX_COUNTED:
-                    yield pd.DataFrame(seen.items(), columns=["word", "n"])
+                    yield counted(seen)
                     seen.clear()
-        yield pd.DataFrame(seen.items(), columns=["word", "n"])
+        yield counted(seen)
 
     texts = docs.select(F.col(text_col).alias("text")).where("text != ''")
     return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
