@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import track, trips
 from trailkit.operators.interval_join import interval_blocks, label_points
 from trailkit.sources import tree
+from trailkit.sources.tables import stored
 
 T0 = dt.datetime(2013, 7, 1)
 
@@ -75,6 +76,13 @@ def test_label_join_plan_has_no_pairwise_join(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_interval_blocks_are_not_broadcast(spark):
+    # A small file of intervals can stand for very many blocks.
+    iv = stored(_iv(spark, [(1, 1, 10, 30, 1)]), "intervals")
+    plan = label_points(_pts(spark, [0]), iv)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_taxi" in plan and "BroadcastHashJoin [_taxi" not in plan
+
+
 def _tree(spark, files):
     """files: path -> list of lines (None for a zero-byte file)."""
     listing = spark.createDataFrame(

@@ -94,7 +94,9 @@ def label_changes(intervals: DataFrame, taxi_col: str = "taxi", fanout: int = FA
         .select("_taxi", "_second", F.inline(levels))
         .withColumn("_block", F.floor(F.col("_second") / F.col("_size")))
     )
-    met = lookups.join(interval_blocks(intervals, taxi_col, fanout), ["_taxi", "_level", "_block"], "left")
+    # An interval has many blocks, which Spark's size estimate does not know; without the hint it would broadcast them all.
+    blocks = interval_blocks(intervals, taxi_col, fanout).hint("merge")
+    met = lookups.join(blocks, ["_taxi", "_level", "_block"], "left")
     return met.groupBy("_taxi", "_second").agg(F.coalesce(F.max_by("_label", "_order"), F.lit(0)).alias("_label"))
 
 
