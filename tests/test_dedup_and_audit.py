@@ -3,6 +3,7 @@
 from tests.helpers import track, trips
 from trailkit.operators import audit, dedup
 from trailkit.plans import cleaning
+from trailkit.sources.tables import stored
 
 
 def test_first_of_rows_differing_only_in_track_survives(spark):
@@ -98,3 +99,11 @@ def test_audit_of_clean_table_is_zero(spark):
     r = audit.trip_id_audit(df).first()
     assert (r.trips, r.repeated_ids, r.repeated_id_rows, r.identical, r.mixed, r.all_distinct, r.payload_repeats) == (
         2, 0, 0, 0, 0, 0, 0)
+
+
+def test_cleaning_does_not_broadcast_parsed_tracks(spark):
+    # Parsed tracks are many times larger than the text that Spark's estimate starts from.
+    raw = stored(trips(spark, [{"POLYLINE": track(9), "CALL_TYPE": "A"}]), "trips")
+    clean = cleaning.clean_trips(raw, measures={"fixes": lambda fixes: fixes}).select("TAXI_ID", "fixes")
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [src_order" in plan and "BroadcastHashJoin [src_order" not in plan

@@ -93,7 +93,8 @@ def clean_valid_rows(valid: DataFrame, wide: DataFrame, columns: list[str], reke
             "TRIP_ID", F.col("TRIP_ID") + F.col("_k") * F.lit(REKEY_OFFSET)
         )
     dur = pl.well_formed_fix_count(F.col("POLYLINE")).cast("long") * SAMPLE_PERIOD_S
-    joined = survivors.join(wide.withColumn("_duration", dur), ORDER)
+    # Spark's size estimate counts one entry per track; without the hint it would broadcast all tracks.
+    joined = survivors.join(wide.withColumn("_duration", dur).hint("merge"), ORDER)
     dur = F.col("_duration")
     out_cols = [c for c in columns if c != "MISSING_DATA"]
     return joined.select(
