@@ -1,8 +1,12 @@
 """Keep-first de-duplication, re-keying, cleaning and duplicate audits on hand-worked cases."""
 
+import uuid
+
 from tests.helpers import track, trips
 from trailkit.operators import audit, dedup
 from trailkit.plans import cleaning
+from trailkit.session import work_path
+from trailkit.sources import catalog
 from trailkit.sources.tables import stored
 
 
@@ -107,3 +111,21 @@ def test_cleaning_does_not_broadcast_parsed_tracks(spark):
     clean = cleaning.clean_trips(raw, measures={"fixes": lambda fixes: fixes}).select("TAXI_ID", "fixes")
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [src_order" in plan and "BroadcastHashJoin [src_order" not in plan
+
+
+def test_small_batches_are_appended_in_few_jobs(spark, monkeypatch):
+    """A table may get thousands of batches; names and groups are made up for the test."""
+    where, context = work_path(spark, "tables", uuid.uuid4().hex), spark.sparkContext
+    spark.sql(f"CREATE TABLE batches (id BIGINT, entry_id BIGINT, name STRING) USING parquet LOCATION '{where}'")
+    try:
+        last = catalog.append_with_ids(spark, "batches", spark.createDataFrame([(5, "b"), (2, "a")], "entry_id long, name string"), ["entry_id"])
+        context.setJobGroup("second-append", "")
+        last = catalog.append_with_ids(spark, "batches", spark.createDataFrame([(1, None)], "entry_id long, name string"), ["entry_id"], last)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert len(context.statusTracker().getJobIdsForGroup("second-append")) <= 4
+        monkeypatch.setattr(catalog, "SMALL_BATCH", 1)
+        rows = spark.createDataFrame([(9, "y"), (8, "x")], "entry_id long, name string")
+        assert catalog.append_with_ids(spark, "batches", rows, ["entry_id"]) == last + 2 == 5
+        assert sorted(map(tuple, spark.table("batches").collect())) == [(1, 2, "a"), (2, 5, "b"), (3, 1, None), (4, 8, "x"), (5, 9, "y")]
+    finally:
+        spark.sql("DROP TABLE batches")
