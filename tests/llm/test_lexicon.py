@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,6 +40,13 @@ def test_ids_and_texts_equal_the_library(spark, tokenizer, monkeypatch):
     assert encode_texts(docs.limit(0), tokenizer, build_lexicon(docs.limit(0), tokenizer)).count() == 0
 
 
+def test_a_worker_holds_few_texts_at_once():
+    rows = pa.array([str(i) for i in range(2 * lexicon.SLICE_ROWS + 1)])
+    taken = []
+    lengths = [len(part) for part in lexicon._converted([rows], lambda v: taken.append(v) or v, pa.string())]
+    assert taken == rows.to_pylist() and lengths == [lexicon.SLICE_ROWS, lexicon.SLICE_ROWS, 1]
+
+
 def test_latin_texts_split_as_all_others():
     for c in map(chr, range(0x20D0)):
         if not lexicon._BEYOND_LATIN(c):
