@@ -76,6 +76,14 @@ def test_label_join_plan_has_no_pairwise_join(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_file_names_are_not_broadcast(spark):
+    files = spark.createDataFrame([("taxi_1/Trajectory/a.plt",), ("taxi_1/labels.txt",)], "file_path string")
+    lines = spark.createDataFrame([("taxi_1/labels.txt", 1, "x")], "file_path string, line_no int, line string")
+    for read in (tree.read_plt_tree, tree.read_label_files):
+        plan = read(files, lines)._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin [file_path" in plan and "BroadcastHashJoin [file_path" not in plan
+
+
 def test_interval_blocks_are_not_broadcast(spark):
     # A small file of intervals can stand for very many blocks.
     iv = stored(_iv(spark, [(1, 1, 10, 30, 1)]), "intervals")
