@@ -8,7 +8,7 @@ import pytest
 from trailkit.plans.trajectories import load_trajectories
 from trailkit.session import work_path
 from trailkit.sources.tree import TreeTables
-from trailkit.streaming.points_stream import PointStreamPaths, process_batch, read_point_table
+from trailkit.streaming.points_stream import PointStreamPaths, _files_to_load, process_batch, read_point_table
 
 # A small tree made up for the test.
 HEADER = ["header"] * 6
@@ -62,3 +62,12 @@ def test_any_arrival_order_gives_the_whole_tree(spark, tree, seed):
         want = load_trajectories(so_far)
         assert sorted(read_point_table(spark, paths).collect(), key=str) == sorted(want.collect(), key=str)
     assert want.count() == 3 + 4 + 2 + 1
+
+
+def test_names_of_arrived_files_are_not_broadcast(spark):
+    files = spark.createDataFrame(
+        [(1, "taxi_1/Trajectory/a.plt", 0, True, False, False)],
+        "taxi long, file_path string, batch_id long, in_trajectory boolean, beside boolean, labels boolean",
+    )
+    plan = _files_to_load(files, files.select("taxi"), 0)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [file_path" in plan and "BroadcastHashJoin [file_path" not in plan

@@ -70,6 +70,17 @@ def _reloaded_taxis(files: DataFrame, batch_id: int) -> DataFrame:
     return changed.where("changed").select("taxi").union(again).distinct()
 
 
+def _files_to_load(files: DataFrame, reloaded: DataFrame, batch_id: int) -> DataFrame:
+    """Names of the batch's point files, all point files of ``reloaded`` taxis, and the labels files of all taxis in ``files``."""
+    latest = files.groupBy("file_path", "taxi").agg(F.max("batch_id").alias("batch_id"), F.max("labels").alias("labels"))
+    # As in the tree's readers, the driver would otherwise broadcast the names of all files.
+    wanted = point_files(latest).join(latest.drop("taxi", "labels").hint("shuffle_hash"), "file_path")
+    wanted = wanted.join(reloaded.withColumn("again", F.lit(True)), "taxi", "left").where(
+        F.col("again") | (F.col("batch_id") == batch_id)
+    )
+    return wanted.select("file_path").union(latest.where("labels").select("file_path"))
+
+
 def process_batch(batch: DataFrame, batch_id: int, paths: PointStreamPaths, track_lines: DataFrame, label_lines: DataFrame) -> None:
     """Add the points of newly listed files to the table, and those of taxis whose older points change."""
     spark = batch.sparkSession
@@ -81,12 +92,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: PointStreamPaths, trac
     files = stored(listed.join(touched, "taxi", "left_semi"), "files-of-touched-taxis")
     reloaded = stored(_reloaded_taxis(files, batch_id), "reloaded-taxis")
 
-    latest = files.groupBy("file_path", "taxi").agg(F.max("batch_id").alias("batch_id"), F.max("labels").alias("labels"))
-    wanted = point_files(latest).join(latest.drop("taxi", "labels"), "file_path")
-    wanted = wanted.join(reloaded.withColumn("again", F.lit(True)), "taxi", "left").where(
-        F.col("again") | (F.col("batch_id") == batch_id)
-    )
-    to_load = wanted.select("file_path").union(latest.where("labels").select("file_path"))
+    to_load = _files_to_load(files, reloaded, batch_id)
     tree = TreeTables(stored(to_load, "files-to-load"), track_lines, label_lines)
     load_trajectories(tree).write.mode("overwrite").parquet(f"{paths.points}/{own}")
     # The row without a taxi says that the batch is complete.
