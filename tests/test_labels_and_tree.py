@@ -275,6 +275,14 @@ def test_number_within_groups_computes_its_input_once(spark):
     assert "ReusedExchange" in final
 
 
+def test_sizes_of_slices_are_not_broadcast(spark):
+    from trailkit.operators.ranking import number_within_groups
+
+    ours = number_within_groups(spark.range(100).selectExpr("id % 3 as g", "id as v"), ["g"], ["v"], F.col("v"))
+    ours.collect()
+    assert "BroadcastHashJoin" not in ours._jdf.queryExecution().executedPlan().toString()
+
+
 def test_number_within_groups_with_null_keys_and_orders(spark):
     from pyspark.sql import Window
 

@@ -49,31 +49,29 @@ def number_within_groups(
     window, and both need the whole struct, so Spark shuffles the input
     once and computes whatever produced ``df`` once, not once per branch.
     """
-    slice_col = "_slice"
     row = "_row"
-    keys = [*group_cols, slice_col]
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     rest = [c for c in df.columns if c not in group_cols]
     packed = df.select(
-        *group_cols,
-        chunk.alias(slice_col),
+        # Nulls inside a struct equal each other, so a plain join on it finds null groups too.
+        F.struct(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)], chunk.alias("_chunk")).alias("_slice"),
         F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(orders)], *rest).alias(row),
     )
-    slice_window = Window.partitionBy(*keys)
+    slice_window = Window.partitionBy("_slice")
     local = packed.withColumn(
         "_local", F.row_number().over(slice_window.orderBy(row)) - 1
     ).withColumn("_size", F.count(F.lit(1)).over(slice_window))
-    before = Window.partitionBy(*group_cols).orderBy(slice_col).rowsBetween(
+    before = Window.partitionBy(*[f"_slice._g{i}" for i in range(len(group_cols))]).orderBy("_slice._chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    # There can be almost as many slices as rows; the rows lie sorted by slice already, so a merge join moves only the sizes.
     offsets = local.filter(F.col("_local") == 0).select(
-        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)],
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-    )
-    cond = [_null_safe(F.col(c), F.col(f"_k{i}")) for i, c in enumerate(keys)]
-    joined = local.join(offsets, cond, "inner")
+        "_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    ).hint("merge")
+    joined = local.join(offsets, "_slice")
+    groups = {c: F.col(f"_slice._g{i}").alias(c) for i, c in enumerate(group_cols)}
     return joined.select(
-        *[F.col(c) if c in group_cols else F.col(f"{row}.{c}").alias(c) for c in df.columns],
+        *[groups[c] if c in groups else F.col(f"{row}.{c}").alias(c) for c in df.columns],
         (F.col("_offset") + F.col("_local") + F.lit(base)).alias(out),
     )
 
@@ -142,8 +140,3 @@ def top_k(df: DataFrame, order_cols: Sequence[Column | str], k: int, out: str =
     """
     head = df.orderBy(*order_cols).limit(k)
     return head.select(F.row_number().over(Window.orderBy(*order_cols)).alias(out), *df.columns)
-
-
-def _null_safe(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
