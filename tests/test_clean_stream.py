@@ -31,3 +31,20 @@ def test_small_batches_with_repeated_ids_equal_batch_cleaning(spark, paths):
     want = clean_trips(raw)
     assert sorted(read_clean_table(spark, paths).collect(), key=str) == sorted(want.collect(), key=str)
     assert want.count() == 51
+
+
+def test_a_batch_leaves_earlier_rows_as_they_are(spark, paths):
+    raw = trips(spark, [{"TRIP_ID": i % 15, "POLYLINE": track(8 + i)} for i in range(20)])
+    process_batch(raw.where("src_order < 10"), 0, paths, buckets=1)
+    earlier = set(spark.read.parquet(paths.table).inputFiles())
+    process_batch(raw.where("src_order >= 10"), 1, paths, buckets=1)
+    table = spark.read.parquet(paths.table)
+    assert earlier < set(table.inputFiles()) and table.count() == 20
+    assert read_clean_table(spark, paths).count() == 15
+
+
+def test_rows_without_an_id_are_cleaned_together(spark, paths):
+    raw = trips(spark, [{"TRIP_ID": None, "TIMESTAMP": i % 3, "POLYLINE": track(9)} for i in range(6)])
+    for n in range(2):
+        process_batch(raw.where(f"src_order % 2 = {n}"), n, paths, buckets=4)
+    assert sorted(read_clean_table(spark, paths).collect(), key=str) == sorted(clean_trips(raw).collect(), key=str)
