@@ -76,6 +76,21 @@ def test_label_join_plan_has_no_pairwise_join(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_tasks_that_label_trip_points_follow_their_number(spark, monkeypatch):
+    from trailkit.operators.tracks import tracks_without_text
+    from trailkit.plans import trajectories
+
+    tracks = tracks_without_text(trips(spark, [{"POLYLINE": track(9), "TIMESTAMP": 86400 * i} for i in range(5)]))
+    few = trajectories.label_trip_points(tracks)
+    monkeypatch.setattr(trajectories, "POINTS_PER_TASK", 2)
+    many = trajectories.label_trip_points(tracks)
+    # Points and time blocks are dealt to 23 tasks each, and what follows takes them as they are.
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_taxi" in plan.partition("Window")[2].split("Exchange")[1]
+    assert plan.count(", 23), REPARTITION_BY_NUM") == 2
+    assert sorted(many.collect()) == sorted(few.collect())
+
+
 def test_file_names_are_not_broadcast(spark):
     files = spark.createDataFrame([("taxi_1/Trajectory/a.plt",), ("taxi_1/labels.txt",)], "file_path string")
     lines = spark.createDataFrame([("taxi_1/labels.txt", 1, "x")], "file_path string, line_no int, line string")

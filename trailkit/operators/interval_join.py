@@ -57,16 +57,23 @@ def _named(level: int, blocks: Column) -> Column:
     return F.transform(blocks, lambda b: F.struct(F.lit(level).alias("_level"), b.alias("_block")))
 
 
-def interval_blocks(intervals: DataFrame, taxi_col: str = "taxi", fanout: int = FANOUT) -> DataFrame:
+def _spread(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """``rows`` dealt to ``partitions`` tasks by their keys, if the session's shuffles have fewer."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200")
+    return rows.repartition(partitions, *keys) if partitions > usual else rows
+
+
+def interval_blocks(intervals: DataFrame, taxi_col: str = "taxi", fanout: int = FANOUT, partitions: int = 0) -> DataFrame:
     """``_taxi, _level, _block`` with the order and label of the interval that wins there.
 
     One row per taxi, level and block. Reversed intervals match nothing and are dropped.
     """
     seconds = _in_seconds(intervals, taxi_col)
     blocks = F.flatten(F.array(*[_named(level, _blocks_of_level(level, fanout)) for level in range(LEVELS)]))
+    keys = ["_taxi", "_level", "_block"]
     return (
-        seconds.select("_taxi", "label_order", "label", F.inline(blocks))
-        .groupBy("_taxi", "_level", "_block")
+        _spread(seconds.select("_taxi", "label_order", "label", F.inline(blocks)), partitions, *keys)
+        .groupBy(*keys)
         .agg(F.max("label_order").alias("_order"), F.max_by("label", "label_order").alias("_label"))
     )
 
@@ -81,7 +88,7 @@ def _in_seconds(intervals: DataFrame, taxi_col: str) -> DataFrame:
     )
 
 
-def label_changes(intervals: DataFrame, taxi_col: str = "taxi", fanout: int = FANOUT) -> DataFrame:
+def label_changes(intervals: DataFrame, taxi_col: str = "taxi", fanout: int = FANOUT, partitions: int = 0) -> DataFrame:
     """``_taxi, _second, _label``: the winning label from each second on at which it can change."""
     days = F.sequence(F.floor(F.col("_s") / DAY) + 1, F.floor(F.col("_e") / DAY))
     days = F.when(F.floor(F.col("_e") / DAY) > F.floor(F.col("_s") / DAY), days).otherwise(F.array().cast("array<bigint>"))
@@ -95,13 +102,18 @@ def label_changes(intervals: DataFrame, taxi_col: str = "taxi", fanout: int = FA
         .withColumn("_block", F.floor(F.col("_second") / F.col("_size")))
     )
     # An interval has many blocks, which Spark's size estimate does not know; without the hint it would broadcast them all.
-    blocks = interval_blocks(intervals, taxi_col, fanout).hint("merge")
+    blocks = interval_blocks(intervals, taxi_col, fanout, partitions).hint("merge")
     met = lookups.join(blocks, ["_taxi", "_level", "_block"], "left")
     return met.groupBy("_taxi", "_second").agg(F.coalesce(F.max_by("_label", "_order"), F.lit(0)).alias("_label"))
 
 
 def label_points(
-    points: DataFrame, intervals: DataFrame, taxi_col: str = "taxi", time_col: str = "time", fanout: int = FANOUT
+    points: DataFrame,
+    intervals: DataFrame,
+    taxi_col: str = "taxi",
+    time_col: str = "time",
+    fanout: int = FANOUT,
+    partitions: int = 0,
 ) -> DataFrame:
     """Add ``label`` and ``label_name`` to every point; one output row per input row.
 
@@ -109,14 +121,18 @@ def label_points(
     columns that are needed, since all of them go through the shuffle.
     ``intervals`` needs ``taxi_col``, ``start_time``, ``end_time``, ``label`` and
     ``label_order``. A point without a taxi or a time is unknown.
+    ``partitions`` raises the number of tasks that sort points and time blocks, for tables
+    too large for the session's number of shuffle partitions.
     """
-    changes = label_changes(intervals, taxi_col, fanout)
+    changes = label_changes(intervals, taxi_col, fanout, partitions)
     rows = points.select(
         F.col(taxi_col).alias("_taxi"), ntz_to_seconds(F.col(time_col)).alias("_second"), F.struct(*points.columns).alias("_point")
     ).unionByName(changes, allowMissingColumns=True)
+    rows = rows.withColumn("_day", F.floor(F.col("_second") / DAY))
+    rows = _spread(rows, partitions, "_taxi", "_day")
     # A change at the very second of a point comes before it.
     until = (
-        Window.partitionBy("_taxi", F.floor(F.col("_second") / DAY))
+        Window.partitionBy("_taxi", "_day")
         .orderBy("_second", F.col("_point").isNotNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

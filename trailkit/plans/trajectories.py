@@ -9,6 +9,8 @@ from trailkit.operators.interval_join import label_points
 from trailkit.operators.tracks import intervals_of_tracks, points_of_tracks
 from trailkit.sources.tree import TreeTables, read_label_files, read_plt_tree, taxi_of_path
 
+#: Points that one task sorts at a time, in about 600 MB.
+POINTS_PER_TASK = 1_000_000
 POINT_COLUMNS = ["taxi", "time", "lat", "lon", "alt", "label", "label_name", "file_path", "line_no"]
 
 
@@ -46,7 +48,8 @@ def label_trip_points(tracks: DataFrame, tz: str = "UTC") -> DataFrame:
     """
     points = points_of_tracks(tracks, tz).select("src_order", "seq", "TAXI_ID", "time")
     intervals = intervals_of_tracks(tracks, tz)
-    return label_points(points, intervals, taxi_col="TAXI_ID")
+    count = tracks.agg(F.sum("num_points")).first()[0] or 0
+    return label_points(points, intervals, taxi_col="TAXI_ID", partitions=-(-count // POINTS_PER_TASK))
 
 
 def write_points_snapshot(points: DataFrame, path: str) -> None:
