@@ -76,6 +76,13 @@ def test_label_join_plan_has_no_pairwise_join(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_exported_tracks_are_parsed_before_their_lines_are_built(spark):
+    from trailkit.sources.tree_export import tree_lines
+
+    plan = tree_lines(trips(spark, [{"POLYLINE": track(9)}]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan.lower()
+
+
 def test_tasks_that_label_trip_points_follow_their_number(spark, monkeypatch):
     from trailkit.operators.tracks import tracks_without_text
     from trailkit.plans import trajectories

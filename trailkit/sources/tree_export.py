@@ -14,7 +14,8 @@ import re
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from trailkit.functions.labels import mode_of_call_type
 from trailkit.functions.timefmt import SAMPLE_PERIOD_S, day_number, seconds_to_ntz
 from trailkit.operators.ranking import rank_within_groups
 from trailkit.operators.tracks import drop_empty_trips, parse_polylines
+from trailkit.sources.tables import stored
 
 # The six header lines of a point file.
 PLT_HEADER = [
@@ -47,6 +49,8 @@ def tree_lines(trips: DataFrame, tz: str = "UTC") -> DataFrame:
     kept = drop_empty_trips(trips)
     ct = F.col("CALL_TYPE") if "CALL_TYPE" in trips.columns else F.lit(None).cast("string")
     parsed = parse_polylines(kept.select("src_order", "TAXI_ID", "TIMESTAMP", "POLYLINE", ct.alias("_ct")))
+    # File names, fixes and labels all read the parsed tracks.
+    parsed = stored(parsed.drop("POLYLINE"), "tracks-to-export")
     start = seconds_to_ntz(F.col("TIMESTAMP"), tz)
     taxi_dir = F.concat(F.lit("taxi_"), F.col("TAXI_ID").cast("string"))
     with_path = parsed.withColumn(
@@ -106,8 +110,9 @@ def _file_uri(spark: SparkSession, root: str) -> str:
 
 
 def _writer(uri: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
+        folders = set()
         current = None
         handle = None
         tmp = None
@@ -117,19 +122,25 @@ def _writer(uri: str):
                 handle.close()
                 files.move(tmp, f"{root}/{current}")
 
-        for pdf in batches:
-            for path, line in zip(pdf["file_path"], pdf["line"]):
+        for batch in batches:
+            runs = pc.run_end_encode(batch["file_path"])
+            start = 0
+            for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
                 if path != current:
                     close()
                     current = path
                     target = f"{root}/{path}"
-                    files.create_dir(target.rpartition("/")[0])
+                    folder = target.rpartition("/")[0]
+                    if folder not in folders:
+                        files.create_dir(folder)
+                        folders.add(folder)
                     tmp = f"{target}.tmp-{uuid.uuid4().hex}"
                     handle = files.open_output_stream(tmp, buffer_size=1 << 16)
-                if line is not None:
-                    handle.write(f"{line}\n".encode())
+                lines = batch["line"].slice(start, end - start).to_pylist()
+                handle.write("".join([f"{line}\n" for line in lines if line is not None]).encode())
+                start = end
             # Rows are handed back only after their lines are in the file.
-            yield pdf[pdf["line"].notna()]
+            yield batch.filter(pc.is_valid(batch["line"]))
         close()
 
     return write
@@ -147,4 +158,4 @@ def write_tree(lines: DataFrame, root: str, partitions: int | None = None) -> Da
     n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200")
     ordered = lines.repartition(n, "file_path").sortWithinPartitions("file_path", "line_no")
     uri = _file_uri(lines.sparkSession, root)
-    return ordered.mapInPandas(_writer(uri), "file_path string, line_no int, line string")
+    return ordered.mapInArrow(_writer(uri), "file_path string, line_no int, line string")
