@@ -216,3 +216,14 @@ def test_jobs_accept_tables_without_rows(spark):
     for job in (mobility.taxi_encounters, mobility.taxi_shifts, mobility.fleet_positions, mobility.frequent_routes, mobility.similar_trips,
                 mobility.pickup_hotspots, mobility.fleet_activity, tree.area_store, tree.simplified_tracks):
         assert job(spark, folder).count() == 0
+
+
+def test_courses_that_reach_differently_far_are_not_compared(spark, monkeypatch):
+    from trailkit.operators import similar
+
+    monkeypatch.setattr(similar, "same_course", lambda a, b, within: True)
+    # The same ends and the same box around them, but one course goes round the corner.
+    corner, straight = [[-8.61, 41.15], [-8.60, 41.15], [-8.60, 41.16]], [[-8.61, 41.15], [-8.60, 41.16]]
+    schema = "src_order long, TAXI_ID long, TIMESTAMP long, fixes array<array<double>>"
+    assert similar_trips(spark.createDataFrame([(0, 1, 0, corner), (1, 1, 0, straight)], schema)).count() == 0
+    assert similar_trips(spark.createDataFrame([(0, 1, 0, corner), (1, 1, 0, corner)], schema)).count() == 1
