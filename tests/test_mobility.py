@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import time
 import uuid
 
 import numpy as np
@@ -105,6 +106,29 @@ def test_hotspots_equal_clustering_start_by_start(spark):
     assert pickup_hotspots(rows.limit(0)).count() == 0
 
 
+def test_hotspots_do_not_depend_on_when_places_are_compared(spark):
+    rng = random.Random(8)
+    stands = [(-8.6 + east, 41.15) for east in (0, 0.0011, 0.0033, 0.0055, 0.009)]
+    starts = [(i, i % 11, *(rng.gauss(v, 0.0003) for v in rng.choice(stands))) for i in range(1500)]
+    rows = spark.createDataFrame(starts, "src_order long, TAXI_ID long, lon double, lat double")
+    one_by_one, by_cells = (
+        sorted((r.hotspot, r.trips, r.taxis, round(r.lat, 9), round(r.lon, 9)) for r in pickup_hotspots(rows, share=0.1, place_pairs=n).collect())
+        for n in (10**9, 1)
+    )
+    assert len(one_by_one) > 1 and one_by_one == by_cells
+
+
+def test_hotspots_of_a_stand_with_very_many_places(spark):
+    # Pair by pair, these would be billions of distances, which take many minutes.
+    n = 60_000
+    rows = spark.range(n).select(
+        F.col("id").alias("src_order"), (F.col("id") % 50).alias("TAXI_ID"), (F.col("id") % 300 / 1e6 - 8.6).alias("lon"), (F.col("id") / 300 / 1e6 + 41.15).alias("lat")
+    )
+    begin = time.monotonic()
+    assert [(r.hotspot, r.trips, r.taxis) for r in pickup_hotspots(rows).collect()] == [(0, n, 50)]
+    assert time.monotonic() - begin < 120
+
+
 def test_activity_renews_changed_days_only(spark):
     rows = [{"TAXI_ID": i % 9, "TIMESTAMP": 86400 * (i % 40 + i // 60 * 40), "ORIGIN_CALL": i % 11 or None, "POLYLINE": track(8 + i % 5)} for i in range(90)]
     raw = trips(spark, rows)
