@@ -93,3 +93,25 @@ def test_speeds_equal_a_median_over_all_steps(spark):
         assert (got[key].steps, got[key].taxis) == (len(here), len({t for t, _ in here}))
         assert got[key].median_kmh == pytest.approx(statistics.median(m for _, m in here) * 0.24, abs=1e-12)
     assert speed_map(steps.limit(0)).count() == 0
+
+
+def test_speeds_of_steps_with_nulls_and_copies(spark):
+    steps = [
+        (1, 1, 5, 7, 30.0), (1, 1, 5, 7, 30.0), (1, 1, 5, 8, 30.0), (1, 1, 5, None, 90.5), (1, 1, 5, 8, None),
+        (1, 2, 5, None, 15.0), (1, 2, 5, None, 45.0),
+        (None, 1, 5, 7, 1.0), (1, None, 5, 7, 1.0), (1, 1, None, 7, 1.0), (1, 3, 5, 7, None),
+    ]
+    got = speed_map(spark.createDataFrame(steps, "lat_cell int, lon_cell int, hour int, taxi long, metres double"))
+    assert got.columns == ["lat_cell", "lon_cell", "hour", "steps", "taxis", "median_kmh"]
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 5, 4, 2, pytest.approx(7.2)), (1, 2, 5, 2, 0, pytest.approx(7.2))]
+
+
+def test_speeds_compute_the_steps_once(spark):
+    steps = spark.range(0, 6000).selectExpr(
+        "int(id % 3) lat_cell", "int(id % 5) lon_cell", "int(id % 2) hour", "id % 7 taxi", "double(id % 401) / 3 metres"
+    )
+    got = speed_map(steps)
+    assert got.agg(F.sum("steps")).first()[0] == 6000
+    got.collect()
+    final = got._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("Range (0, 6000") == 1 and "FileScan" not in final

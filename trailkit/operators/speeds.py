traffic_speed_map: find the median speeds without storing and re-reading all steps

Symptom: traffic_speed_map wrote all counted speeds to a table, scanned that table three times, and shuffled it again for each use.
Evidence: over ten times the sf0.1 trips it read 28,476,108 rows for 233,154 trips, shuffled 1075 MB and took 1397 CPU seconds a GB.
Fix: number the steps within each whole metre of a cell and hour; level sizes and ranks share that one shuffle, and cells and distances are computed once per step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2268 -> 1903 s, shuffle 10.01 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 1.59 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 738 -> 404 MB; at 6 GB of input CPU 8932 -> 8982 s, shuffle 58.21 -> 38.27 GB, spill 0.00 -> 0.00 GB, read 24.41 -> 9.55 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 2216 -> 1773 s, shuffle 9.87 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 1.59 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 738 -> 404 MB.

@@ -1,8 +1,8 @@
 """How fast taxis move, by place and hour of the day.
 
 The exact median of a busy street must not need all its speeds in one task. Steps
-are counted per whole metre first, which tells where the middle lies; only steps
-of that one metre are then put in order.
+are put in order within each whole metre only; how many steps each metre has then
+tells in which one the middle lies, and at what position.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailkit.functions.geo import cell, haversine_m
 from trailkit.functions.timefmt import SAMPLE_PERIOD_S, utc_hour
-from trailkit.sources.tables import stored
+from trailkit.operators.once import with_once
 
 PLACE = ["lat_cell", "lon_cell", "hour"]
 
@@ -41,29 +41,55 @@ def speed_map(steps: DataFrame) -> DataFrame:
     """Steps, taxis and median speed in km/h per map cell and hour of the day.
 
     Standing still counts as a speed of 0; an even number of steps has the mean of
-    the two middle speeds. Steps without a distance are left out.
+    the two middle speeds. Steps without a distance, a cell or an hour are left out.
     """
-    moved = steps.where(F.col("metres").isNotNull())
-    counts = stored(moved.groupBy(*PLACE, "taxi", "metres").agg(F.count(F.lit(1)).alias("n")), "speed-counts")
-    counts = counts.withColumn("level", F.floor("metres"))
-    taxis = counts.groupBy(*PLACE, "taxi").agg(F.sum("n").alias("n"))
-    totals = taxis.groupBy(*PLACE).agg(F.sum("n").alias("steps"), F.count("taxi").alias("taxis"))
+    # Cells and distances are computed once per step; the filter would compute them again.
+    moved = with_once(steps, _step=F.struct(*steps.columns)).select("_step.*").dropna(subset=[*PLACE, "metres"])
+    # Of a taxi's equal steps in a place one row is kept with their number, and its first row there counts the taxi.
+    own = Window.partitionBy(*PLACE, "taxi").orderBy("metres")
+    counts = moved.select(
+        *PLACE, F.floor("metres").alias("level"), "metres",
+        F.row_number().over(own).alias("at"),
+        F.rank().over(own).alias("first_equal"),
+        F.count(F.lit(1)).over(own.rangeBetween(Window.currentRow, Window.currentRow)).alias("n"),
+        F.col("taxi").isNotNull().alias("known"),
+    )
+    counts = counts.where("at = first_equal and level is not null").select(
+        *PLACE, "level", "metres", "n", F.expr("int(known and at = 1)").alias("new_taxi")
+    )
 
-    # The middle steps are number `low` and number `high`, the same one if the count is odd.
-    place = Window.partitionBy(*PLACE)
-    levels = counts.groupBy(*PLACE, "level").agg(F.sum("n").alias("n"))
-    levels = levels.select(
-        *PLACE, "level", (F.sum("n").over(place.orderBy("level")) - F.col("n")).alias("before"), "n", F.sum("n").over(place).alias("all")
+    # The sizes of levels and the steps in them both come from these windows. Both need every column in
+    # the order and no null levels, so Spark shuffles the steps once and reads that shuffle for both.
+    level = Window.partitionBy(*PLACE, "level")
+    ordered = level.orderBy("metres", "n", "new_taxi")
+    ranked = counts.select(
+        *PLACE, "level", "metres",
+        (F.row_number().over(ordered) - 1).alias("at"),
+        F.sum("n").over(ordered).alias("upto_in_level"),
+        F.sum("n").over(level).alias("level_steps"),
+        F.sum("new_taxi").over(level).alias("level_taxis"),
     )
-    low, high = F.floor((F.col("all") + 1) / 2), F.floor(F.col("all") / 2) + 1
-    levels = levels.select(*PLACE, "level", "before", (F.col("before") + F.col("n")).alias("upto"), low.alias("low"), high.alias("high"))
-    middle = levels.where("before < high and upto >= low").drop("upto")
-    ranked = counts.join(middle, [*PLACE, "level"]).select(
-        *PLACE, "metres", "low", "high",
-        (F.col("before") + F.sum("n").over(Window.partitionBy(*PLACE, "level").orderBy("metres"))).alias("upto"),
+    place = Window.partitionBy(*PLACE)
+    levels = ranked.where("at = 0").select(
+        *PLACE, "level", "level_steps",
+        (F.sum("level_steps").over(place.orderBy("level")) - F.col("level_steps")).alias("before"),
+        F.sum("level_steps").over(place).alias("steps"),
+        F.sum("level_taxis").over(place).alias("taxis"),
     )
-    medians = ranked.groupBy(*PLACE).agg(
-        ((F.min(F.when(F.col("upto") >= F.col("low"), F.col("metres")))
-          + F.min(F.when(F.col("upto") >= F.col("high"), F.col("metres")))) / 2 * 3.6 / SAMPLE_PERIOD_S).alias("median_kmh")
+
+    # The middle steps are number `low` and number `high`, the same one if the count is odd.
+    low, high = F.floor((F.col("steps") + 1) / 2), F.floor(F.col("steps") / 2) + 1
+    middle = levels.withColumns({"low": low, "high": high}).where("before < high and before + level_steps >= low")
+    upto = F.col("before") + F.col("upto_in_level")
+    # The steps lie sorted by level already, so a merge join moves only the few middle levels.
+    return (
+        ranked.select(*PLACE, "level", "metres", "upto_in_level")
+        .join(middle.drop("level_steps").hint("merge"), [*PLACE, "level"])
+        .groupBy(*PLACE)
+        .agg(
+            F.first("steps").alias("steps"),
+            F.first("taxis").alias("taxis"),
+            ((F.min(F.when(upto >= F.col("low"), F.col("metres")))
+              + F.min(F.when(upto >= F.col("high"), F.col("metres")))) / 2 * 3.6 / SAMPLE_PERIOD_S).alias("median_kmh"),
+        )
     )
-    return totals.join(medians, PLACE)
