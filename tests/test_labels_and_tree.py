@@ -202,6 +202,23 @@ def test_export_and_read_back_round_trip(spark):
     assert sizes["taxi_2/labels.txt"] == 0
 
 
+def test_export_reads_the_trips_once(spark, tmp_path):
+    from trailkit.sources.tree_export import PLT_HEADER, tree_lines
+
+    rows = [{"POLYLINE": track(2)}] * 2 + [{"TAXI_ID": 5, "POLYLINE": "no track"}, {"TAXI_ID": 6, "POLYLINE": "[]"}]
+    rows += [{"TAXI_ID": 7, "POLYLINE": track(1), "src_order": 9}] * 2
+    trips(spark, rows).write.parquet(str(tmp_path / "trips"))
+    lines = tree_lines(spark.read.parquet(str(tmp_path / "trips")))
+    assert lines.inputFiles() and not [f for f in lines.inputFiles() if "/trips/" in f]
+    got = sorted((r.file_path, r.line_no, r.line is None) for r in lines.collect())
+    first, second = (f"taxi_{t}/Trajectory/20130701000000.plt" for t in (20000001, 7))
+    want = [(f, i + 1, False) for f in (first, second) for i in range(len(PLT_HEADER))]
+    # A copy of a trip repeats its points and its label, but not the header of its file.
+    want += [(first, 7, False), (first, 8, False), (second, 7, False), (second, 7, False)]
+    want += [(f"taxi_{t}/labels.txt", n, n == 0) for t, n in ((20000001, 0), (20000001, 1), (20000001, 2), (5, 0), (7, 0), (7, 1), (7, 2))]
+    assert got == sorted(want)
+
+
 def test_tree_files_are_written_by_address(spark):
     from trailkit.sources.tree_export import write_tree
 

@@ -49,7 +49,7 @@ def tree_lines(trips: DataFrame, tz: str = "UTC") -> DataFrame:
     kept = drop_empty_trips(trips)
     ct = F.col("CALL_TYPE") if "CALL_TYPE" in trips.columns else F.lit(None).cast("string")
     parsed = parse_polylines(kept.select("src_order", "TAXI_ID", "TIMESTAMP", "POLYLINE", ct.alias("_ct")))
-    # File names, fixes and labels all read the parsed tracks.
+    # File names, fixes and labels all read the parsed tracks, never the trips again.
     parsed = stored(parsed.drop("POLYLINE"), "tracks-to-export")
     start = seconds_to_ntz(F.col("TIMESTAMP"), tz)
     taxi_dir = F.concat(F.lit("taxi_"), F.col("TAXI_ID").cast("string"))
@@ -78,10 +78,18 @@ def tree_lines(trips: DataFrame, tz: str = "UTC") -> DataFrame:
             F.substring(t.cast("string"), 12, 8),
         ).alias("line"),
     )
-    header = F.array(*[F.struct(F.lit(i + 1).alias("line_no"), F.lit(h).alias("line")) for i, h in enumerate(PLT_HEADER)])
-    header_lines = winners.select(F.col("_plt").alias("file_path"), F.inline(header))
 
     labels_path = F.concat(taxi_dir, F.lit("/labels.txt"))
+    # What each file starts with: the header of a point file, or the marker of a labels file.
+    header = F.array(*[F.struct(F.lit(i + 1).alias("line_no"), F.lit(h).alias("line")) for i, h in enumerate(PLT_HEADER)])
+    marker = F.array(F.struct(F.lit(0).alias("line_no"), F.lit(None).cast("string").alias("line")))
+    labels_file = F.struct(labels_path.alias("file_path"), F.lit(False).alias("has_points"))
+    point_file = F.struct(F.col("_plt").alias("file_path"), F.lit(True).alias("has_points"))
+    files = with_path.select(
+        F.inline(F.when(F.col("num_points") >= 1, F.array(labels_file, point_file)).otherwise(F.array(labels_file)))
+    ).distinct()
+    first_lines = files.select("file_path", F.inline(F.when(F.col("has_points"), header).otherwise(marker)))
+
     end = seconds_to_ntz(F.col("TIMESTAMP") + F.col("num_points").cast("long") * SAMPLE_PERIOD_S, tz)
     label_text = F.concat_ws(
         " ",
@@ -96,10 +104,7 @@ def tree_lines(trips: DataFrame, tz: str = "UTC") -> DataFrame:
         out="_k",
     )
     label_lines = labelled.select("file_path", (F.col("_k") + 1).cast("int").alias("line_no"), "line")
-    markers = kept.select(labels_path.alias("file_path")).distinct().select(
-        "file_path", F.lit(0).alias("line_no"), F.lit(None).cast("string").alias("line")
-    )
-    return header_lines.unionByName(point_lines).unionByName(label_lines).unionByName(markers)
+    return first_lines.unionByName(point_lines).unionByName(label_lines)
 
 
 def _file_uri(spark: SparkSession, root: str) -> str:
