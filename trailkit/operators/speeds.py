traffic_speed_map: leave derived columns out of the first shuffle

Symptom: each step carried its speed level and a flag through the first shuffle, though both follow from columns sent with it.
Evidence: over ten times the sf0.1 trips the query wrote 773 MB of shuffle data, 208 MB of it in that shuffle.
Fix: derive both columns after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2268 -> 1903 s, shuffle 10.01 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 1.59 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 738 -> 404 MB; at 6 GB of input CPU 8932 -> 8982 s, shuffle 58.21 -> 38.27 GB, spill 0.00 -> 0.00 GB, read 24.41 -> 9.55 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 2216 -> 1773 s, shuffle 9.87 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 1.59 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 738 -> 404 MB.

@@ -48,15 +48,14 @@ def speed_map(steps: DataFrame) -> DataFrame:
     # Of a taxi's equal steps in a place one row is kept with their number, and its first row there counts the taxi.
     own = Window.partitionBy(*PLACE, "taxi").orderBy("metres")
     counts = moved.select(
-        *PLACE, F.floor("metres").alias("level"), "metres",
+        *PLACE, "taxi", "metres",
         F.row_number().over(own).alias("at"),
         F.rank().over(own).alias("first_equal"),
         F.count(F.lit(1)).over(own.rangeBetween(Window.currentRow, Window.currentRow)).alias("n"),
-        F.col("taxi").isNotNull().alias("known"),
-    )
-    counts = counts.where("at = first_equal and level is not null").select(
-        *PLACE, "level", "metres", "n", F.expr("int(known and at = 1)").alias("new_taxi")
     )
+    counts = counts.where("at = first_equal").select(
+        *PLACE, F.floor("metres").alias("level"), "metres", "n", F.expr("int(taxi is not null and at = 1)").alias("new_taxi")
+    ).where("level is not null")
 
     # The sizes of levels and the steps in them both come from these windows. Both need every column in
     # the order and no null levels, so Spark shuffles the steps once and reads that shuffle for both.
